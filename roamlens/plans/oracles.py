@@ -1 +1,542 @@
-ORACLE_SQL = {}
+"""Reference SQL (DuckDB dialect) for the jobs whose result is exact.
+
+Each statement reads the tables as views named after them and states
+the job's result independently of the Spark code, so tests can compare
+the two.  Jobs that depend on a trained model or on sketch estimates
+have no entry.
+"""
+
+from __future__ import annotations
+
+# Usable rating rows and the seeded 32-bit draw of a key string.
+_VALID = """valid AS (
+  SELECT * FROM ratings
+  WHERE user_id IS NOT NULL AND dest_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+    AND rating >= 1.0 AND rating <= 5.0 AND abs(rating - round(rating * 10) / 10) <= 1e-6
+)"""
+_H32 = "CAST(('0x' || substr(md5({}), 1, 8)) AS BIGINT)"
+
+
+def _draw(expr: str) -> str:
+    return _H32.format(expr)
+
+
+_SPLIT = f"""splits AS (
+  SELECT user_id, dest_id, rating, rated_at, received_at, source,
+         CASE WHEN {_draw("concat_ws(':', 42, user_id, dest_id)")} / 4294967296.0 < 0.8
+              THEN 'train' ELSE 'test' END AS split
+  FROM valid
+)"""
+_TEST_SCORED = """scored AS (
+  SELECT s.user_id, s.dest_id, s.rating,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS prediction
+  FROM splits s JOIN traveler_factors u USING (user_id) JOIN destination_factors d USING (dest_id)
+  WHERE s.split = 'test'
+)"""
+
+
+def _mean2(t: str, n: str) -> str:
+    # Half-up mean of whole tenths to 2 decimals, in integer arithmetic.
+    return f"((20 * CAST({t} AS HUGEINT) + {n}) // (2 * CAST({n} AS HUGEINT))) / 100.0"
+
+
+def _ratio_half_up(num: str, den: str, decimals: int) -> str:
+    scale = 10**decimals
+    return (
+        f"(CASE WHEN ({den}) = 0 THEN NULL ELSE sign({num}) * "
+        f"((2 * {scale} * abs(CAST({num} AS HUGEINT)) + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
+        f"/ {float(scale)} END)"
+    )
+
+
+DATASET_COUNTS_SQL = f"""WITH {_VALID}
+SELECT count(*) AS num_ratings, count(DISTINCT user_id) AS num_travelers, count(DISTINCT dest_id) AS num_destinations
+FROM valid"""
+
+MATRIX_SPARSITY_SQL = f"""WITH {_VALID},
+c AS (SELECT count(*) AS n, count(DISTINCT user_id) * count(DISTINCT dest_id) AS cells FROM valid)
+SELECT CASE WHEN n = 0 THEN NULL ELSE {_ratio_half_up("100 * (cells - n)", "cells", 1)} END AS sparsity_pct FROM c"""
+
+EXPLORE_RATINGS_SQL = f"""WITH {_VALID},
+c AS (SELECT count(*) AS n, count(DISTINCT user_id) AS u, count(DISTINCT dest_id) AS m FROM valid)
+SELECT n AS num_ratings, u AS num_travelers, m AS num_destinations,
+       CASE WHEN n = 0 THEN NULL ELSE {_ratio_half_up("100 * (u * m - n)", "u * m", 1)} END AS sparsity_pct
+FROM c"""
+
+RATING_DISTRIBUTION_SQL = f"""WITH {_VALID}
+SELECT CAST(round(rating * 10) AS BIGINT) / 10.0 AS rating, count(*) AS count
+FROM valid GROUP BY CAST(round(rating * 10) AS BIGINT) ORDER BY 1"""
+
+_DEST_TOTALS = """totals AS (
+  SELECT dest_id, count(*) AS n, sum(CAST(round(rating * 10) AS BIGINT)) AS t FROM valid GROUP BY dest_id
+)"""
+
+DESTINATION_RATING_STATS_SQL = f"""WITH {_VALID}, {_DEST_TOTALS}
+SELECT dest_id, n AS num_ratings, {_mean2("t", "n")} AS avg_rating FROM totals"""
+
+FILTER_MIN_SUPPORT_SQL = f"""WITH {_VALID}, {_DEST_TOTALS}
+SELECT dest_id, n AS num_ratings, {_mean2("t", "n")} AS avg_rating FROM totals WHERE n >= 5"""
+
+MOST_RATED_DESTINATIONS_SQL = f"""WITH {_VALID},
+c AS (SELECT dest_id, count(*) AS num_ratings FROM valid GROUP BY dest_id),
+named AS (SELECT c.dest_id, d.name, c.num_ratings FROM c JOIN destinations d USING (dest_id))
+SELECT CAST(row_number() OVER (ORDER BY num_ratings DESC, dest_id) AS INTEGER) AS rank, dest_id, name, num_ratings
+FROM named ORDER BY num_ratings DESC, dest_id LIMIT 10"""
+
+HIGHEST_RATED_DESTINATIONS_SQL = f"""WITH {_VALID}, {_DEST_TOTALS},
+stats AS (SELECT dest_id, n AS num_ratings, {_mean2("t", "n")} AS avg_rating FROM totals WHERE n >= 5),
+named AS (SELECT s.*, d.name FROM stats s JOIN destinations d USING (dest_id))
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, dest_id) AS INTEGER) AS rank, dest_id, name, avg_rating, num_ratings
+FROM named ORDER BY avg_rating DESC, dest_id LIMIT 10"""
+
+PREVIEW_RATINGS_SQL = f"""WITH {_VALID}
+SELECT CAST(row_number() OVER (ORDER BY user_id, dest_id, rating) AS INTEGER) AS position, user_id, dest_id, rating
+FROM valid ORDER BY user_id, dest_id, rating LIMIT 10"""
+
+TRAVELER_ACTIVITY_STATS_SQL = f"""WITH {_VALID}
+SELECT user_id, count(*) AS num_ratings, count(DISTINCT dest_id) AS num_destinations,
+       {_mean2("sum(CAST(round(rating * 10) AS BIGINT))", "count(*)")} AS avg_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM valid GROUP BY user_id"""
+
+_MEMBERS = """members AS (SELECT DISTINCT dest_id, lower(trim(category)) AS category FROM destination_categories)"""
+
+CATEGORY_RATING_STATS_SQL = f"""WITH {_VALID}, {_MEMBERS}
+SELECT m.category, count(*) AS num_ratings, count(DISTINCT v.dest_id) AS num_destinations,
+       {_mean2("sum(CAST(round(v.rating * 10) AS BIGINT))", "count(*)")} AS avg_rating
+FROM valid v JOIN members m USING (dest_id) GROUP BY m.category"""
+
+INFERRED_TRAVELER_STYLE_SQL = f"""WITH {_VALID}, {_MEMBERS},
+per_cat AS (
+  SELECT v.user_id, m.category, count(*) AS n, sum(CAST(round(v.rating * 10) AS BIGINT)) AS t
+  FROM valid v JOIN members m USING (dest_id) GROUP BY v.user_id, m.category
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t / n DESC, n DESC, category) AS r FROM per_cat
+)
+SELECT b.user_id, b.category AS inferred_style, {_mean2("b.t", "b.n")} AS avg_rating, b.n AS num_ratings,
+       CASE WHEN tr.primary_style IS NULL THEN NULL ELSE b.category = lower(trim(tr.primary_style)) END AS matches_stated
+FROM best b LEFT JOIN travelers tr USING (user_id) WHERE b.r = 1"""
+
+KNOWN_TRAVELERS_SQL = f"""WITH {_VALID}
+SELECT DISTINCT user_id FROM valid WHERE user_id IN (1, 10)"""
+
+TRAVELER_HISTORY_SQL = f"""WITH {_VALID}
+SELECT v.user_id,
+       CAST(row_number() OVER (PARTITION BY v.user_id ORDER BY v.rating DESC, v.dest_id) AS INTEGER) AS position,
+       v.dest_id, d.name, v.rating
+FROM valid v JOIN destinations d USING (dest_id) WHERE v.user_id IN (1, 10)"""
+
+ATTACH_DESTINATION_NAMES_SQL = f"""WITH {_VALID}
+SELECT v.user_id, v.dest_id, v.rating, d.name FROM valid v JOIN destinations d USING (dest_id)"""
+
+SPLIT_RATINGS_SQL = f"""WITH {_VALID}, {_SPLIT}
+SELECT user_id, dest_id, rating, split FROM splits"""
+
+THREE_WAY_SPLIT_SQL = f"""WITH {_VALID},
+x AS (SELECT *, {_draw("concat_ws(':', 42, user_id, dest_id)")} / 4294967296.0 AS u FROM valid)
+SELECT user_id, dest_id, rating,
+       CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'validation' ELSE 'test' END AS split
+FROM x"""
+
+SPLIT_SUMMARY_SQL = f"""WITH {_VALID}, {_SPLIT},
+c AS (SELECT count(*) FILTER (WHERE split = 'train') AS tr, count(*) FILTER (WHERE split = 'test') AS te,
+             count(*) AS total FROM splits)
+SELECT 'train' AS split, tr AS num_rows, {_ratio_half_up("tr", "total", 4)} AS share FROM c
+UNION ALL SELECT 'test', te, {_ratio_half_up("te", "total", 4)} FROM c
+UNION ALL SELECT 'total', total, {_ratio_half_up("total", "total", 4)} FROM c"""
+
+DROP_COLD_START_SQL = f"""WITH {_VALID}, {_SPLIT}
+SELECT user_id, dest_id, rating FROM splits
+WHERE split = 'test' AND user_id IN (SELECT user_id FROM traveler_factors)
+  AND dest_id IN (SELECT dest_id FROM destination_factors)"""
+
+PREDICT_RATINGS_SQL = f"""WITH {_VALID}, {_SPLIT}, {_TEST_SCORED}
+SELECT user_id, dest_id, rating, prediction FROM scored"""
+
+EVALUATE_RMSE_SQL = f"""WITH {_VALID}, {_SPLIT}, {_TEST_SCORED}
+SELECT sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse, count(*) AS num_scored FROM scored"""
+
+PREDICTION_SAMPLE_SQL = f"""WITH {_VALID}, {_SPLIT}, {_TEST_SCORED}
+SELECT CAST(row_number() OVER (ORDER BY user_id, dest_id, rating) AS INTEGER) AS position,
+       user_id, dest_id, rating, prediction
+FROM scored ORDER BY user_id, dest_id, rating LIMIT 15"""
+
+GLOBAL_MEAN_BASELINE_RMSE_SQL = f"""WITH {_VALID}, {_SPLIT},
+m AS (SELECT avg(rating) AS train_mean FROM splits WHERE split = 'train')
+SELECT m.train_mean,
+       sqrt(avg((s.rating - m.train_mean) * (s.rating - m.train_mean))) AS rmse,
+       count(s.rating) AS num_test
+FROM m LEFT JOIN splits s ON s.split = 'test' GROUP BY m.train_mean"""
+
+DESTINATION_MEAN_BASELINE_RMSE_SQL = f"""WITH {_VALID}, {_SPLIT},
+dm AS (SELECT dest_id, avg(rating) AS dm FROM splits WHERE split = 'train' GROUP BY dest_id),
+gm AS (SELECT avg(rating) AS gm FROM splits WHERE split = 'train'),
+t AS (SELECT s.rating, dm.dm, gm.gm FROM splits s LEFT JOIN dm USING (dest_id), gm WHERE s.split = 'test')
+SELECT sqrt(avg((rating - coalesce(dm, gm)) * (rating - coalesce(dm, gm)))) AS rmse,
+       count(*) AS num_test, count(*) FILTER (WHERE dm IS NULL) AS num_fallback
+FROM t"""
+
+COLD_START_REPORT_SQL = f"""WITH {_VALID}, {_SPLIT},
+tu AS (SELECT DISTINCT user_id FROM splits WHERE split = 'train'),
+ti AS (SELECT DISTINCT dest_id FROM splits WHERE split = 'train'),
+t AS (
+  SELECT s.user_id NOT IN (SELECT user_id FROM tu) AS cu, s.dest_id NOT IN (SELECT dest_id FROM ti) AS ci
+  FROM splits s WHERE s.split = 'test'
+)
+SELECT count(*) AS num_test, count(*) FILTER (WHERE cu) AS cold_traveler_rows,
+       count(*) FILTER (WHERE ci) AS cold_destination_rows, count(*) FILTER (WHERE cu OR ci) AS cold_rows,
+       count(*) FILTER (WHERE NOT (cu OR ci)) AS scorable_rows
+FROM t"""
+
+QUARANTINE_RATINGS_SQL = """SELECT *, CASE
+    WHEN user_id IS NULL THEN 'null_user' WHEN dest_id IS NULL THEN 'null_dest'
+    WHEN rating IS NULL THEN 'null_rating' WHEN isnan(rating) OR isinf(rating) THEN 'not_finite'
+    WHEN rating < 1.0 OR rating > 5.0 THEN 'out_of_range'
+    WHEN abs(rating - round(rating * 10) / 10) > 1e-6 THEN 'off_grid' END AS reason
+FROM ratings
+WHERE user_id IS NULL OR dest_id IS NULL OR rating IS NULL OR isnan(rating) OR isinf(rating)
+   OR rating < 1.0 OR rating > 5.0 OR abs(rating - round(rating * 10) / 10) > 1e-6"""
+
+DEDUPE_EXACT_RATINGS_SQL = """SELECT DISTINCT user_id, dest_id, rating, rated_at, received_at, source FROM ratings"""
+
+ORPHAN_RATINGS_SQL = """SELECT 'destination' AS kind, dest_id AS id, count(*) AS num_rows FROM ratings
+WHERE dest_id IS NOT NULL AND dest_id NOT IN (SELECT dest_id FROM destinations) GROUP BY dest_id
+UNION ALL
+SELECT 'traveler', user_id, count(*) FROM ratings
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM travelers) GROUP BY user_id"""
+
+VALIDATE_RATINGS_SQL = """WITH r AS (SELECT * FROM ratings),
+fin AS (SELECT *, rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating) AS f FROM r),
+checks AS (
+  SELECT 'null_user' AS "check", count(*) FILTER (WHERE user_id IS NULL) AS failed, 1 AS o FROM r
+  UNION ALL SELECT 'null_dest', count(*) FILTER (WHERE dest_id IS NULL), 2 FROM r
+  UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE rating IS NULL), 3 FROM r
+  UNION ALL SELECT 'not_finite', count(*) FILTER (WHERE rating IS NOT NULL AND NOT f), 4 FROM fin
+  UNION ALL SELECT 'out_of_range', count(*) FILTER (WHERE f AND (rating < 1.0 OR rating > 5.0)), 5 FROM fin
+  UNION ALL SELECT 'off_grid', count(*) FILTER (WHERE f AND rating >= 1.0 AND rating <= 5.0
+                                              AND abs(rating - round(rating * 10) / 10) > 1e-6), 6 FROM fin
+  UNION ALL SELECT 'unknown_destination', count(*) FILTER (WHERE dest_id IS NOT NULL
+                                              AND dest_id NOT IN (SELECT dest_id FROM destinations)), 7 FROM r
+  UNION ALL SELECT 'unknown_traveler', count(*) FILTER (WHERE user_id IS NOT NULL
+                                              AND user_id NOT IN (SELECT user_id FROM travelers)), 8 FROM r
+  UNION ALL SELECT 'exact_repeat', (SELECT count(*) FROM r) - (SELECT count(*) FROM
+      (SELECT DISTINCT user_id, dest_id, rating, rated_at, received_at, source FROM r)), 9
+  UNION ALL SELECT 'rerated_pair', (SELECT count(*) FROM r WHERE user_id IS NOT NULL AND dest_id IS NOT NULL) -
+      (SELECT count(*) FROM (SELECT DISTINCT user_id, dest_id FROM r WHERE user_id IS NOT NULL AND dest_id IS NOT NULL)), 10
+)
+SELECT "check", CAST(failed AS BIGINT) AS failed FROM checks ORDER BY o"""
+
+_FINITE = "(rmse IS NOT NULL AND NOT isnan(rmse) AND NOT isinf(rmse))"
+
+RANK_TRIALS_SQL = f"""WITH g AS (SELECT *, {_FINITE} AS fin FROM tuning_runs WHERE trial >= 1),
+w AS (
+  SELECT *, min(CASE WHEN fin THEN rmse END) OVER (PARTITION BY run_id ORDER BY trial
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+         row_number() OVER (PARTITION BY run_id ORDER BY fin DESC, rmse, trial) AS r
+  FROM g
+)
+SELECT run_id, trial, rmse, fin AND (before IS NULL OR rmse < before) AS improved, fin AND r = 1 AS is_best FROM w"""
+
+SELECT_MODEL_SQL = f"""WITH g AS (SELECT *, {_FINITE} AS fin FROM tuning_runs WHERE trial >= 1),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fin DESC, rmse, trial) AS r FROM g)
+  WHERE r = 1 AND fin
+),
+d AS (SELECT * FROM tuning_runs WHERE trial = 0),
+pick AS (
+  SELECT d.run_id, CASE WHEN d.rmse IS NOT NULL AND NOT isnan(d.rmse) AND NOT isinf(d.rmse)
+                         AND b.rmse IS NOT NULL AND b.rmse < d.rmse THEN b.trial ELSE 0 END AS selected_trial
+  FROM d LEFT JOIN best b USING (run_id)
+)
+SELECT p.run_id, CAST(p.selected_trial AS INTEGER) AS selected_trial, t.rank, t.reg_param, t.max_iter, t.rmse
+FROM pick p JOIN tuning_runs t ON t.run_id = p.run_id AND t.trial = p.selected_trial"""
+
+RMSE_GRADE_SQL = """SELECT run_id, trial, rmse, CASE WHEN rmse IS NULL THEN NULL
+  WHEN isnan(rmse) THEN 'Needs improvement' WHEN rmse < 0.8 THEN 'Excellent' WHEN rmse < 1.0 THEN 'Good'
+  WHEN rmse < 1.3 THEN 'Acceptable' ELSE 'Needs improvement' END AS grade
+FROM tuning_runs"""
+
+_CATS = """cats AS (SELECT list(category ORDER BY category) AS c, count(*) AS n
+  FROM (SELECT DISTINCT lower(trim(category)) AS category FROM destination_categories))"""
+
+_PREFS = f"""prefs AS (
+  SELECT user_id,
+         CAST(floor({_draw("concat_ws(':', 42, 'pref1', user_id)")} / 4294967296.0 * n) AS INTEGER) AS p,
+         {_draw("concat_ws(':', 42, 'pref2', user_id)")} / 4294967296.0 AS q, c, n
+  FROM travelers, cats
+),
+preferences AS (
+  SELECT user_id, c[p + 1] AS primary_category,
+         c[((p + 1 + CAST(floor(q * (n - 1)) AS INTEGER)) % n) + 1] AS secondary_category
+  FROM prefs
+)"""
+
+ASSIGN_PREFERENCES_SQL = f"""WITH {_CATS}, {_PREFS}
+SELECT user_id, primary_category, secondary_category FROM preferences"""
+
+_PICKS = f"""m AS (SELECT count(*) AS m FROM destinations),
+wanted AS (
+  SELECT user_id, least(10 + CAST(floor({_draw("concat_ws(':', 42, 'count', user_id)")} / 4294967296.0 * 13) AS INTEGER), m) AS n
+  FROM travelers, m
+),
+ranked AS (
+  SELECT w.user_id, d.dest_id, w.n,
+         row_number() OVER (PARTITION BY w.user_id
+                            ORDER BY {_draw("concat_ws(':', 42, 'pick', w.user_id, d.dest_id)")}, d.dest_id) AS r
+  FROM wanted w, destinations d
+),
+pairs AS (SELECT user_id, dest_id FROM ranked WHERE r <= n)"""
+
+SAMPLE_TRAVELER_DESTINATIONS_SQL = f"""WITH {_PICKS}
+SELECT user_id, dest_id FROM pairs"""
+
+_AFFINITY = f"""{_CATS}, {_PREFS}, {_PICKS}, {_MEMBERS},
+dc AS (SELECT dest_id, list(category) AS cs FROM members GROUP BY dest_id),
+tiered AS (
+  SELECT p.user_id, p.dest_id,
+         CASE WHEN list_contains(coalesce(dc.cs, []), pr.primary_category) THEN 'primary'
+              WHEN list_contains(coalesce(dc.cs, []), pr.secondary_category) THEN 'secondary' ELSE 'other' END AS tier,
+         CAST({_draw("concat_ws(':', 42, 'rate', p.user_id, p.dest_id)")} AS HUGEINT) AS h
+  FROM pairs p JOIN preferences pr USING (user_id) LEFT JOIN dc USING (dest_id)
+),
+rated AS (
+  SELECT user_id, dest_id, tier,
+         (CASE tier WHEN 'primary' THEN 35 WHEN 'secondary' THEN 25 ELSE 10 END
+          + (2 * h * CASE tier WHEN 'primary' THEN 15 WHEN 'secondary' THEN 20 ELSE 30 END + 4294967296)
+            // 8589934592) / 10.0 AS rating
+  FROM tiered
+)"""
+
+RATE_BY_AFFINITY_SQL = f"""WITH {_AFFINITY}
+SELECT user_id, dest_id, rating, tier FROM rated"""
+
+GENERATE_RATINGS_SQL = f"""WITH {_AFFINITY}
+SELECT user_id, dest_id, rating FROM rated"""
+
+_ALL_SCORES = """all_scores AS (
+  SELECT u.user_id, d.dest_id,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS score
+  FROM traveler_factors u, destination_factors d
+),
+top5 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS rank
+                 FROM all_scores) WHERE rank <= 5
+)"""
+
+FLATTEN_RECOMMENDATIONS_SQL = f"""WITH {_ALL_SCORES}
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id,
+       CAST(round(CAST(score AS DECIMAL(38, 18)), 2) AS DOUBLE) AS predicted_rating
+FROM top5"""
+
+NAMED_RECOMMENDATIONS_SQL = f"""WITH {_ALL_SCORES}
+SELECT t.user_id, CAST(t.rank AS INTEGER) AS rank, t.dest_id, d.name,
+       CAST(round(CAST(t.score AS DECIMAL(38, 18)), 2) AS DOUBLE) AS predicted_rating
+FROM top5 t JOIN destinations d USING (dest_id)"""
+
+RECOMMEND_TRAVELER_SUBSET_SQL = f"""WITH {_ALL_SCORES}
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, score FROM top5 WHERE user_id IN (1, 10)"""
+
+_RATED = """rated AS (SELECT DISTINCT user_id, dest_id FROM ratings WHERE user_id IS NOT NULL AND dest_id IS NOT NULL)"""
+
+RECOMMEND_UNSEEN_SQL = f"""WITH {_RATED},
+s AS (
+  SELECT u.user_id, d.dest_id,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS score
+  FROM traveler_factors u, destination_factors d
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.dest_id = d.dest_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS rank FROM s) WHERE rank <= 5"""
+
+REFRESH_RECOMMENDATION_TABLE_SQL = f"""WITH {_RATED},
+s AS (
+  SELECT u.user_id, d.dest_id, c.name,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS score
+  FROM traveler_factors u, destination_factors d JOIN destinations c USING (dest_id)
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.dest_id = d.dest_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS rank FROM s) WHERE rank <= 5"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""WITH {_ALL_SCORES}, {_RATED},
+f AS (SELECT t.*, r.user_id IS NOT NULL AS is_rated FROM top5 t LEFT JOIN rated r USING (user_id, dest_id))
+SELECT count(*) AS num_rows, count(DISTINCT dest_id) AS num_destinations,
+       {_ratio_half_up("count(DISTINCT dest_id)", "(SELECT count(*) FROM destination_factors)", 4)} AS coverage,
+       count(*) FILTER (WHERE is_rated) AS already_rated_rows
+FROM f"""
+
+POPULAR_UNSEEN_RECOMMENDATIONS_SQL = f"""WITH {_VALID}, {_RATED},
+pop AS (SELECT dest_id, count(*) AS num_ratings FROM valid WHERE dest_id IN (SELECT dest_id FROM destinations)
+        GROUP BY dest_id),
+users AS (SELECT DISTINCT user_id FROM valid),
+c AS (
+  SELECT u.user_id, p.dest_id, p.num_ratings FROM users u, pop p
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.dest_id = p.dest_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, num_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY num_ratings DESC, dest_id) AS rank FROM c)
+WHERE rank <= 5"""
+
+SIMILAR_DESTINATIONS_SQL = """WITH v AS (SELECT dest_id, CAST(features AS DOUBLE[]) AS f FROM destination_factors
+           WHERE list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[])) > 0),
+s AS (
+  SELECT a.dest_id, b.dest_id AS similar_dest_id,
+         list_dot_product(a.f, b.f) / (sqrt(list_dot_product(a.f, a.f)) * sqrt(list_dot_product(b.f, b.f))) AS similarity
+  FROM v a, v b WHERE a.dest_id <> b.dest_id
+)
+SELECT dest_id, CAST(rank AS INTEGER) AS rank, similar_dest_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY dest_id ORDER BY round(similarity, 12) DESC, similar_dest_id) AS rank
+  FROM s) WHERE rank <= 5"""
+
+PERSONALIZED_PLAN_SQL = f"""WITH {_VALID}, {_RATED},
+hist AS (
+  SELECT v.user_id, 'history' AS section,
+         CAST(row_number() OVER (PARTITION BY v.user_id ORDER BY v.rating DESC, v.dest_id) AS INTEGER) AS rank,
+         v.dest_id, d.name, v.rating AS value
+  FROM valid v JOIN destinations d USING (dest_id) WHERE v.user_id IN (1, 10)
+),
+s AS (
+  SELECT u.user_id, d.dest_id, c.name,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS score
+  FROM traveler_factors u, destination_factors d JOIN destinations c USING (dest_id)
+  WHERE u.user_id IN (1, 10)
+    AND NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.dest_id = d.dest_id)
+),
+sug AS (
+  SELECT user_id, 'suggestion' AS section, CAST(rank AS INTEGER) AS rank, dest_id, name, score AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS rank FROM s) WHERE rank <= 5
+)
+SELECT * FROM hist UNION ALL SELECT * FROM sug"""
+
+UPSERT_RATINGS_SQL = f"""WITH {_VALID}
+SELECT user_id, dest_id, rating, rated_at, received_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, dest_id
+      ORDER BY rated_at IS NOT NULL DESC, rated_at DESC, received_at DESC, rating DESC, source DESC NULLS LAST) AS r
+  FROM valid) WHERE r = 1"""
+
+INCREMENTAL_DESTINATION_STATS_SQL = f"""WITH {_VALID}
+SELECT dest_id, count(*) AS num_ratings, sum(CAST(round(rating * 10) AS BIGINT)) / 10.0 AS rating_sum,
+       {_mean2("sum(CAST(round(rating * 10) AS BIGINT))", "count(*)")} AS avg_rating,
+       max(received_at) AS last_received_at
+FROM valid GROUP BY dest_id"""
+
+STREAM_RATINGS_TO_TABLE_SQL = f"""WITH {_VALID}
+SELECT DISTINCT user_id, dest_id, rating, rated_at, received_at, source FROM valid"""
+
+STREAMING_DESTINATION_STATS_SQL = f"""WITH {_VALID},
+d AS (SELECT DISTINCT user_id, dest_id, rating, rated_at, received_at, source FROM valid)
+SELECT dest_id, count(*) AS num_ratings,
+       {_mean2("sum(CAST(round(rating * 10) AS BIGINT))", "count(*)")} AS avg_rating,
+       max(received_at) AS last_received_at
+FROM d GROUP BY dest_id"""
+
+STREAMING_HOURLY_DESTINATION_COUNTS_SQL = f"""WITH {_VALID},
+on_time AS (SELECT * FROM valid WHERE rated_at IS NOT NULL AND received_at <= rated_at + INTERVAL 1 DAY)
+SELECT dest_id, time_bucket(INTERVAL 1 HOUR, rated_at) AS window_start, count(*) AS num_ratings,
+       {_mean2("sum(CAST(round(rating * 10) AS BIGINT))", "count(*)")} AS avg_rating
+FROM on_time GROUP BY dest_id, time_bucket(INTERVAL 1 HOUR, rated_at)"""
+
+APPROX_RATING_MEDIAN_SQL = f"""WITH {_VALID},
+o AS (SELECT dest_id, rating, row_number() OVER (PARTITION BY dest_id ORDER BY rating) AS r,
+             count(*) OVER (PARTITION BY dest_id) AS n FROM valid)
+SELECT dest_id, CAST(round(rating * 10) AS BIGINT) / 10.0 AS approx_median FROM o WHERE r = CAST(ceil(n / 2.0) AS BIGINT)"""
+
+APPROX_TOP_DESTINATIONS_SQL = f"""WITH {_VALID},
+c AS (SELECT dest_id, count(*) AS approx_count FROM valid GROUP BY dest_id)
+SELECT dest_id, approx_count FROM c WHERE approx_count >= 0.01 * (SELECT count(*) FROM valid)"""
+
+INGEST_RATING_FILES_SQL = r"""WITH l AS (
+  SELECT file_name, line_no,
+         CASE WHEN starts_with(x, chr(65279)) THEN substr(x, 2) ELSE x END AS t
+  FROM (SELECT file_name, line_no, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1)
+                                       ELSE line END AS x FROM upload_lines)
+),
+f AS (
+  SELECT file_name, line_no, string_split(t, ',') AS p FROM l
+  WHERE trim(t, ' ') <> '' AND lower(replace(t, ' ', '')) <> 'userid,destid,rating'
+),
+c AS (
+  SELECT file_name, line_no, len(p) AS k,
+         [CASE WHEN length(trim(v, ' ')) >= 2 AND starts_with(trim(v, ' '), '"') AND ends_with(trim(v, ' '), '"')
+               THEN substr(trim(v, ' '), 2, length(trim(v, ' ')) - 2) ELSE trim(v, ' ') END FOR v IN p] AS q
+  FROM f
+),
+typed AS (
+  SELECT file_name, line_no, k,
+         CASE WHEN regexp_full_match(q[1], '[0-9]+') THEN TRY_CAST(q[1] AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(q[2], '[0-9]+') THEN TRY_CAST(q[2] AS BIGINT) END AS dest_id,
+         CASE WHEN regexp_full_match(q[3], '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(q[3] AS DOUBLE) END AS rating
+  FROM c WHERE k = 3
+)
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, user_id, dest_id, rating FROM typed
+WHERE user_id IS NOT NULL AND dest_id IS NOT NULL AND rating IS NOT NULL AND rating >= 1.0 AND rating <= 5.0
+  AND abs(rating * 10 - round(rating * 10)) <= 1e-5"""
+
+NORMALIZE_DESTINATION_NAMES_SQL = r"""WITH c AS (
+  SELECT dest_id, CASE WHEN name IS NULL THEN NULL
+         ELSE trim(regexp_replace(nfc_normalize(name), '\s+', ' ', 'g')) END AS name_clean FROM destinations
+),
+k AS (SELECT dest_id, name_clean, lower(name_clean) AS name_key FROM c)
+SELECT dest_id, name_clean, name_key,
+       CASE WHEN name_key IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY name_key) END AS dup_count
+FROM k"""
+
+# Query name -> reference SQL.
+ORACLE_SQL = {
+    "dataset_counts": DATASET_COUNTS_SQL,
+    "matrix_sparsity": MATRIX_SPARSITY_SQL,
+    "explore_ratings": EXPLORE_RATINGS_SQL,
+    "rating_distribution": RATING_DISTRIBUTION_SQL,
+    "destination_rating_stats": DESTINATION_RATING_STATS_SQL,
+    "filter_min_support": FILTER_MIN_SUPPORT_SQL,
+    "most_rated_destinations": MOST_RATED_DESTINATIONS_SQL,
+    "highest_rated_destinations": HIGHEST_RATED_DESTINATIONS_SQL,
+    "preview_ratings": PREVIEW_RATINGS_SQL,
+    "traveler_activity_stats": TRAVELER_ACTIVITY_STATS_SQL,
+    "category_rating_stats": CATEGORY_RATING_STATS_SQL,
+    "inferred_traveler_style": INFERRED_TRAVELER_STYLE_SQL,
+    "known_travelers": KNOWN_TRAVELERS_SQL,
+    "traveler_history": TRAVELER_HISTORY_SQL,
+    "attach_destination_names": ATTACH_DESTINATION_NAMES_SQL,
+    "split_ratings": SPLIT_RATINGS_SQL,
+    "three_way_split": THREE_WAY_SPLIT_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "drop_cold_start": DROP_COLD_START_SQL,
+    "predict_ratings": PREDICT_RATINGS_SQL,
+    "evaluate_rmse": EVALUATE_RMSE_SQL,
+    "prediction_sample": PREDICTION_SAMPLE_SQL,
+    "global_mean_baseline_rmse": GLOBAL_MEAN_BASELINE_RMSE_SQL,
+    "destination_mean_baseline_rmse": DESTINATION_MEAN_BASELINE_RMSE_SQL,
+    "cold_start_report": COLD_START_REPORT_SQL,
+    "quarantine_ratings": QUARANTINE_RATINGS_SQL,
+    "dedupe_exact_ratings": DEDUPE_EXACT_RATINGS_SQL,
+    "orphan_ratings": ORPHAN_RATINGS_SQL,
+    "validate_ratings": VALIDATE_RATINGS_SQL,
+    "rank_trials": RANK_TRIALS_SQL,
+    "select_model": SELECT_MODEL_SQL,
+    "rmse_grade": RMSE_GRADE_SQL,
+    "assign_preferences": ASSIGN_PREFERENCES_SQL,
+    "sample_traveler_destinations": SAMPLE_TRAVELER_DESTINATIONS_SQL,
+    "rate_by_affinity": RATE_BY_AFFINITY_SQL,
+    "generate_ratings": GENERATE_RATINGS_SQL,
+    "flatten_recommendations": FLATTEN_RECOMMENDATIONS_SQL,
+    "named_recommendations": NAMED_RECOMMENDATIONS_SQL,
+    "recommend_traveler_subset": RECOMMEND_TRAVELER_SUBSET_SQL,
+    "recommend_unseen": RECOMMEND_UNSEEN_SQL,
+    "refresh_recommendation_table": REFRESH_RECOMMENDATION_TABLE_SQL,
+    "recommendation_coverage": RECOMMENDATION_COVERAGE_SQL,
+    "popular_unseen_recommendations": POPULAR_UNSEEN_RECOMMENDATIONS_SQL,
+    "similar_destinations": SIMILAR_DESTINATIONS_SQL,
+    "personalized_plan": PERSONALIZED_PLAN_SQL,
+    "upsert_ratings": UPSERT_RATINGS_SQL,
+    "incremental_destination_stats": INCREMENTAL_DESTINATION_STATS_SQL,
+    "stream_ratings_to_table": STREAM_RATINGS_TO_TABLE_SQL,
+    "streaming_destination_stats": STREAMING_DESTINATION_STATS_SQL,
+    "streaming_hourly_destination_counts": STREAMING_HOURLY_DESTINATION_COUNTS_SQL,
+    "approx_rating_median": APPROX_RATING_MEDIAN_SQL,
+    "approx_top_destinations": APPROX_TOP_DESTINATIONS_SQL,
+    "ingest_rating_files": INGEST_RATING_FILES_SQL,
+    "normalize_destination_names": NORMALIZE_DESTINATION_NAMES_SQL,
+}
