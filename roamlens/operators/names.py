@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the tasks that run it, so executors need
 # only NumPy and pandas, not this package.
@@ -27,13 +28,13 @@ def _clean(name):
     return " ".join(unicodedata.normalize("NFC", name).split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def clean_name(names: pd.Series) -> pd.Series:
     """NFC form with outer white space removed and inner runs collapsed to one space."""
     return names.map(_clean, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(clean: pd.Series) -> pd.Series:
     """Unicode lower case of a cleaned name, for comparisons."""
     return clean.map(str.lower, na_action="ignore")

@@ -192,6 +192,12 @@ def top_k_pairs(
         )
     right = i.select(all_blocks.alias("_ub"), chunk_of(F.col("_iid")).alias("_ic"), "_iid", "_f")
 
+    # Factor rows are few bytes but each group is a dense matrix product:
+    # one partition per group, set explicitly so adaptive execution keeps
+    # the groups apart.
+    groups = n_blocks * n_chunks
+    left = left.repartition(groups, "_ub", "_ic")
+    right = right.repartition(groups, "_ub", "_ic")
     scored = (
         left.groupBy("_ub", "_ic")
         .cogroup(right.groupBy("_ub", "_ic"))
