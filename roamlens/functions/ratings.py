@@ -47,17 +47,22 @@ def on_grid(rating: str | Column) -> Column:
 
 
 def is_valid_rating(user: str = "user_id", item: str = "dest_id", rating: str = "rating") -> Column:
-    """True exactly for rows that count as ratings; never null."""
+    """True exactly for rows that count as ratings; never null.
+
+    A plain conjunction: a null id or rating makes its null check false,
+    and the whole conjunction false, so no null escapes.  Kept free of
+    wrappers so that Spark pushes the null checks and range bounds into
+    the Parquet scan.
+    """
     r = F.col(rating)
-    ok = (
+    return (
         F.col(user).isNotNull()
         & F.col(item).isNotNull()
         & r.isNotNull()
-        & is_finite(r)
         & in_range(r)
+        & is_finite(r)
         & on_grid(r)
     )
-    return F.coalesce(ok, F.lit(False))
 
 
 def reject_reason(user: str = "user_id", item: str = "dest_id", rating: str = "rating") -> Column:

@@ -8,6 +8,7 @@ catalogue.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,59 +84,48 @@ def orphan_ids(feed: DataFrame, destinations: DataFrame, travelers: DataFrame) -
 
 
 def feed_report(feed: DataFrame, destinations: DataFrame, travelers: DataFrame) -> DataFrame:
-    """How many feed rows fail each check; every check listed, 0 if none fail."""
-    spark = feed.sparkSession
-    r = F.col("rating")
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    row_checks = feed.agg(
-        n(F.col("user_id").isNull()).alias("null_user"),
-        n(F.col("dest_id").isNull()).alias("null_dest"),
-        n(r.isNull()).alias("null_rating"),
-        n(r.isNotNull() & ~is_finite(r)).alias("not_finite"),
-        n(r.isNotNull() & is_finite(r) & ~in_range(r)).alias("out_of_range"),
-        n(r.isNotNull() & is_finite(r) & in_range(r) & ~on_grid(r)).alias("off_grid"),
-    )
-    stacked = row_checks.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).alias("failed"))
-                    for c in CHECKS[:6]
-                ]
-            )
-        ).alias("c")
-    ).select("c.check", "c.failed")
-
-    orphans = orphan_ids(feed, destinations, travelers).groupBy("kind").agg(F.sum("num_rows").alias("failed"))
-    orphan_rows = orphans.select(
-        F.when(F.col("kind") == "destination", "unknown_destination").otherwise("unknown_traveler").alias("check"),
-        F.col("failed").cast("long"),
-    )
+    """How many feed rows fail each check; every check listed, 0 if none fail.
 
-    def beyond_first(df: DataFrame, keys, check: str) -> DataFrame:
-        # Rows past the first of each group: group sizes minus one, summed.
-        return (
-            df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.sum(F.col("_n") - 1).alias("failed"))
-            .select(F.lit(check).alias("check"), F.col("failed").cast("long"))
+    The feed is scanned and shuffled once: it is reduced to its distinct
+    rows with their multiplicity (combined on the map side) and kept for
+    the duration of the report.  Every check is then a weighted count
+    over that table or over its per-id and per-pair roll-ups; only the ten
+    counts reach the driver.
+    """
+    spark = feed.sparkSession
+    distinct = feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        r = F.col("rating")
+        w = F.col("_n")
+
+        def weighted(cond):
+            return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
+
+        counts = distinct.agg(
+            weighted(F.col("user_id").isNull()).alias("null_user"),
+            weighted(F.col("dest_id").isNull()).alias("null_dest"),
+            weighted(r.isNull()).alias("null_rating"),
+            weighted(r.isNotNull() & ~is_finite(r)).alias("not_finite"),
+            weighted(r.isNotNull() & is_finite(r) & ~in_range(r)).alias("out_of_range"),
+            weighted(r.isNotNull() & is_finite(r) & in_range(r) & ~on_grid(r)).alias("off_grid"),
+            F.coalesce(F.sum(w - 1), F.lit(0)).cast("long").alias("exact_repeat"),
+        ).first().asDict()
+        counts["rerated_pair"] = (
+            distinct.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull())
+            .groupBy("user_id", "dest_id")
+            .agg(F.sum(w).alias("_p"))
+            .agg(F.coalesce(F.sum(F.col("_p") - 1), F.lit(0)).alias("n"))
+            .first()["n"]
         )
 
-    repeat_rows = beyond_first(feed.select(*FEED_COLUMNS), FEED_COLUMNS, "exact_repeat").unionByName(
-        beyond_first(
-            feed.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull()),
-            ("user_id", "dest_id"),
-            "rerated_pair",
-        )
-    )
-    all_checks = spark.createDataFrame([(c, i) for i, c in enumerate(CHECKS)], "check string, _order int")
-    found = stacked.unionByName(orphan_rows).unionByName(repeat_rows)
-    return (
-        all_checks.join(found, "check", "left")
-        .select("check", F.coalesce(F.col("failed"), F.lit(0)).cast("long").alias("failed"), "_order")
-        .orderBy("_order")
-        .drop("_order")
-    )
+        def unknown(key: str, known: DataFrame) -> int:
+            per_id = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(w).alias("_c"))
+            missing = per_id.join(known.select(key), key, "left_anti")
+            return missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n")).first()["n"]
+
+        counts["unknown_destination"] = unknown("dest_id", destinations)
+        counts["unknown_traveler"] = unknown("user_id", travelers)
+    finally:
+        distinct.unpersist()
+    return spark.createDataFrame([(c, int(counts[c])) for c in CHECKS], "check string, failed long")

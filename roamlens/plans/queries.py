@@ -61,7 +61,7 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     path = f"{new_work_dir(spark, 'quarantine')}/ratings"
-    quality.quarantine_ratings(t.ratings).write.mode("overwrite").parquet(path)
+    quality.quarantine_ratings(t.ratings).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -82,13 +82,13 @@ def normalize_destination_names(spark: SparkSession, base_dir: str) -> DataFrame
 
 def write_ratings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'ratings-csv')}/ratings"
-    csv_files.write_ratings_csv(Tables(spark, base_dir).ratings, path)
+    csv_files.write_ratings_csv(Tables(spark, base_dir).ratings, path, mode="overwrite")
     return csv_files.written_data_lines(spark, path, csv_files.RATINGS_HEADER).select("line")
 
 
 def write_destinations_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'destinations-csv')}/destinations"
-    csv_files.write_destinations_csv(Tables(spark, base_dir).destinations, path)
+    csv_files.write_destinations_csv(Tables(spark, base_dir).destinations, path, mode="overwrite")
     return csv_files.numbered_catalogue_lines(spark, path)
 
 
@@ -337,8 +337,8 @@ def generate_ratings(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
     t = Tables(spark, base_dir)
     rated, prefs = synth.generate_ratings(t.travelers, t.destinations, t.destination_categories, seed)
     root = new_work_dir(spark, "generated")
-    rated.write.mode("overwrite").parquet(f"{root}/ratings")
-    prefs.write.mode("overwrite").parquet(f"{root}/preferences")
+    rated.write.parquet(f"{root}/ratings")
+    prefs.write.parquet(f"{root}/preferences")
     return spark.read.parquet(f"{root}/ratings")
 
 

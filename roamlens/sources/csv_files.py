@@ -60,12 +60,16 @@ class CsvRead:
 def write_ratings_csv(
     ratings: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     user_col: str = "user_id",
     item_col: str = "dest_id",
     rating_col: str = "rating",
 ) -> None:
-    """Write ratings as CSV files with a header, one file per partition."""
+    """Write ratings as CSV files with a header, one file per partition.
+
+    ``mode="overwrite"`` replaces what the folder holds; the default refuses
+    to touch an existing folder.
+    """
     out = ratings.select(
         F.col(user_col).alias(RATINGS_HEADER[0]),
         F.col(item_col).alias(RATINGS_HEADER[1]),
@@ -114,11 +118,15 @@ def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
 def write_destinations_csv(
     destinations: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     item_col: str = "dest_id",
     name_col: str = "name",
 ) -> None:
-    """Write the catalogue in id order; file names follow the id order."""
+    """Write the catalogue in id order; file names follow the id order.
+
+    ``mode="overwrite"`` replaces what the folder holds; the default refuses
+    to touch an existing folder.
+    """
     out = destinations.select(
         F.col(item_col).alias(DESTINATIONS_HEADER[0]),
         F.col(name_col).alias(DESTINATIONS_HEADER[1]),

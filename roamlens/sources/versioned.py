@@ -72,6 +72,8 @@ class VersionedTable:
         """Write df as the next version and make it current."""
         head = self.head()
         version = 0 if head is None else head.version + 1
+        # A folder for this version can only be left over from an attempt of
+        # this table's own writer that never committed; it is replaced.
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
