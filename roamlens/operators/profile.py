@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roamlens.functions.exact import mean_of_tenths, ratio_half_up
 from roamlens.functions.ratings import from_tenths, tenths
+from roamlens.operators.joins import broadcast_if_small
 
 
 def dataset_counts(ratings: DataFrame) -> DataFrame:
@@ -126,9 +127,8 @@ def known_travelers(ratings: DataFrame, user_ids: Iterable[int]) -> DataFrame:
 
 def attach_destination_names(ratings: DataFrame, destinations: DataFrame) -> DataFrame:
     """Ratings with catalogue names; ratings of unknown destinations drop out."""
-    return ratings.join(destinations.select("dest_id", "name"), "dest_id").select(
-        "user_id", "dest_id", "rating", "name"
-    )
+    names = broadcast_if_small(destinations.select("dest_id", "name"))
+    return ratings.join(names, "dest_id").select("user_id", "dest_id", "rating", "name")
 
 
 def number_within(df: DataFrame, partition_cols: list, order: list, name: str = "position") -> DataFrame:

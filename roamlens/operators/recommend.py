@@ -169,7 +169,7 @@ def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k
     ordered = broadcast_if_small(popularity_positions(popularity))
     rated = rated_pairs(feed)
     travelers = valid.select("user_id").distinct()
-    seen_counts = rated.join(popularity.select("dest_id"), "dest_id", "left_semi").groupBy("user_id").agg(
+    seen_counts = rated.join(broadcast_if_small(popularity.select("dest_id")), "dest_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_seen")
     )
     candidates = travelers.join(seen_counts, "user_id", "left").select(

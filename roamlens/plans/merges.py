@@ -6,6 +6,11 @@ records them in the table's commit log.  A day already recorded is never
 merged again, a rerun is a no-op, and a stopped job resumes at the first
 unmerged day.
 
+A run writes only a reduced segment of its own days (merge on read), so
+its cost follows the new data rather than the table; readers combine
+the live segments, and once there are more than ``max_segments`` of
+them a run folds them all into one (compaction).
+
 * ``upsert_ratings``: one row per (user_id, dest_id), the latest rating
   winning (later rated_at, a null rated_at being oldest; then later
   received_at; then higher rating), so late rows never overwrite newer
@@ -25,6 +30,8 @@ from roamlens.operators.quality import FEED_COLUMNS
 from roamlens.sources.versioned import VersionedTable
 
 MICROS_PER_DAY = 86_400_000_000
+# Live segments kept before a run folds them into one.
+MAX_SEGMENTS = 16
 
 
 def received_day(col: str = "received_at"):
@@ -64,20 +71,34 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def upsert_ratings(
-    spark: SparkSession, feed: DataFrame, table_root: str, max_days: int | None = None
+    spark: SparkSession,
+    feed: DataFrame,
+    table_root: str,
+    max_days: int | None = None,
+    max_segments: int = MAX_SEGMENTS,
 ) -> DataFrame:
     """Merge pending days of the feed into the current-ratings table; return the table."""
     table = VersionedTable(spark, table_root)
     days = pending_days(feed, table, max_days)
     if days:
-        incoming = feed.filter(is_valid_rating()).filter(received_day().isin(days)).select(*FEED_COLUMNS)
-        current = table.read()
-        merged_input = incoming if current is None else current.select(*FEED_COLUMNS).unionByName(incoming)
-        table.commit(latest_per_pair(merged_input), applied=days)
+        incoming = latest_per_pair(
+            feed.filter(is_valid_rating()).filter(received_day().isin(days)).select(*FEED_COLUMNS)
+        )
+        _commit_segment(table, incoming, days, max_segments, latest_per_pair)
     out = table.read()
     if out is None:
         return spark.createDataFrame([], feed.select(*FEED_COLUMNS).schema)
-    return out.select(*FEED_COLUMNS)
+    return latest_per_pair(out.select(*FEED_COLUMNS))
+
+
+def _commit_segment(table: VersionedTable, incoming: DataFrame, days, max_segments: int, reduce) -> None:
+    head = table.head()
+    if head is not None and len(head.live) >= max_segments:
+        # Compaction: fold every live segment and the new days into one.
+        current = table.read()
+        table.commit(reduce(current.unionByName(incoming)), applied=days, replace=True)
+    else:
+        table.commit(incoming, applied=days, replace=False)
 
 
 def _day_totals(rows: DataFrame) -> DataFrame:
@@ -88,32 +109,33 @@ def _day_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _sum_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dest_id").agg(
+        F.sum("num_ratings").alias("num_ratings"),
+        F.sum("tenths_sum").alias("tenths_sum"),
+        F.max("last_received_at").alias("last_received_at"),
+    )
+
+
 def incremental_destination_stats(
-    spark: SparkSession, feed: DataFrame, table_root: str, max_days: int | None = None
+    spark: SparkSession,
+    feed: DataFrame,
+    table_root: str,
+    max_days: int | None = None,
+    max_segments: int = MAX_SEGMENTS,
 ) -> DataFrame:
     """Add pending days' per-destination totals into the stored table; return the statistics."""
     table = VersionedTable(spark, table_root)
     days = pending_days(feed, table, max_days)
     if days:
         incoming = _day_totals(feed.filter(is_valid_rating()).filter(received_day().isin(days)))
-        current = table.read()
-        if current is not None:
-            incoming = (
-                current.unionByName(incoming)
-                .groupBy("dest_id")
-                .agg(
-                    F.sum("num_ratings").alias("num_ratings"),
-                    F.sum("tenths_sum").alias("tenths_sum"),
-                    F.max("last_received_at").alias("last_received_at"),
-                )
-            )
-        table.commit(incoming, applied=days)
+        _commit_segment(table, incoming, days, max_segments, _sum_totals)
     out = table.read()
     if out is None:
         return spark.createDataFrame(
             [], "dest_id long, num_ratings long, rating_sum double, avg_rating double, last_received_at timestamp"
         )
-    return out.select(
+    return _sum_totals(out).select(
         "dest_id",
         F.col("num_ratings").cast("long"),
         (F.col("tenths_sum") / 10.0).alias("rating_sum"),

@@ -1,11 +1,13 @@
-"""A Parquet table replaced atomically by versions, with a commit log.
-
-Each write goes to a new version folder; only after it is complete does
-a small commit record name it current.  Readers always see the last
-committed version, so a job that fails half way leaves the previous
-table in place.  Commit records also list the batch keys (for example
-the days of a feed) merged into that version, which makes merges
-idempotent: a key already committed is never merged again.
+"""A Parquet table made of committed segments, with a commit log.
+
+Each write goes to a new segment folder; only after it is complete does
+a small commit record name the live segments, so a job that fails half
+way leaves the previous state in place.  A commit either appends its
+segment to the live ones (merge on read: readers combine the segments)
+or replaces them all (a full rewrite, or a compaction of the segments).
+Commit records also list the batch keys (for example the days of a
+feed) merged so far, which makes merges idempotent: a key already
+committed is never merged again.
 """
 
 from __future__ import annotations
@@ -16,17 +18,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "version long, applied array<string>"
+_LOG_SCHEMA = "version long, applied array<string>, live array<long>"
 
 
 @dataclass(frozen=True)
 class Commit:
     version: int
     applied: frozenset
+    live: tuple
 
 
 class VersionedTable:
-    """A table folder with ``data/v=<n>`` versions and a ``_log`` of commits."""
+    """A table folder with ``data/v=<n>`` segments and a ``_log`` of commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,37 +52,34 @@ class VersionedTable:
             return None
 
     def head(self) -> Commit | None:
-        """The last commit and every batch key merged so far."""
+        """The last commit, its live segments and every batch key merged so far (one small row)."""
         log = self._log()
         if log is None:
             return None
         row = log.agg(
             F.max("version").alias("version"),
+            F.max_by("live", "version").alias("live"),
             F.array_distinct(F.flatten(F.collect_list(F.coalesce("applied", F.array())))).alias("applied"),
         ).first()
         if row is None or row["version"] is None:
             return None
-        return Commit(int(row["version"]), frozenset(row["applied"] or []))
+        return Commit(int(row["version"]), frozenset(row["applied"] or []), tuple(row["live"] or []))
 
     def read(self) -> DataFrame | None:
-        """The current table, or None before the first commit."""
+        """All live segments as one DataFrame, or None before the first commit."""
         head = self.head()
         if head is None:
             return None
-        return self.spark.read.parquet(self._data_path(head.version))
+        return self.spark.read.parquet(*[self._data_path(v) for v in head.live])
 
-    def commit(self, df: DataFrame, applied=(), partition_by=None) -> int:
-        """Write df as the next version and make it current."""
+    def commit(self, df: DataFrame, applied=(), replace: bool = True) -> int:
+        """Write df as a new segment; make it the only live one, or add it to the live ones."""
         head = self.head()
         version = 0 if head is None else head.version + 1
+        live = [version] if replace or head is None else list(head.live) + [version]
         # A folder for this version can only be left over from an attempt of
         # this table's own writer that never committed; it is replaced.
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._data_path(version))
-        record = self.spark.createDataFrame(
-            [(version, sorted(str(a) for a in applied))], _LOG_SCHEMA
-        )
+        df.write.mode("overwrite").parquet(self._data_path(version))
+        record = self.spark.createDataFrame([(version, sorted(str(a) for a in applied), live)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(self._log_path(version))
         return version

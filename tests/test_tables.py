@@ -36,7 +36,7 @@ def test_upsert_in_steps_equals_one_pass_and_reruns_change_nothing(spark, scratc
     feed = _feed(spark)
     stepwise = os.path.join(scratch, "steps")
     for _ in range(6):
-        merges.upsert_ratings(spark, feed, stepwise, max_days=1)
+        merges.upsert_ratings(spark, feed, stepwise, max_days=1, max_segments=3)
     once = merges.upsert_ratings(spark, feed, os.path.join(scratch, "once"))
     again = merges.upsert_ratings(spark, feed, stepwise)
     rows = sorted(tuple(r) for r in again.collect())
@@ -47,8 +47,8 @@ def test_upsert_in_steps_equals_one_pass_and_reruns_change_nothing(spark, scratc
 def test_incremental_stats_equal_recomputation(spark, scratch):
     feed = _feed(spark)
     root = os.path.join(scratch, "stats")
-    merges.incremental_destination_stats(spark, feed, root, max_days=2)
-    merges.incremental_destination_stats(spark, feed, root, max_days=2)
+    for _ in range(3):
+        merges.incremental_destination_stats(spark, feed, root, max_days=1, max_segments=2)
     final = merges.incremental_destination_stats(spark, feed, root)
     final = merges.incremental_destination_stats(spark, feed, root)
     assert sorted(tuple(r) for r in final.collect()) == sorted(
