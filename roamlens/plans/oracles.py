@@ -483,8 +483,52 @@ SELECT dest_id, name_clean, name_key,
        CASE WHEN name_key IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY name_key) END AS dup_count
 FROM k"""
 
+_SOURCE = "coalesce(lower(trim(source)), 'unknown')"
+
+SOURCE_QUALITY_REPORT_SQL = f"""WITH {_VALID},
+per AS (
+  SELECT {_SOURCE} AS source, count(*) AS num_rows,
+         count(*) FILTER (WHERE user_id IS NOT NULL AND dest_id IS NOT NULL AND rating IS NOT NULL
+                          AND NOT isnan(rating) AND rating >= 1.0 AND rating <= 5.0
+                          AND abs(rating - round(rating * 10) / 10) <= 1e-6) AS num_valid
+  FROM ratings GROUP BY {_SOURCE}
+)
+SELECT source, num_rows, num_valid, num_rows - num_valid AS num_invalid,
+       {_ratio_half_up("num_valid", "num_rows", 4)} AS valid_share
+FROM per"""
+
+RATING_DRIFT_BY_MONTH_SQL = f"""WITH {_VALID},
+m AS (
+  SELECT dest_id, CAST(date_trunc('month', CAST(rated_at AS TIMESTAMP)) AS DATE) AS month, count(*) AS n,
+         sum(CAST(round(rating * 10) AS BIGINT)) AS t
+  FROM valid WHERE rated_at IS NOT NULL GROUP BY ALL
+),
+o AS (SELECT dest_id, sum(n) AS n_all, sum(t) AS t_all FROM m GROUP BY dest_id)
+SELECT m.dest_id, m.month, m.n AS num_ratings, {_mean2("m.t", "m.n")} AS avg_rating,
+       {_mean2("o.t_all", "o.n_all")} AS overall_avg_rating
+FROM m JOIN o USING (dest_id)"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH {_VALID},
+d AS (
+  SELECT {_SOURCE} AS source,
+         CASE WHEN received_at < rated_at THEN 'early'
+              WHEN received_at <= rated_at + INTERVAL 1 HOUR THEN 'within_1h'
+              WHEN received_at <= rated_at + INTERVAL 24 HOUR THEN 'within_1d'
+              WHEN received_at <= rated_at + INTERVAL 168 HOUR THEN 'within_7d'
+              WHEN received_at <= rated_at + INTERVAL 720 HOUR THEN 'within_30d'
+              ELSE 'over_30d' END AS delay_bucket
+  FROM valid WHERE rated_at IS NOT NULL
+),
+per AS (SELECT source, delay_bucket, count(*) AS num_rows FROM d GROUP BY ALL),
+tot AS (SELECT source, sum(num_rows) AS total FROM per GROUP BY source)
+SELECT per.source, delay_bucket, num_rows, {_ratio_half_up("num_rows", "total", 4)} AS share
+FROM per JOIN tot USING (source)"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
+    "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
+    "rating_drift_by_month": RATING_DRIFT_BY_MONTH_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
     "dataset_counts": DATASET_COUNTS_SQL,
     "matrix_sparsity": MATRIX_SPARSITY_SQL,
     "explore_ratings": EXPLORE_RATINGS_SQL,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.operators import (
     categories,
+    feed_reports,
     factors,
     names,
     profile,
@@ -78,6 +79,21 @@ def normalize_destination_names(spark: SparkSession, base_dir: str) -> DataFrame
     return names.normalize_destination_names(Tables(spark, base_dir).destinations)
 
 
+def source_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable and unusable feed rows per cleaned channel."""
+    return feed_reports.source_quality(Tables(spark, base_dir).ratings)
+
+
+def rating_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly count and mean per destination beside its overall mean."""
+    return feed_reports.rating_drift_by_month(_valid(Tables(spark, base_dir), FEED + ("rated_at",)))
+
+
+def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late usable rows arrive, per channel, in delay buckets."""
+    return feed_reports.late_arrival_profile(_valid(Tables(spark, base_dir), FEED + ("rated_at", "received_at", "source")))
+
+
 # Files ------------------------------------------------------------------------
 
 def write_ratings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
