@@ -220,12 +220,14 @@ def personalized_plan(
     item_factors: DataFrame,
     user_ids: Iterable[int],
     k: int = 5,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """For the requested travelers: rating history next to k new suggestions.
 
     Section 'history' lists their ratings of catalogue destinations, best
     first (value = rating); section 'suggestion' the k best-scoring
-    catalogue destinations with vectors they never rated (value = score).
+    catalogue destinations with vectors they never rated (value = score);
+    with ``exclude_seen=False`` rated destinations may be suggested too.
     """
     ids = sorted({int(u) for u in user_ids})
     mine = valid.filter(F.col("user_id").isin(ids)).select("user_id", "dest_id", "rating")
@@ -235,7 +237,9 @@ def personalized_plan(
     ).select("user_id", F.lit("history").alias("section"), "rank", "dest_id", "name", F.col("rating").alias("value"))
     seen = rated_pairs(feed.filter(F.col("user_id").isin(ids)))
     items = catalogue_items(item_factors, destinations)
-    picks = top_k_pairs(user_factors.filter(F.col("user_id").isin(ids)), items, k, exclude=seen)
+    picks = top_k_pairs(
+        user_factors.filter(F.col("user_id").isin(ids)), items, k, exclude=seen if exclude_seen else None
+    )
     suggestions = picks.join(destinations.select("dest_id", "name"), "dest_id").select(
         "user_id", F.lit("suggestion").alias("section"), "rank", "dest_id", "name", F.col("score").alias("value")
     )

@@ -50,8 +50,18 @@ def split_ratings(
     return ratings.withColumn("split", split_label(splits, seed))
 
 
-def train_test(ratings: DataFrame, train_weight: float = 0.8, seed: int = DEFAULT_SEED):
-    """The train and test parts of a two-way split."""
+def train_test(ratings: DataFrame, train_weight: float = 0.8, seed: int = DEFAULT_SEED, method: str = "hash"):
+    """The train and test parts of a two-way split.
+
+    ``method="hash"`` (the default) draws on the pair's ids and is stable
+    under any partitioning; ``method="random"`` uses ``randomSplit``, whose
+    result depends on how the input is partitioned.
+    """
+    if method == "random":
+        train, test = ratings.randomSplit([train_weight, 1.0 - train_weight], seed=seed)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"unknown split method: {method}")
     labelled = split_ratings(ratings, (("train", train_weight), ("test", 1.0 - train_weight)), seed)
     return (
         labelled.filter(F.col("split") == "train").drop("split"),

@@ -69,3 +69,39 @@ def test_select_model_keeps_default_on_ties_and_nan(spark):
     assert got == {1: 0, 2: 0, 3: 2}
     ranked = {(r["run_id"], r["trial"]): (r["improved"], r["is_best"]) for r in tuning.rank_trials(df).collect()}
     assert ranked[(3, 2)] == (True, True) and ranked[(3, 3)] == (False, False) and ranked[(3, 1)] == (False, False)
+
+
+def test_factor_table_path_agrees_with_mllib(spark, generated):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from roamlens.operators import factors
+    from roamlens.operators.topk import top_k_pairs
+
+    ratings, _, _ = generated
+    model = als.train_als(ratings, rank=3, max_iter=5)
+    users, items = als.factor_tables(model)
+    mllib = {(r["user_id"], r["dest_id"]): r["prediction"] for r in als.score(model, ratings).collect()}
+    ours = {(r["user_id"], r["dest_id"]): r["prediction"] for r in factors.predict(ratings, users, items, 3).collect()}
+    assert mllib.keys() == ours.keys()
+    assert max(abs(mllib[k] - ours[k]) for k in ours) < 1e-4
+    ours_rmse = factors.rmse(factors.predict(ratings, users, items, 3)).first()["rmse"]
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    assert abs(ours_rmse - evaluator.evaluate(als.score(model, ratings))) < 1e-4
+    top = {}
+    for r in top_k_pairs(users, items, 3).collect():
+        top.setdefault(r["user_id"], []).append(r["score"])
+    for r in model.recommendForAllUsers(3).collect():
+        theirs = sorted((x["rating"] for x in r["recommendations"]), reverse=True)
+        assert np.allclose(sorted(top[r["user_id"]], reverse=True), theirs, atol=1e-4)
+
+
+def test_split_methods(spark):
+    from roamlens.operators import split
+
+    df = spark.range(2000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("dest_id"), F.lit(3.0).alias("rating"))
+    a_train, a_test = split.train_test(df)
+    b_train, _ = split.train_test(df.repartition(5))
+    assert sorted(r[0] for r in a_train.select("user_id").collect()) == sorted(r[0] for r in b_train.select("user_id").collect())
+    assert a_train.count() + a_test.count() == 2000
+    r_train, r_test = split.train_test(df, method="random")
+    assert r_train.count() + r_test.count() == 2000
