@@ -128,3 +128,48 @@ def test_stream_restart_gives_the_same_tables(spark, scratch):
     streams.stream_destination_stats(spark, landing, stats)
     got = {r["dest_id"]: (r["num_ratings"], r["avg_rating"]) for r in streams.destination_stats_table(spark, stats).collect()}
     assert got == {10: (5, 2.5), 11: (1, 4.5)}
+
+
+def test_reingesting_uploads_adds_nothing(spark, scratch):
+    from roamlens.plans.ingest import ingest_uploads
+
+    # Made-up upload lines: one header, two good lines, one bad line.
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "userId,destId,rating"), ("a.csv", 2, "1,2,3.5"), ("a.csv", 3, "1,2,3.5"), ("a.csv", 4, "x,1,2")],
+        "file_name string, line_no int, line string",
+    )
+    store, quarantine = os.path.join(scratch, "store"), os.path.join(scratch, "quarantine")
+    first = ingest_uploads(spark, lines, store, quarantine)
+    assert (first.accepted.count(), first.rejected.count()) == (2, 1)
+    again = ingest_uploads(spark, lines, store, quarantine)
+    assert (again.accepted.count(), again.rejected.count()) == (2, 1)
+
+
+def test_stream_stopped_midway_resumes_to_the_same_tables(spark, scratch):
+    feed = _feed(spark)
+    days = sorted({r[0] for r in feed.select(F.to_date("received_at")).collect()})
+    parts = []
+    for i, day in enumerate(days):
+        path = os.path.join(scratch, f"day{i:03d}")
+        feed.filter(F.to_date("received_at") == F.lit(day)).coalesce(1).write.parquet(path)
+        parts.append(os.path.join(path, [f for f in os.listdir(path) if f.endswith(".parquet")][0]))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    half = len(parts) // 2
+    for i, p in enumerate(parts[:half]):
+        os.link(p, os.path.join(landing, f"{i:03d}.parquet"))
+    settings = streams.StreamSettings(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
+    streams.stream_hourly_destination_counts(spark, landing, settings)
+    for i, p in enumerate(parts[half:], start=half):
+        os.link(p, os.path.join(landing, f"{i:03d}.parquet"))
+    streams.stream_hourly_destination_counts(spark, landing, settings)
+    whole = os.path.join(scratch, "whole")
+    os.makedirs(whole)
+    for i, p in enumerate(parts):
+        os.link(p, os.path.join(whole, f"{i:03d}.parquet"))
+    once = streams.StreamSettings(os.path.join(scratch, "out1"), os.path.join(scratch, "ckpt1"))
+    streams.stream_hourly_destination_counts(spark, whole, once)
+    assert sorted(tuple(r) for r in streams.hourly_counts_table(spark, settings).collect()) == sorted(
+        tuple(r) for r in streams.hourly_counts_table(spark, once).collect()
+    )
+    assert streams.late_rows_table(spark, settings).count() == streams.late_rows_table(spark, once).count() == 3
