@@ -173,3 +173,44 @@ def test_stream_stopped_midway_resumes_to_the_same_tables(spark, scratch):
         tuple(r) for r in streams.hourly_counts_table(spark, once).collect()
     )
     assert streams.late_rows_table(spark, settings).count() == streams.late_rows_table(spark, once).count() == 3
+
+
+def _decimal(v):
+    if v is None:
+        return ""
+    if v != v:
+        return "NaN"
+    return repr(float(v))
+
+
+def test_written_rating_lines_match_the_table(spark):
+    from collections import Counter
+
+    from conftest import data_dir
+    from roamlens.plans import queries
+
+    base = data_dir("sf0.01")
+    got = Counter(r["line"] for r in queries.write_ratings_csv(spark, base).collect())
+    rows = spark.read.parquet(os.path.join(base, "ratings.parquet")).select("user_id", "dest_id", "rating").collect()
+    want = Counter(
+        f"{'' if u is None else u},{'' if d is None else d},{_decimal(r)}" for u, d, r in rows
+    )
+    assert got == want
+
+
+def test_written_catalogue_lines_quote_only_when_needed(spark):
+    from conftest import data_dir
+    from roamlens.plans import queries
+
+    base = data_dir("sf0.01")
+    got = [(r["position"], r["line"]) for r in queries.write_destinations_csv(spark, base).orderBy("position").collect()]
+    rows = spark.read.parquet(os.path.join(base, "destinations.parquet")).select("dest_id", "name").orderBy("dest_id").collect()
+
+    def field(name):
+        if name is None:
+            return ""
+        if any(c in name for c in ',"\r\n'):
+            return '"' + name.replace('"', '""') + '"'
+        return name
+
+    assert got == [(i + 1, f"{d},{field(n)}") for i, (d, n) in enumerate(rows)]
