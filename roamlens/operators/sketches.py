@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,10 +62,18 @@ def rating_median(ratings: DataFrame) -> DataFrame:
 def heavy_destinations(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     """Destinations holding at least `share` of all ratings, with their counts.
 
-    Returns ``dest_id, approx_count``.  Per-destination counts combine on
-    the map side; the grand total is one scalar aggregate of them, so no
-    task ever holds more than its share of destinations.
+    Returns ``dest_id, approx_count``.  One pass over the ratings: the
+    per-destination counts (combined on the map side) are kept for the
+    duration of the call, the grand total is one aggregate of them, and
+    at most 1 / share destinations can qualify, so the answer is a small,
+    bounded set of rows.
     """
+    spark = ratings.sparkSession
     counts = ratings.groupBy("dest_id").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count").alias("n")).first()["n"] or 0
-    return counts.filter(F.col("approx_count") >= F.lit(share * total)).select("dest_id", "approx_count")
+    counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("approx_count").alias("n")).first()["n"] or 0
+        heavy = counts.filter(F.col("approx_count") >= F.lit(share * total)).collect()
+    finally:
+        counts.unpersist()
+    return spark.createDataFrame([(r["dest_id"], r["approx_count"]) for r in heavy], "dest_id long, approx_count long")
