@@ -27,7 +27,7 @@ from roamlens.operators import (
 from roamlens.operators import als as als_ops
 from roamlens.plans import ingest, merges, recommender
 from roamlens.sources import csv_files
-from roamlens.sources.tables import RATINGS, Tables, table_path
+from roamlens.sources.tables import DESTINATIONS, PARAM_GRID, RATINGS, Tables, table_path
 from roamlens.sources.versioned import VersionedTable
 from roamlens.sources.workspace import new_work_dir
 from roamlens.streaming import feed as streams
@@ -399,10 +399,12 @@ def train_and_recommend_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
     out = f"{new_work_dir(spark, 'recommender')}/recommendations"
-    run = recommender.run_recommender(
-        spark, t.ratings, t.destinations, als_ops.grid_from_table(t.param_grid), output_path=out
+    run = recommender.run_recommender_job(
+        spark,
+        table_path(base_dir, RATINGS),
+        table_path(base_dir, DESTINATIONS),
+        out,
+        param_grid_path=table_path(base_dir, PARAM_GRID),
     )
     return run.recommendations
-

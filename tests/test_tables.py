@@ -214,3 +214,12 @@ def test_written_catalogue_lines_quote_only_when_needed(spark):
         return name
 
     assert got == [(i + 1, f"{d},{field(n)}") for i, (d, n) in enumerate(rows)]
+
+
+def test_command_line_runner_writes_a_job_result(spark, scratch):
+    from conftest import data_dir
+    from roamlens.plans import cli
+
+    out = os.path.join(scratch, "counts")
+    cli.main(["dataset_counts", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).columns == ["num_ratings", "num_travelers", "num_destinations"]
