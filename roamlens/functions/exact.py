@@ -56,3 +56,14 @@ def round_half_up(value: str | Column, decimals: int) -> Column:
     v = _c(value)
     exact = v.cast("decimal(38,18)")
     return F.round(exact, decimals).cast("double")
+
+
+def exact_sum(value: str | Column) -> Column:
+    """Sum of doubles as 38-digit decimals: exact at 18 places, so the total
+    does not depend on the order in which partial sums are merged."""
+    return F.sum(_c(value).cast("decimal(38,18)"))
+
+
+def rmse_of(error: Column) -> Column:
+    """Root mean square of an error column, reproducible bit for bit across runs."""
+    return F.sqrt(exact_sum(error * error).cast("double") / F.count(error))
