@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result is exact.
+"""SQL statements (DuckDB dialect) of the results of the jobs whose result is exact.
 
 Each statement reads the tables as views named after them and states
 the job's result independently of the Spark code, so tests can compare
@@ -524,7 +524,7 @@ tot AS (SELECT source, sum(num_rows) AS total FROM per GROUP BY source)
 SELECT per.source, delay_bucket, num_rows, {_ratio_half_up("num_rows", "total", 4)} AS share
 FROM per JOIN tot USING (source)"""
 
-# Query name -> reference SQL.
+# Query name -> SQL statement of its result.
 ORACLE_SQL = {
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
     "rating_drift_by_month": RATING_DRIFT_BY_MONTH_SQL,

@@ -1,4 +1,4 @@
-"""Every job with an exact answer agrees with its reference SQL."""
+"""Every job with an exact answer agrees with the SQL statement of its result."""
 
 import pytest
 

@@ -34,7 +34,8 @@ def skewed_dir(tmp_path_factory):
         "user_id": pd.array(user, dtype="Int64"), "dest_id": pd.array(dest, dtype="Int64"), "rating": rating,
         "rated_at": rated, "received_at": received, "source": np.where(i % 2 == 0, "web", " App "),
     })
-    # Irregular rows: nulls, NaN, off-grid and out-of-range scores, and exact repeats of hot-key rows.
+    # Ratings made up for the test; irregular rows: nulls, NaN, off-grid and out-of-range
+    # scores, and exact repeats of hot-key rows.
     odd = df.iloc[:12].copy()
     odd.loc[odd.index[0], "user_id"] = pd.NA
     odd.loc[odd.index[1], "dest_id"] = pd.NA
