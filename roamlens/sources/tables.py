@@ -1,8 +1,9 @@
 """Loading the rating service's tables.
 
 Every table is a Parquet dataset named after the table inside one base
-folder.  Readers keep Parquet's own schema; callers select the columns
-they need so that only those are scanned.
+folder.  The service's tables are read with declared schemas (no
+footer-based schema inference or merging); callers select the columns
+they need so that only those are scanned, and filters reach the scan.
 """
 
 from __future__ import annotations
@@ -22,14 +23,30 @@ PARAM_GRID = "param_grid"
 
 RATINGS_COLUMNS = ("user_id", "dest_id", "rating", "rated_at", "received_at", "source")
 
+# Declared schemas of the service's tables.
+SCHEMAS = {
+    RATINGS: "user_id bigint, dest_id bigint, rating double, rated_at timestamp, received_at timestamp, source string",
+    DESTINATIONS: "dest_id bigint, name string, country string, added_at timestamp",
+    DESTINATION_CATEGORIES: "dest_id bigint, category string",
+    TRAVELERS: "user_id bigint, home_country string, joined_at timestamp, primary_style string, secondary_style string",
+    UPLOAD_LINES: "file_name string, line_no int, line string",
+    TRAVELER_FACTORS: "user_id bigint, features array<float>",
+    DESTINATION_FACTORS: "dest_id bigint, features array<float>",
+    TUNING_RUNS: "run_id bigint, trial int, rank int, reg_param double, max_iter int, rmse double, finished_at timestamp",
+    PARAM_GRID: "trial int, rank int, reg_param double, max_iter int",
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of the base folder."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one table of the base folder, with its declared schema when it has one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 class Tables:
