@@ -49,3 +49,17 @@ def test_grade_bounds_are_strict(spark):
     got = [r[0] for r in df.select(rmse_grade("rmse")).collect()]
     assert got == ["Excellent", "Good", "Acceptable", "Needs improvement", "Needs improvement", None]
     assert not math.isnan(0.8)
+
+
+def test_name_keys_ignore_case_spaces_and_accent_composition(spark):
+    from roamlens.operators.names import normalize_destination_names
+
+    # Made-up place names: the same name composed, decomposed, padded and in capitals.
+    rows = [(1, "Café  Hill"), (2, "  CAFÉ hill "), (3, "Café Hill"), (4, None), (5, "Other")]
+    df = spark.createDataFrame(rows, "dest_id long, name string")
+    got = {r["dest_id"]: (r["name_clean"], r["name_key"], r["dup_count"]) for r in normalize_destination_names(df).collect()}
+    assert got[1] == ("Café Hill", "café hill", 3)
+    assert got[2] == ("CAFÉ hill", "café hill", 3)
+    assert got[3][1] == "café hill"
+    assert got[4] == (None, None, 0)
+    assert got[5][2] == 1
