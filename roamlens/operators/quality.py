@@ -88,44 +88,56 @@ def feed_report(feed: DataFrame, destinations: DataFrame, travelers: DataFrame)
 
     The feed is scanned and shuffled once: it is reduced to its distinct
     rows with their multiplicity (combined on the map side) and kept for
-    the duration of the report.  Every check is then a weighted count
-    over that table or over its per-id and per-pair roll-ups; only the ten
-    counts reach the driver.
+    the duration of the report.  Every check is a weighted count over that
+    table or over its per-id and per-pair roll-ups; the checks are stacked
+    into one small result that is collected in a single action, so only
+    the ten counts reach the driver.
     """
     spark = feed.sparkSession
     distinct = feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        r = F.col("rating")
-        w = F.col("_n")
+    r = F.col("rating")
+    w = F.col("_n")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
 
-        def weighted(cond):
-            return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
+    def as_rows(df: DataFrame, names) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("failed")) for c in names]
+        return df.select(F.explode(F.array(*cells)).alias("c")).select("c.check", "c.failed")
 
-        counts = distinct.agg(
+    row_checks = as_rows(
+        distinct.agg(
             weighted(F.col("user_id").isNull()).alias("null_user"),
             weighted(F.col("dest_id").isNull()).alias("null_dest"),
             weighted(r.isNull()).alias("null_rating"),
             weighted(r.isNotNull() & ~is_finite(r)).alias("not_finite"),
             weighted(r.isNotNull() & is_finite(r) & ~in_range(r)).alias("out_of_range"),
             weighted(r.isNotNull() & is_finite(r) & in_range(r) & ~on_grid(r)).alias("off_grid"),
-            F.coalesce(F.sum(w - 1), F.lit(0)).cast("long").alias("exact_repeat"),
-        ).first().asDict()
-        counts["rerated_pair"] = (
-            distinct.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull())
-            .groupBy("user_id", "dest_id")
-            .agg(F.sum(w).alias("_p"))
-            .agg(F.coalesce(F.sum(F.col("_p") - 1), F.lit(0)).alias("n"))
-            .first()["n"]
-        )
-
-        def unknown(key: str, known: DataFrame) -> int:
-            per_id = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(w).alias("_c"))
-            missing = per_id.join(known.select(key), key, "left_anti")
-            return missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n")).first()["n"]
-
-        counts["unknown_destination"] = unknown("dest_id", destinations)
-        counts["unknown_traveler"] = unknown("user_id", travelers)
+            F.coalesce(F.sum(w - 1), F.lit(0)).alias("exact_repeat"),
+        ),
+        list(CHECKS[:6]) + ["exact_repeat"],
+    )
+    rerated = as_rows(
+        distinct.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull())
+        .groupBy("user_id", "dest_id")
+        .agg(F.sum(w).alias("_p"))
+        .agg(F.coalesce(F.sum(F.col("_p") - 1), F.lit(0)).alias("rerated_pair")),
+        ["rerated_pair"],
+    )
+
+    def unknown(key: str, known: DataFrame, check: str) -> DataFrame:
+        per_id = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(w).alias("_c"))
+        missing = per_id.join(known.select(key), key, "left_anti")
+        return as_rows(missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias(check)), [check])
+
+    stacked = (
+        row_checks.unionByName(rerated)
+        .unionByName(unknown("dest_id", destinations, "unknown_destination"))
+        .unionByName(unknown("user_id", travelers, "unknown_traveler"))
+    )
+    distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {row["check"]: int(row["failed"]) for row in stacked.collect()}
     finally:
         distinct.unpersist()
-    return spark.createDataFrame([(c, int(counts[c])) for c in CHECKS], "check string, failed long")
+    return spark.createDataFrame([(c, counts.get(c, 0)) for c in CHECKS], "check string, failed long")
