@@ -1,4 +1,12 @@
-"""Join helpers for dimension tables that meet skewed fact rows."""
+"""Join helpers for dimension tables that meet skewed fact rows.
+
+Tables read from storage (catalogue, categories, factor tables) are
+broadcast only after counting them under a fixed bound.  Dimensions
+computed by an aggregate in the same plan are not counted (that would
+compute them twice): adaptive execution measures their materialized
+size at runtime and turns the join into a broadcast join when it is
+small, or splits skewed partitions of a shuffle join when it is not.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from roamlens.functions.exact import ratio_half_up, round_half_up
 from roamlens.functions.vectors import dot
-from roamlens.operators.joins import broadcast_if_small
 from roamlens.operators.profile import number_within
 from roamlens.operators.topk import as_lists, top_k_pairs
 
@@ -167,10 +166,10 @@ def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k
         .agg(F.count(F.lit(1)).alias("num_ratings"))
         .join(destinations.select("dest_id"), "dest_id", "left_semi")
     )
-    ordered = broadcast_if_small(popularity_positions(popularity))
+    ordered = popularity_positions(popularity)
     rated = rated_pairs(feed)
     travelers = valid.select("user_id").distinct()
-    seen_counts = rated.join(broadcast_if_small(popularity.select("dest_id")), "dest_id", "left_semi").groupBy("user_id").agg(
+    seen_counts = rated.join(popularity.select("dest_id"), "dest_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_seen")
     )
     candidates = travelers.join(seen_counts, "user_id", "left").select(

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.functions.ratings import from_tenths, tenths
-from roamlens.operators.joins import broadcast_if_small
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.015
@@ -33,7 +32,7 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     small = approx.filter(F.col("_est") <= EXACT_BELOW).select("dest_id")
     exact = (
         ratings.select("dest_id", "user_id")
-        .join(broadcast_if_small(small), "dest_id", "left_semi")
+        .join(small, "dest_id", "left_semi")
         .distinct()
         .groupBy("dest_id")
         .agg(F.count(F.lit(1)).alias("_exact"))
