@@ -36,6 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Traveler rows per block and destination rows per chunk (upper bounds).
 USER_BLOCK_ROWS = 200_000
 ITEM_CHUNK_ROWS = 50_000
+# Scoring groups per core when the tables are small.
+GROUPS_PER_CORE = 4
 # Largest score matrix (cells) materialized at once inside a group.
 MAX_CELLS = 4_000_000
 
@@ -162,8 +164,9 @@ def top_k_pairs(
     if n_chunks is None:
         n_chunks = max(1, math.ceil(i.count() / ITEM_CHUNK_ROWS))
     if n_blocks is None:
-        parallel = spark.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(u.count() / USER_BLOCK_ROWS), max(1, parallel // n_chunks))
+        # Several groups per core even out the hash placement of groups on partitions.
+        groups_wanted = GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(u.count() / USER_BLOCK_ROWS), max(1, groups_wanted // n_chunks))
 
     def block_of(col):
         return F.pmod(F.xxhash64(col), F.lit(n_blocks)).cast("int")
