@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roamlens.functions.exact import ratio_half_up, round_half_up
 from roamlens.functions.vectors import dot
+from roamlens.operators.categories import memberships
 from roamlens.operators.profile import number_within
 from roamlens.operators.topk import as_lists, top_k_pairs
 
@@ -242,3 +243,33 @@ def personalized_plan(
         "user_id", F.lit("suggestion").alias("section"), "rank", "dest_id", "name", F.col("score").alias("value")
     )
     return history.unionByName(suggestions)
+
+
+def category_coverage(pairs: DataFrame, destination_categories: DataFrame) -> DataFrame:
+    """Per category: top-k list entries of its member destinations, their share of all entries,
+    and how many travelers get at least one such entry.
+
+    A destination in two categories counts in both; entries of destinations
+    in no category count only in the total.
+    """
+    members = memberships(destination_categories)
+    per_cat = pairs.join(members, "dest_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("num_entries"), F.count_distinct("user_id").alias("num_travelers")
+    )
+    total = pairs.agg(F.count(F.lit(1)).alias("_total"))
+    stacked = per_cat.select("category", "num_entries", "num_travelers", F.lit(None).cast("long").alias("_total"))
+    stacked = stacked.unionByName(
+        total.select(
+            F.lit(None).cast("string").alias("category"),
+            F.lit(None).cast("long").alias("num_entries"),
+            F.lit(None).cast("long").alias("num_travelers"),
+            "_total",
+        )
+    )
+    # One row per category plus the total row: a tiny table, so one window over it.
+    w = Window.partitionBy(F.lit(1))
+    return (
+        stacked.withColumn("_all", F.max("_total").over(w))
+        .filter(F.col("category").isNotNull())
+        .select("category", "num_entries", ratio_half_up("num_entries", "_all", 4).alias("share"), "num_travelers")
+    )

@@ -524,8 +524,15 @@ tot AS (SELECT source, sum(num_rows) AS total FROM per GROUP BY source)
 SELECT per.source, delay_bucket, num_rows, {_ratio_half_up("num_rows", "total", 4)} AS share
 FROM per JOIN tot USING (source)"""
 
+CATEGORY_COVERAGE_OF_RECOMMENDATIONS_SQL = f"""WITH {_ALL_SCORES}, {_MEMBERS},
+per AS (SELECT m.category, count(*) AS n, count(DISTINCT t.user_id) AS u FROM top5 t JOIN members m USING (dest_id)
+        GROUP BY m.category),
+tot AS (SELECT count(*) AS total FROM top5)
+SELECT category, n AS num_entries, {_ratio_half_up("n", "total", 4)} AS share, u AS num_travelers FROM per, tot"""
+
 # Query name -> SQL statement of its result.
 ORACLE_SQL = {
+    "category_coverage_of_recommendations": CATEGORY_COVERAGE_OF_RECOMMENDATIONS_SQL,
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
     "rating_drift_by_month": RATING_DRIFT_BY_MONTH_SQL,
     "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,

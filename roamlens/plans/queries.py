@@ -213,6 +213,13 @@ def recommendation_coverage(spark: SparkSession, base_dir: str, k: int = 5) -> D
     return recommend.recommendation_coverage(pairs, t.destination_factors, t.ratings)
 
 
+def category_coverage_of_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """How the published model's top-k lists spread over destination categories."""
+    t = Tables(spark, base_dir)
+    pairs = recommend.recommend_all(t.traveler_factors, t.destination_factors, k)
+    return recommend.category_coverage(pairs, t.destination_categories)
+
+
 def popular_unseen_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     t = Tables(spark, base_dir)
     return recommend.popular_unseen(_valid(t), t.ratings, t.destinations, k)
