@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.functions.exact import ratio_half_up, round_half_up
+from roamlens.functions.exact import mean_of_tenths, ratio_half_up, round_half_up
+from roamlens.functions.ratings import tenths
 from roamlens.functions.vectors import dot
 from roamlens.operators.categories import memberships
 from roamlens.operators.profile import number_within
@@ -273,3 +274,65 @@ def category_coverage(pairs: DataFrame, destination_categories: DataFrame) -> Da
         .filter(F.col("category").isNotNull())
         .select("category", "num_entries", ratio_half_up("num_entries", "_all", 4).alias("share"), "num_travelers")
     )
+
+
+ANY_CATEGORY = "any"
+
+
+def cold_start_recommendations(
+    valid: DataFrame,
+    feed: DataFrame,
+    destinations: DataFrame,
+    destination_categories: DataFrame,
+    travelers: DataFrame,
+    user_factors: DataFrame,
+    k: int = 5,
+    min_ratings: int = 5,
+) -> DataFrame:
+    """For travelers without a factor vector: the best-rated unrated destinations of their stated style.
+
+    A traveler's list is the catalogue destinations of their primary style
+    (trimmed, lower-cased; all catalogue destinations when no style is
+    stated) with at least `min_ratings` usable ratings, ordered by exact
+    mean rating, then rating count, then smaller id.  Every traveler of a
+    category shares that order, so, as for the popularity baseline, a
+    traveler needs only the first k + (their rated destinations in it)
+    positions: work stays linear in travelers and rated pairs.
+    """
+    stats = (
+        valid.join(destinations.select("dest_id"), "dest_id", "left_semi")
+        .groupBy("dest_id")
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.sum(tenths("rating")).alias("_t"))
+        .filter(F.col("num_ratings") >= F.lit(min_ratings))
+    )
+    lists = stats.join(memberships(destination_categories), "dest_id").unionByName(
+        stats.withColumn("category", F.lit(ANY_CATEGORY))
+    )
+    order = Window.partitionBy("category").orderBy(
+        (F.col("_t") / F.col("num_ratings")).desc(), F.col("num_ratings").desc(), F.col("dest_id").asc()
+    )
+    lists = lists.withColumn("pos", F.row_number().over(order))
+    cold = travelers.join(user_factors.select("user_id"), "user_id", "left_anti").select(
+        "user_id", F.coalesce(F.lower(F.trim(F.col("primary_style"))), F.lit(ANY_CATEGORY)).alias("category")
+    )
+    rated = rated_pairs(feed).join(cold.select("user_id"), "user_id", "left_semi")
+    seen_in_list = (
+        rated.join(cold, "user_id")
+        .join(lists.select("category", "dest_id"), ["category", "dest_id"], "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_seen"))
+    )
+    candidates = cold.join(seen_in_list, "user_id", "left").select(
+        "user_id", "category",
+        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
+    )
+    picked = candidates.join(lists, ["category", "pos"]).join(rated, ["user_id", "dest_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("pos")
+    return (
+        picked.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select(
+            "user_id", F.col("rank").cast("int"), "dest_id", "category",
+            mean_of_tenths("_t", "num_ratings").alias("avg_rating"), "num_ratings",
+        )
+    )

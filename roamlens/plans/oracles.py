@@ -530,8 +530,27 @@ per AS (SELECT m.category, count(*) AS n, count(DISTINCT t.user_id) AS u FROM to
 tot AS (SELECT count(*) AS total FROM top5)
 SELECT category, n AS num_entries, {_ratio_half_up("n", "total", 4)} AS share, u AS num_travelers FROM per, tot"""
 
+COLD_START_RECOMMENDATIONS_SQL = f"""WITH {_VALID}, {_RATED}, {_MEMBERS},
+stats AS (
+  SELECT dest_id, count(*) AS n, sum(CAST(round(rating * 10) AS BIGINT)) AS t FROM valid
+  WHERE dest_id IN (SELECT dest_id FROM destinations) GROUP BY dest_id HAVING count(*) >= 5
+),
+lists AS (SELECT m.category, s.* FROM stats s JOIN members m USING (dest_id) UNION ALL SELECT 'any', s.* FROM stats s),
+cold AS (
+  SELECT user_id, coalesce(lower(trim(primary_style)), 'any') AS category FROM travelers
+  WHERE user_id NOT IN (SELECT user_id FROM traveler_factors)
+),
+c AS (
+  SELECT c.user_id, l.* FROM cold c JOIN lists l USING (category)
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = c.user_id AND r.dest_id = l.dest_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, category, {_mean2("t", "n")} AS avg_rating, n AS num_ratings
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t / n DESC, n DESC, dest_id) AS rank FROM c)
+WHERE rank <= 5"""
+
 # Query name -> SQL statement of its result.
 ORACLE_SQL = {
+    "cold_start_recommendations": COLD_START_RECOMMENDATIONS_SQL,
     "category_coverage_of_recommendations": CATEGORY_COVERAGE_OF_RECOMMENDATIONS_SQL,
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
     "rating_drift_by_month": RATING_DRIFT_BY_MONTH_SQL,

@@ -220,6 +220,14 @@ def category_coverage_of_recommendations(spark: SparkSession, base_dir: str, k:
     return recommend.category_coverage(pairs, t.destination_categories)
 
 
+def cold_start_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Style-based suggestions for travelers the published model has no vector for."""
+    t = Tables(spark, base_dir)
+    return recommend.cold_start_recommendations(
+        _valid(t), t.ratings, t.destinations, t.destination_categories, t.travelers, t.traveler_factors, k
+    )
+
+
 def popular_unseen_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     t = Tables(spark, base_dir)
     return recommend.popular_unseen(_valid(t), t.ratings, t.destinations, k)
