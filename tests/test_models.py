@@ -105,3 +105,30 @@ def test_split_methods(spark):
     assert a_train.count() + a_test.count() == 2000
     r_train, r_test = split.train_test(df, method="random")
     assert r_train.count() + r_test.count() == 2000
+
+
+def test_model_job_laws(spark):
+    from roamlens.plans import queries
+
+    base = data_dir("sf0.001")
+    evaluated = queries.evaluate_default_model(spark, base).first()
+    report = queries.cold_start_report(spark, base).first()
+    assert evaluated["num_scored"] == report["scorable_rows"]
+    board = {r["trial"]: r for r in queries.grid_search(spark, base).collect()}
+    assert board[4]["rmse"] == evaluated["rmse"]
+    best = [r for r in board.values() if r["is_best"]]
+    assert len(best) == 1 and best[0]["rmse"] == min(r["rmse"] for r in board.values())
+
+
+def test_unseen_recommendations_from_a_fresh_model(spark):
+    from roamlens.plans import queries
+
+    base = data_dir("sf0.001")
+    recs = queries.train_and_recommend_unseen(spark, base).collect()
+    feed = spark.read.parquet(f"{base}/ratings.parquet").filter("user_id IS NOT NULL AND dest_id IS NOT NULL")
+    rated = {(r["user_id"], r["dest_id"]) for r in feed.select("user_id", "dest_id").collect()}
+    assert not [r for r in recs if (r["user_id"], r["dest_id"]) in rated]
+    by_user = {}
+    for r in sorted(recs, key=lambda r: (r["user_id"], r["rank"])):
+        by_user.setdefault(r["user_id"], []).append(r["predicted_rating"])
+    assert by_user and all(len(v) <= 5 and all(a >= b for a, b in zip(v, v[1:])) for v in by_user.values())
