@@ -50,7 +50,12 @@ LATE_AFTER_MICROS = 86_400_000_000
 
 @dataclass
 class StreamSettings:
-    """Where a streaming job keeps its output and progress, and how it triggers."""
+    """Where a streaming job keeps its output and progress, and how it triggers.
+
+    With ``available_now`` (the default) a query processes what has landed
+    and stops, which suits scheduled runs; otherwise it polls every minute
+    and keeps running, so start it with ``wait=False`` and stop it yourself.
+    """
 
     output_root: str
     checkpoint_root: str
