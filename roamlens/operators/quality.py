@@ -8,7 +8,6 @@ catalogue.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,58 +85,51 @@ def orphan_ids(feed: DataFrame, destinations: DataFrame, travelers: DataFrame) -
 def feed_report(feed: DataFrame, destinations: DataFrame, travelers: DataFrame) -> DataFrame:
     """How many feed rows fail each check; every check listed, 0 if none fail.
 
-    The feed is scanned and shuffled once: it is reduced to its distinct
-    rows with their multiplicity (combined on the map side) and kept for
-    the duration of the report.  Every check is a weighted count over that
-    table or over its per-id and per-pair roll-ups; the checks are stacked
-    into one small result that is collected in a single action, so only
-    the ten counts reach the driver.
+    Each check is a branch that reads only the columns it needs from the
+    columnar feed: one global aggregate for the per-row checks, a group-by
+    of all columns for exact repeats, a group-by of the id pair for
+    re-ratings, and per-id counts anti-joined with the catalogue and the
+    profiles for unknown ids.  Every group-by combines on the map side, so
+    a hot key or a much-repeated row is reduced before the shuffle, and
+    each branch ends in one row, so nothing large is cached or collected.
     """
-    spark = feed.sparkSession
-    distinct = feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     r = F.col("rating")
-    w = F.col("_n")
 
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
+    def n(cond):
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
-    def as_rows(df: DataFrame, names) -> DataFrame:
+    def rows(df: DataFrame, names) -> DataFrame:
         cells = [F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("failed")) for c in names]
         return df.select(F.explode(F.array(*cells)).alias("c")).select("c.check", "c.failed")
 
-    row_checks = as_rows(
-        distinct.agg(
-            weighted(F.col("user_id").isNull()).alias("null_user"),
-            weighted(F.col("dest_id").isNull()).alias("null_dest"),
-            weighted(r.isNull()).alias("null_rating"),
-            weighted(r.isNotNull() & ~is_finite(r)).alias("not_finite"),
-            weighted(r.isNotNull() & is_finite(r) & ~in_range(r)).alias("out_of_range"),
-            weighted(r.isNotNull() & is_finite(r) & in_range(r) & ~on_grid(r)).alias("off_grid"),
-            F.coalesce(F.sum(w - 1), F.lit(0)).alias("exact_repeat"),
+    per_row = rows(
+        feed.select("user_id", "dest_id", "rating").agg(
+            n(F.col("user_id").isNull()).alias("null_user"),
+            n(F.col("dest_id").isNull()).alias("null_dest"),
+            n(r.isNull()).alias("null_rating"),
+            n(r.isNotNull() & ~is_finite(r)).alias("not_finite"),
+            n(r.isNotNull() & is_finite(r) & ~in_range(r)).alias("out_of_range"),
+            n(r.isNotNull() & is_finite(r) & in_range(r) & ~on_grid(r)).alias("off_grid"),
         ),
-        list(CHECKS[:6]) + ["exact_repeat"],
-    )
-    rerated = as_rows(
-        distinct.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull())
-        .groupBy("user_id", "dest_id")
-        .agg(F.sum(w).alias("_p"))
-        .agg(F.coalesce(F.sum(F.col("_p") - 1), F.lit(0)).alias("rerated_pair")),
-        ["rerated_pair"],
+        CHECKS[:6],
     )
 
+    def beyond_first(df: DataFrame, keys, check: str) -> DataFrame:
+        # Rows past the first of each group: group sizes minus one, summed.
+        counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        return rows(counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias(check)), [check])
+
     def unknown(key: str, known: DataFrame, check: str) -> DataFrame:
-        per_id = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(w).alias("_c"))
+        per_id = feed.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
         missing = per_id.join(known.select(key), key, "left_anti")
-        return as_rows(missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias(check)), [check])
+        return rows(missing.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias(check)), [check])
 
+    with_ids = feed.filter(F.col("user_id").isNotNull() & F.col("dest_id").isNotNull())
     stacked = (
-        row_checks.unionByName(rerated)
-        .unionByName(unknown("dest_id", destinations, "unknown_destination"))
+        per_row.unionByName(unknown("dest_id", destinations, "unknown_destination"))
         .unionByName(unknown("user_id", travelers, "unknown_traveler"))
+        .unionByName(beyond_first(feed.select(*FEED_COLUMNS), FEED_COLUMNS, "exact_repeat"))
+        .unionByName(beyond_first(with_ids.select("user_id", "dest_id"), ("user_id", "dest_id"), "rerated_pair"))
     )
-    distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {row["check"]: int(row["failed"]) for row in stacked.collect()}
-    finally:
-        distinct.unpersist()
-    return spark.createDataFrame([(c, counts.get(c, 0)) for c in CHECKS], "check string, failed long")
+    order = F.array(*[F.lit(c) for c in CHECKS])
+    return stacked.orderBy(F.array_position(order, F.col("check"))).select("check", "failed")
