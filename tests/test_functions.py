@@ -63,3 +63,21 @@ def test_name_keys_ignore_case_spaces_and_accent_composition(spark):
     assert got[3][1] == "café hill"
     assert got[4] == (None, None, 0)
     assert got[5][2] == 1
+
+
+def test_ratio_half_up_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rnd = random.Random(7)
+    pairs = [(rnd.randint(-10**12, 10**12), rnd.randint(1, 10**9)) for _ in range(2000)]
+    pairs += [(2 * k + 1, 2 * 10**d) for k in range(50) for d in range(1, 4)]  # exact ties at the last kept place
+    df = spark.createDataFrame(pairs, "num long, den long")
+    got = [r[0] for r in df.select(ratio_half_up("num", "den", 2)).collect()]
+
+    def half_up(num, den, places=2):
+        scaled = Fraction(abs(num), den) * 10**places
+        units = int(scaled) + (1 if scaled - int(scaled) >= Fraction(1, 2) else 0)
+        return (-units if num < 0 else units) / 10**places
+
+    assert got == [half_up(n, d) for n, d in pairs]
