@@ -1,6 +1,7 @@
 """Run one job over a table folder and write its result as Parquet.
 
-    spark-submit --py-files roamlens.zip -m roamlens.plans.cli JOB BASE_DIR OUTPUT_PATH
+    python -m roamlens.plans.cli JOB BASE_DIR OUTPUT_PATH
+    spark-submit --py-files roamlens.zip roamlens/plans/cli.py JOB BASE_DIR OUTPUT_PATH
 
 JOB is any function name of ``roamlens.plans.queries`` (for example
 ``highest_rated_destinations`` or ``refresh_recommendation_table``).
