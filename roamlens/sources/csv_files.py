@@ -78,14 +78,26 @@ def write_ratings_csv(
     out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
+def read_ratings_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> CsvRead:
     """Read ratings CSV files with the declared schema and a required header.
 
     Fields are read as text and converted with ``try_cast``; a line whose
     field count is wrong or whose non-empty field does not convert is
     returned apart in ``bad_lines`` instead of turning into nulls.  Empty
     fields are nulls and ``NaN`` stays NaN.
+
+    ``infer_schema=True`` lets Spark infer the column types instead (an
+    extra pass over the files, and unparsable values become nulls); it
+    exists for files whose exact types are unknown.
     """
+    if infer_schema:
+        raw = spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)
+        rows = raw.select(
+            F.col(RATINGS_HEADER[0]).alias("user_id"),
+            F.col(RATINGS_HEADER[1]).alias("dest_id"),
+            F.col(RATINGS_HEADER[2]).alias("rating"),
+        )
+        return CsvRead(rows, rows.limit(0).select(F.lit("").alias("line")))
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in RATINGS_HEADER] + [T.StructField(_BAD_LINE, T.StringType())]
     )

@@ -223,3 +223,12 @@ def test_command_line_runner_writes_a_job_result(spark, scratch):
     out = os.path.join(scratch, "counts")
     cli.main(["dataset_counts", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).columns == ["num_ratings", "num_travelers", "num_destinations"]
+
+
+def test_ratings_csv_with_inferred_types(spark, scratch):
+    path = os.path.join(scratch, "inferred")
+    df = spark.createDataFrame([(1, 2, 3.5), (4, 5, 1.0)], "user_id long, dest_id long, rating double")
+    csv_files.write_ratings_csv(df, path)
+    result = csv_files.read_ratings_csv(spark, path, infer_schema=True)
+    assert sorted(tuple(r) for r in result.rows.collect()) == [(1, 2, 3.5), (4, 5, 1.0)]
+    assert result.bad_line_count() == 0
