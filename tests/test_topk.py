@@ -86,3 +86,17 @@ def test_popular_unseen_matches_brute_force(spark):
         picks = [d for d in popular if d not in seen][:3]
         expected += [(u, i + 1, d, counts[d]) for i, d in enumerate(picks)]
     assert got == sorted(expected)
+
+
+def test_personalized_plan_can_keep_rated_destinations(spark):
+    from roamlens.operators.recommend import personalized_plan
+
+    users, udf = _factors(spark, [1, 2], "user_id", 8)
+    items, idf = _factors(spark, range(1, 9), "dest_id", 9)
+    catalogue = spark.createDataFrame([(d, f"Place {d}") for d in range(1, 9)], "dest_id long, name string")
+    ratings = spark.createDataFrame([(1, d, 4.0) for d in range(1, 6)], "user_id long, dest_id long, rating double")
+    kept = personalized_plan(ratings, ratings, catalogue, udf, idf, [1, 2], k=3, exclude_seen=False)
+    got = sorted((r["user_id"], r["rank"], r["dest_id"]) for r in kept.filter("section = 'suggestion'").collect())
+    assert got == [(u, rank, i) for u, rank, i, _ in _brute(users, items, 3)]
+    history = kept.filter("section = 'history'").count()
+    assert history == 5
