@@ -5,7 +5,7 @@ a small commit record name the live segments, so a job that fails half
 way leaves the previous state in place.  A commit either appends its
 segment to the live ones (merge on read: readers combine the segments)
 or replaces them all (a full rewrite, or a compaction of the segments).
-Commit records also list the batch keys (for example the days of a
+Each commit record lists every batch key (for example the days of a
 feed) merged so far, which makes merges idempotent: a key already
 committed is never merged again.
 """
@@ -59,7 +59,7 @@ class VersionedTable:
         row = log.agg(
             F.max("version").alias("version"),
             F.max_by("live", "version").alias("live"),
-            F.array_distinct(F.flatten(F.collect_list(F.coalesce("applied", F.array())))).alias("applied"),
+            F.max_by("applied", "version").alias("applied"),
         ).first()
         if row is None or row["version"] is None:
             return None
@@ -80,6 +80,9 @@ class VersionedTable:
         # A folder for this version can only be left over from an attempt of
         # this table's own writer that never committed; it is replaced.
         df.write.mode("overwrite").parquet(self._data_path(version))
-        record = self.spark.createDataFrame([(version, sorted(str(a) for a in applied), live)], _LOG_SCHEMA)
+        # Each record carries every key merged so far, so the latest record alone describes the table.
+        merged = set(head.applied) if head is not None else set()
+        merged |= {str(a) for a in applied}
+        record = self.spark.createDataFrame([(version, sorted(merged), live)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(self._log_path(version))
         return version
