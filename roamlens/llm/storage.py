@@ -1,0 +1,17 @@
+"""Tables written between the steps of a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from roamlens.sources.workspace import new_work_dir
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to the cluster's shared folder and read them from there.
+
+    Later steps then neither repeat the work nor depend on the executors that did it.
+    """
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
