@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlens.llm import bpe, quality_rules, secret_scan, shuffle_shards, vector_search, warc_archive
+from roamlens.llm import (
+    bpe,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    secret_scan,
+    shuffle_shards,
+    vector_search,
+    warc_archive,
+)
 from roamlens.sources.tables import load_table
 from roamlens.sources.workspace import new_work_dir
 
@@ -35,3 +46,20 @@ def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.judge_quality(load_table(spark, base_dir, "documents"))
+
+
+def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return near_duplicates.link_near_duplicates(load_table(spark, base_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repeats.remove_repeats(load_table(spark, base_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return packing.pack_documents(spark, load_table(spark, base_dir, "documents"), bpe.tokenizer_path())
+
+
+def classify_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    documents, labels = (load_table(spark, base_dir, x) for x in ("documents", "labels"))
+    return quality_classifier.classify_quality(documents, labels)

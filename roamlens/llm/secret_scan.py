@@ -102,7 +102,7 @@ def scan_documents(
 ) -> DataFrame:
     """Bring the ledger at `ledger_path` up to date and report each document's secrets.
 
-    Returns a row per input row: doc_id, n_assign, n_access, n_hex (one count
+    Returns a row per input row: doc_id, found (the spans as an array), n_assign, n_access, n_hex (one count
     per rule), `spans` (kind:start:end, by start and then in the order of the
     rules, joined by commas; none: empty) and `base_sha256` of that string.
     A null text is scanned as an empty one, null doc_ids and repeated rows
@@ -122,8 +122,22 @@ def scan_documents(
         paths.join(ledger.select("blob", "spans"), "blob", "left")
         .select(
             "doc_id",
+            spans.alias("found"),
             *[count_of(spans, rule.kind).alias(f"n_{rule.kind}") for rule in rules],
             joined.alias("spans"),
         )
         .withColumn("base_sha256", F.sha2(F.col("spans"), 256))
     )
+
+
+def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """The text with every span, and every group of overlapping spans, replaced by a mark; spans are sorted by start."""
+
+    def add(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    end = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.aggregate(spans, start, add, end)
