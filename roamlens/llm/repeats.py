@@ -38,7 +38,6 @@ _PLACE_BITS = np.uint64(31)
 
 OPEN, WITNESS, REPEAT, UNSETTLED = range(4)
 RUN = np.dtype([("gram", "u4"), ("whole", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "u1"), ("state", "u1")])
-SPANS = "doc_id long, repeats binary, unsettled binary"
 
 
 def packed(records: np.ndarray) -> bytes:
@@ -117,29 +116,33 @@ def settle(runs: np.ndarray, single: bool = False) -> np.ndarray:
     return runs[np.lexsort((runs["start"], runs["doc"]))]
 
 
-def to_buckets(runs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def to_buckets(runs: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket: open runs by sample string, or by content if they have none; settled ones by document."""
     key = np.where(runs["gram"] > 0, runs["gram"], runs["whole"])
     key = np.where(runs["state"] >= REPEAT, runs["doc"].astype(np.uint64), key)
     bucket = mix(key) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     runs, bucket = runs[order], bucket[order]
-    cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(runs) else []
+    cuts = np.flatnonzero(np.concatenate(([len(runs) > 0], bucket[1:] != bucket[:-1]))[: len(runs)])
     blobs = [packed(x) for x in np.split(runs, cuts[1:])] if len(runs) else []
-    yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts].astype(np.int32)), pa.array(blobs, pa.binary())], ["bucket", "runs"])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts].astype(np.int32)), pa.array(blobs, pa.binary())], ["bucket", "runs"])
 
 
-def spans_by_document(runs: np.ndarray) -> pa.Table:
-    """SPANS: per document the (start, count) pairs of its repeated and of its unsettled windows."""
-    runs = runs[runs["state"] >= REPEAT]
-    runs = runs[np.lexsort((runs["start"], runs["doc"]))]
-    ids, cuts = np.unique(runs["doc"], return_index=True)
-    columns = [[], []]
-    for part in np.split(runs, cuts[1:]) if len(ids) else []:
-        for column, state in zip(columns, (REPEAT, UNSETTLED)):
-            chosen = part[part["state"] == state]
-            column.append(np.stack([chosen["start"], chosen["count"].astype("i4")], axis=1).tobytes())
-    return pa.table([pa.array(ids, pa.int64()), *[pa.array(x, pa.binary()) for x in columns]], ["doc_id", "repeats", "unsettled"])
+def by_document(rows: DataFrame) -> DataFrame:
+    """Per document the (start, count) pairs of its repeated and of its unsettled windows; settled runs lie in its bucket."""
+
+    def run(table: pa.Table) -> pa.Table:
+        runs = unpacked(table["runs"])
+        runs = runs[np.lexsort((runs["start"], runs["doc"]))]
+        ids, cuts = np.unique(runs["doc"], return_index=True)
+        columns = [[], []]
+        for part in np.split(runs, cuts[1:]):
+            for column, state in zip(columns, (REPEAT, UNSETTLED)):
+                chosen = part[part["state"] == state]
+                column.append(np.stack([chosen["start"], chosen["count"].astype("i4")], axis=1).tobytes())
+        return pa.table([pa.array(ids, pa.int64()), *[pa.array(x, pa.binary()) for x in columns]], ["doc_id", "repeats", "unsettled"])
+
+    return rows.groupBy("bucket").applyInArrow(run, "doc_id long, repeats binary, unsettled binary")
 
 
 def find_runs(documents: DataFrame, buckets: int) -> DataFrame:
@@ -163,19 +166,22 @@ def find_runs(documents: DataFrame, buckets: int) -> DataFrame:
             witnesses = unsettled[one]
             witnesses["state"] = WITNESS
             runs = np.concatenate([runs, witnesses])
-            yield from to_buckets(runs, buckets)
+            yield to_buckets(runs, buckets)
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return settled_by_bucket(rows.mapInArrow(run, "bucket int, runs binary"))
+    return settled(rows.mapInArrow(run, "bucket int, runs binary"), buckets)
+
 
+def settled(rows: DataFrame, buckets: int, single: bool = False) -> DataFrame:
+    """Settle the open runs of each bucket; the settled ones go to the buckets of their documents."""
 
-def settled_by_bucket(rows: DataFrame, single: bool = False) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         runs = unpacked(table["runs"])
-        going = runs["state"] < REPEAT
-        return spans_by_document(np.concatenate([settle(runs[going], single), runs[~going]]))
+        open_ = runs["state"] < REPEAT
+        runs = np.concatenate([settle(runs[open_], single), runs[~open_]])
+        return pa.Table.from_batches([to_buckets(runs[runs["state"] >= REPEAT], buckets)])
 
-    return rows.groupBy("bucket").applyInArrow(run, SPANS)
+    return rows.groupBy("bucket").applyInArrow(run, "bucket int, runs binary")
 
 
 def compressed(documents: DataFrame, others: list[str]) -> DataFrame:
@@ -198,9 +204,9 @@ def within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def joined_spans(lists: pa.ListScalar) -> np.ndarray:
-    """(start, count) rows of a list of packed spans."""
-    return np.frombuffer(b"".join(x.as_py() for x in lists.values or ()), "i4").reshape(-1, 2).astype(np.int64)
+def unpacked_spans(spans: pa.BinaryScalar) -> np.ndarray:
+    """Rows of start and count."""
+    return np.frombuffer(spans.as_buffer(), "i4").reshape(-1, 2).astype(np.int64)
 
 
 def compare_windows(texts: DataFrame, unsettled: DataFrame, buckets: int) -> DataFrame:
@@ -210,9 +216,9 @@ def compare_windows(texts: DataFrame, unsettled: DataFrame, buckets: int) -> Dat
         codec = pa.Codec("zstd")
         for batch in batches:
             parts = [np.zeros(0, RUN)]
-            for doc, size, text, lists in zip(*batch.columns):
+            for doc, size, text, packed_spans in zip(*batch.columns):
                 data = np.frombuffer(codec.decompress(text.as_buffer(), size.as_py()), np.uint8)
-                spans = joined_spans(lists)
+                spans = unpacked_spans(packed_spans)
                 starts = np.repeat(spans[:, 0], spans[:, 1]) + within(spans[:, 1])
                 starts = np.unique(starts[starts + LENGTH <= len(data)])
                 windows = np.zeros(len(starts), RUN)
@@ -220,10 +226,10 @@ def compare_windows(texts: DataFrame, unsettled: DataFrame, buckets: int) -> Dat
                 windows["doc"], windows["start"], windows["count"] = doc.as_py(), starts, 1
                 parts.append(windows)
             windows = settle(np.concatenate(parts), single=True)
-            yield from to_buckets(merged(windows), buckets)
+            yield to_buckets(merged(windows), buckets)
 
     rows = texts.join(unsettled, "doc_id").select("doc_id", "size", "packed", "unsettled")
-    return settled_by_bucket(rows.mapInArrow(run, "bucket int, runs binary"), single=True)
+    return settled(rows.mapInArrow(run, "bucket int, runs binary"), buckets, single=True)
 
 
 def merged(windows: np.ndarray) -> np.ndarray:
@@ -242,10 +248,10 @@ def merged(windows: np.ndarray) -> np.ndarray:
     return runs
 
 
-def without_repeats(documents: DataFrame, spans: DataFrame, others: list[str], with_text: bool) -> DataFrame:
+def without_repeats(documents: DataFrame, found: DataFrame, others: list[str], with_text: bool) -> DataFrame:
     """Cut the repeated windows out of every document."""
     texts = compressed(documents, others)
-    rows = texts.join(spans.select("doc_id", "repeats"), "doc_id", "left")
+    rows = texts.join(found.select("doc_id", "repeats"), "doc_id", "left")
     schema = rows.select("doc_id", *others).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
@@ -256,14 +262,14 @@ def without_repeats(documents: DataFrame, spans: DataFrame, others: list[str], w
         codec = pa.Codec("zstd")
         for batch in batches:
             results = []
-            for size, text, lists in zip(*batch.columns[-3:]):
+            for size, text, spans in zip(*batch.columns[-3:]):
                 data = codec.decompress(text.as_buffer(), size.as_py(), asbytes=True)
                 removed = cuts = 0
-                if lists.is_valid:
-                    found = joined_spans(lists)
+                if spans.is_valid:
+                    starts, counts = unpacked_spans(spans).T
                     change = np.zeros(len(data) + 1, np.int64)
-                    np.add.at(change, found[:, 0], 1)
-                    np.add.at(change, np.minimum(found.sum(axis=1) + LENGTH - 1, len(data)), -1)
+                    np.add.at(change, starts, 1)
+                    np.add.at(change, np.minimum(starts + counts + LENGTH - 1, len(data)), -1)
                     gone = np.cumsum(change)[:-1] > 0
                     removed, cuts = int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                     data = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -293,12 +299,7 @@ def remove_repeats(documents: DataFrame, others: list[str] | None = None, with_t
     # About one run in 30 bytes.
     buckets = max(2 * int(conf.get("spark.sql.shuffle.partitions")), math.ceil(size / 30 * RUN.itemsize / BUCKET_BYTES))
 
-    def by_document(rows: DataFrame) -> DataFrame:
-        lists = [F.collect_list(c).alias(c) for c in ("repeats", "unsettled")]
-        return rows.groupBy("doc_id").agg(*lists)
-
     runs = stored(find_runs(documents, buckets), "runs")
-    unsettled = by_document(runs.where(F.length("unsettled") > 0)).select("doc_id", "unsettled")
+    unsettled = by_document(runs).where(F.length("unsettled") > 0)
     windows = stored(compare_windows(compressed(documents, []), unsettled, buckets), "windows")
-    repeats = by_document(runs.union(windows).where(F.length("repeats") > 0))
-    return without_repeats(documents, repeats, others or [], with_text)
+    return without_repeats(documents, by_document(runs.union(windows)), others or [], with_text)
