@@ -1,9 +1,4 @@
-"""Factor-vector expressions.
-
-With a known rank the dot product is unrolled into plain arithmetic so
-that it stays inside whole-stage code generation; without one it falls
-back to a higher-order function over the arrays.
-"""
+"""Factor-vector expressions."""
 
 from __future__ import annotations
 
@@ -15,19 +10,14 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def dot(a: str | Column, b: str | Column, rank: int | None = None) -> Column:
-    """Dot product of two numeric arrays, in double, summed left to right."""
+def dot(a: str | Column, b: str | Column) -> Column:
+    """Dot product of two numeric arrays, in double, summed left to right; arrays of unequal length are an error."""
     a, b = _c(a), _c(b)
-    if rank is not None:
-        terms = [a.getItem(i).cast("double") * b.getItem(i).cast("double") for i in range(rank)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+    total = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(a) != F.size(b), F.raise_error(F.lit("factor vectors differ in length"))).otherwise(total)
 
 
-def norm(a: str | Column, rank: int | None = None) -> Column:
+def norm(a: str | Column) -> Column:
     """Euclidean length of a numeric array."""
-    return F.sqrt(dot(a, a, rank))
+    return F.sqrt(dot(a, a))

@@ -47,12 +47,12 @@ def month_of(col: str = "rated_at"):
 
 
 def rating_drift_by_month(valid: DataFrame) -> DataFrame:
-    """Per destination and UTC month of rating time: count and exact mean, next to the destination's overall mean."""
+    """Per destination and UTC month of rating time: count and exact mean, next to the mean of all its ratings, dated or not."""
     dated = valid.filter(F.col("rated_at").isNotNull())
     monthly = dated.groupBy("dest_id", month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("num_ratings"), F.sum(tenths("rating")).alias("t")
     )
-    overall = monthly.groupBy("dest_id").agg(F.sum("num_ratings").alias("_n"), F.sum("t").alias("_t"))
+    overall = valid.groupBy("dest_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(tenths("rating")).alias("_t"))
     return monthly.join(overall, "dest_id").select(
         "dest_id", "month", "num_ratings",
         mean_of_tenths("t", "num_ratings").alias("avg_rating"),

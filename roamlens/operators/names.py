@@ -36,8 +36,8 @@ def clean_name(names: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def name_key(clean: pd.Series) -> pd.Series:
-    """Unicode lower case of a cleaned name, for comparisons."""
-    return clean.map(str.lower, na_action="ignore")
+    """Unicode lower case of a cleaned name, for comparisons; lower-casing can take letters apart, so NFC again."""
+    return clean.map(lambda name: unicodedata.normalize("NFC", name.lower()), na_action="ignore")
 
 
 def normalize_destination_names(destinations: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Merging the rating feed into keyed tables, one received day at a time.
 
-Both merges are associative and idempotent per day, so a run merges all
-pending days (or the first ``max_days`` of them) in one shuffle and
-records them in the table's commit log.  A day already recorded is never
-merged again, a rerun is a no-op, and a stopped job resumes at the first
-unmerged day.
+A run merges all pending days (or the first ``max_days`` of them) in one
+shuffle and records them in the table's commit log.  The newest recorded
+day may still have been growing, so it is merged again, in place of what
+was merged of it before; older days are not read again.  A rerun changes
+nothing, and a stopped job resumes at the first unmerged day.
 
 A run writes only a reduced segment of its own days (merge on read), so
 its cost follows the new data rather than the table; readers combine
@@ -39,16 +39,30 @@ def received_day(col: str = "received_at"):
     return F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
-def pending_days(feed: DataFrame, table: VersionedTable, max_days: int | None = None) -> list[int]:
-    """Days with usable rows not yet merged, oldest first (one small row per day)."""
+def day_start(day: int):
+    """First instant of a UTC day, as a constant that reaches the scan's filter."""
+    return F.timestamp_micros(F.lit(day * MICROS_PER_DAY))
+
+
+def newest_day(table: VersionedTable) -> int | None:
     head = table.head()
-    done = set() if head is None else {int(d) for d in head.applied}
-    days = [
-        r["_day"]
-        for r in feed.filter(is_valid_rating()).select(received_day().alias("_day")).distinct().orderBy("_day").collect()
-    ]
-    todo = [d for d in days if d not in done]
-    return todo if max_days is None else todo[:max_days]
+    return max((int(d) for d in head.applied), default=None) if head else None
+
+
+def pending_days(feed: DataFrame, newest: int | None, max_days: int | None = None) -> list[int]:
+    """Days to merge, oldest first: the newest recorded one, if the feed has it, and up to max_days new ones."""
+    rows = feed.filter(is_valid_rating())
+    if newest is not None:
+        rows = rows.filter(F.col("received_at") >= day_start(newest))
+    days = sorted(r["_day"] for r in rows.select(received_day().alias("_day")).distinct().collect())
+    again = [d for d in days if d == newest]
+    return again + [d for d in days if d != newest][:max_days]
+
+
+def rows_of_days(feed: DataFrame, days: list[int]) -> DataFrame:
+    """Usable rows from the first to the last of the days."""
+    received = F.col("received_at")
+    return feed.filter((received >= day_start(days[0])) & (received < day_start(days[-1] + 1))).filter(is_valid_rating())
 
 
 def _latest_key():
@@ -79,11 +93,9 @@ def upsert_ratings(
 ) -> DataFrame:
     """Merge pending days of the feed into the current-ratings table; return the table."""
     table = VersionedTable(spark, table_root)
-    days = pending_days(feed, table, max_days)
+    days = pending_days(feed, newest_day(table), max_days)
     if days:
-        incoming = latest_per_pair(
-            feed.filter(is_valid_rating()).filter(received_day().isin(days)).select(*FEED_COLUMNS)
-        )
+        incoming = latest_per_pair(rows_of_days(feed, days).select(*FEED_COLUMNS))
         _commit_segment(table, incoming, days, max_segments, latest_per_pair)
     out = table.read()
     if out is None:
@@ -117,6 +129,31 @@ def _sum_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merged_totals(table: VersionedTable) -> DataFrame | None:
+    """Stored totals that count: those of finished days, and of the newest day by the last segment."""
+    head = table.head()
+    return None if head is None else table.read().filter(~F.col("newest") | (F.col("segment") == head.version))
+
+
+def _merge_totals(table: VersionedTable, feed: DataFrame, days: list[int], newest: int | None, max_segments: int) -> None:
+    head = table.head()
+    segment = 0 if head is None else head.version + 1
+
+    def tagged(totals: DataFrame, is_newest: bool) -> DataFrame:
+        return totals.withColumn("newest", F.lit(is_newest)).withColumn("segment", F.lit(segment).cast("long"))
+
+    incoming = tagged(_day_totals(rows_of_days(feed, days[-1:])), True)
+    if days[:-1]:
+        incoming = incoming.unionByName(tagged(_day_totals(rows_of_days(feed, days[:-1])), False))
+    fold = head is not None and len(head.live) >= max_segments
+    if head is not None and (fold or newest not in days):
+        # A newest day that the feed no longer has is finished, and its totals stay.
+        kept = _merged_totals(table)
+        kept = kept.filter(~F.col("newest")) if newest in days else kept if fold else kept.filter("newest")
+        incoming = incoming.unionByName(tagged(_sum_totals(kept), False))
+    table.commit(incoming, applied=days, replace=fold)
+
+
 def incremental_destination_stats(
     spark: SparkSession,
     feed: DataFrame,
@@ -126,11 +163,11 @@ def incremental_destination_stats(
 ) -> DataFrame:
     """Add pending days' per-destination totals into the stored table; return the statistics."""
     table = VersionedTable(spark, table_root)
-    days = pending_days(feed, table, max_days)
+    newest = newest_day(table)
+    days = pending_days(feed, newest, max_days)
     if days:
-        incoming = _day_totals(feed.filter(is_valid_rating()).filter(received_day().isin(days)))
-        _commit_segment(table, incoming, days, max_segments, _sum_totals)
-    out = table.read()
+        _merge_totals(table, feed, days, newest, max_segments)
+    out = _merged_totals(table)
     if out is None:
         return spark.createDataFrame(
             [], "dest_id long, num_ratings long, rating_sum double, avg_rating double, last_received_at timestamp"

@@ -503,7 +503,9 @@ m AS (
          sum(CAST(round(rating * 10) AS BIGINT)) AS t
   FROM valid WHERE rated_at IS NOT NULL GROUP BY ALL
 ),
-o AS (SELECT dest_id, sum(n) AS n_all, sum(t) AS t_all FROM m GROUP BY dest_id)
+o AS (
+  SELECT dest_id, count(*) AS n_all, sum(CAST(round(rating * 10) AS BIGINT)) AS t_all FROM valid GROUP BY dest_id
+)
 SELECT m.dest_id, m.month, m.n AS num_ratings, {_mean2("m.t", "m.n")} AS avg_rating,
        {_mean2("o.t_all", "o.n_all")} AS overall_avg_rating
 FROM m JOIN o USING (dest_id)"""

@@ -112,7 +112,8 @@ def write_destinations_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explore_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return recommender.explore(t.ratings, t.destinations).summary
+    profile_tables = recommender.explore(t.ratings, t.destinations)
+    return recommender.written(profile_tables, new_work_dir(spark, "profile")).summary
 
 
 def dataset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,7 +273,7 @@ def drop_cold_start(spark: SparkSession, base_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     _, test = _split(t)
-    return factors.predict(test, t.traveler_factors, t.destination_factors, rank=5)
+    return factors.predict(test, t.traveler_factors, t.destination_factors)
 
 
 def evaluate_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -414,7 +415,7 @@ def train_and_recommend_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = f"{new_work_dir(spark, 'recommender')}/recommendations"
+    out = new_work_dir(spark, "recommender")
     run = recommender.run_recommender_job(
         spark,
         table_path(base_dir, RATINGS),

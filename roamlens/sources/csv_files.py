@@ -104,6 +104,7 @@ def read_ratings_csv(spark: SparkSession, path: str, infer_schema: bool = False)
     raw = (
         spark.read.schema(schema)
         .options(**_READ_OPTIONS)
+        .option("multiLine", "false")  # ratings hold no line breaks, so large files can be split
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _BAD_LINE)
         .csv(path)
@@ -176,25 +177,21 @@ def written_data_lines(spark: SparkSession, path: str, header: tuple) -> DataFra
 
 
 def numbered_catalogue_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue data lines numbered from 1 in file-name order, then id order.
+    """Catalogue records numbered from 1 in file-name order, then id order, each as its text in the file.
 
-    Offsets come from per-file line counts (one small row per file, so the
-    ordering window over them is tiny); within a file, the writer's id
-    order is restored from the leading id field.
+    Offsets come from per-file counts (one small row per file, so the ordering
+    window over them is tiny); within a file, the ids restore the writer's
+    order.  A name that holds a line break is one record.
     """
-    lines = written_data_lines(spark, path, DESTINATIONS_HEADER).withColumn(
-        "_id", F.split(F.col("line"), ",", 2).getItem(0).cast("long")
+    name = F.coalesce(F.col("name"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = F.when(name.rlike("[,\"\r\n]"), quoted).otherwise(name)
+    records = read_destinations_csv(spark, path).select(
+        F.input_file_name().alias("file"), "dest_id", F.concat_ws(",", F.col("dest_id").cast("string"), field).alias("line")
     )
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy("file")
-        .count()
-        .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .select("file", "_offset")
-    )
-    within = Window.partitionBy("file").orderBy("_id")
-    return (
-        lines.join(F.broadcast(offsets), "file")
-        .withColumn("position", F.col("_offset") + F.row_number().over(within))
-        .select(F.col("position").cast("long"), "line")
+    offsets = records.groupBy("file").count().select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("file").orderBy("dest_id")
+    return records.join(offsets, "file").select(
+        (F.col("_offset") + F.row_number().over(within)).cast("long").alias("position"), "line"
     )

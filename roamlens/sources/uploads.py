@@ -5,8 +5,8 @@ byte-order mark dropped), blank lines and header lines are skipped, and
 the rest must be exactly three comma-separated fields: two unsigned
 decimal ids below 2^63 and a decimal rating on the 0.1 grid in
 [1.0, 5.0].  Fields may be padded with spaces and wrapped in one pair of
-double quotes.  Everything is column expressions, so parsing runs in
-generated code on every partition.
+double quotes.  One anchored pattern takes an acceptable line apart; the
+reason is worked out for rejected lines only.
 """
 
 from __future__ import annotations
@@ -16,13 +16,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.functions.ratings import GRID_TOLERANCE, RATING_MAX, RATING_MIN
+from roamlens.functions.ratings import RATING_MAX, RATING_MIN
 
 # The ratings header once spaces are removed and case is ignored.
 HEADER_KEY = "userid,destid,rating"
 _BOM = "﻿"
 
 
+# A rating from 1 to 5 with at most one decimal that is not zero.
+_RATING = r"0*(?:[1-4](?:\.[0-9]0*)?|5(?:\.0+)?)"
+_FIELD = r"\x20*({q}?)({value})\{n}\x20*"
+ACCEPTED = (
+    r"\A\x{FEFF}?"
+    + ",".join(_FIELD.format(q='"', value=v, n=2 * i + 1) for i, v in enumerate(("[0-9]+", "[0-9]+", _RATING)))
+    + r"\r?\z"
+)
+
+
 @dataclass
 class ParsedUploads:
     accepted: DataFrame
@@ -41,43 +51,37 @@ def _clean_field(field: Column) -> Column:
 
 
 def _unsigned_id(field: Column) -> Column:
-    return F.when(field.rlike("^[0-9]+$"), field.try_cast("long"))
+    return F.when(field.rlike(r"\A[0-9]+\z"), field.try_cast("long"))
 
 
 def parse_upload_lines(
     lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", text_col: str = "line"
 ) -> ParsedUploads:
     """Split upload lines into typed ratings and rejected lines with a reason."""
-    text = _clean_line(F.col(text_col))
-    fields = F.split(text, ",", -1)
-    user = _unsigned_id(_clean_field(F.get(fields, 0)))
-    dest = _unsigned_id(_clean_field(F.get(fields, 1)))
-    rating_text = _clean_field(F.get(fields, 2))
-    rating_dec = F.when(rating_text.rlike(r"^[0-9]+(\.[0-9]+)?$"), rating_text.try_cast("decimal(38,18)"))
-    scaled = rating_dec * F.lit(10)
-    rating_ok_grid = F.abs(scaled - F.round(scaled, 0)) <= F.lit(GRID_TOLERANCE * 10)
-    rating_ok_range = (rating_dec >= F.lit(RATING_MIN)) & (rating_dec <= F.lit(RATING_MAX))
-
-    skip = (F.trim(text) == "") | (F.lower(F.regexp_replace(text, " ", "")) == HEADER_KEY)
-    reason = (
-        F.when(F.size(fields) != 3, "field_count")
-        .when(user.isNull(), "bad_user_id")
-        .when(dest.isNull(), "bad_dest_id")
-        .when(rating_dec.isNull(), "bad_rating")
-        .when(~rating_ok_range, "rating_out_of_range")
-        .when(~rating_ok_grid, "rating_off_grid")
-    )
-    parsed = lines.filter(~skip).select(
-        F.col(file_col).alias("file_name"),
-        F.col(line_no_col).cast("int").alias("line_no"),
-        F.col(text_col).alias("line"),
-        user.alias("user_id"),
-        dest.alias("dest_id"),
-        rating_text.try_cast("double").alias("rating"),
-        reason.alias("reason"),
+    raw = lines.select(
+        F.col(file_col).alias("file_name"), F.col(line_no_col).cast("int").alias("line_no"), F.col(text_col).alias("line")
     )
-    accepted = parsed.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", "user_id", "dest_id", "rating"
+    user, dest, rating = (F.regexp_extract("line", ACCEPTED, group) for group in (2, 4, 6))
+    fits = F.col("line").rlike(ACCEPTED) & user.try_cast("long").isNotNull() & dest.try_cast("long").isNotNull()
+    accepted = raw.filter(fits).select(
+        "file_name", "line_no", user.try_cast("long").alias("user_id"), dest.try_cast("long").alias("dest_id"),
+        rating.try_cast("double").alias("rating"),
     )
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    text = _clean_line(F.col("line"))
+    skip = (F.trim(text) == "") | (F.lower(F.regexp_replace(text, " ", "")) == HEADER_KEY)
+    rejected = raw.filter(~fits & ~skip).select("file_name", "line_no", "line", _reason(F.split(text, ",", -1)).alias("reason"))
     return ParsedUploads(accepted, rejected)
+
+
+def _reason(fields: Column) -> Column:
+    """Why a line is no rating: the first check that its fields fail."""
+    number = _clean_field(F.get(fields, 2))
+    rating = F.when(number.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), number.try_cast("double"))
+    return (
+        F.when(F.size(fields) != 3, "field_count")
+        .when(_unsigned_id(_clean_field(F.get(fields, 0))).isNull(), "bad_user_id")
+        .when(_unsigned_id(_clean_field(F.get(fields, 1))).isNull(), "bad_dest_id")
+        .when(rating.isNull(), "bad_rating")
+        .when((rating < RATING_MIN) | (rating > RATING_MAX), "rating_out_of_range")
+        .otherwise("rating_off_grid")
+    )

@@ -7,12 +7,10 @@ replayed after a failure, it rewrites the same folder, so together with
 the checkpointed source offsets each batch lands exactly once, and a
 restarted query resumes where it stopped.
 
-* ``stream_clean_ratings``: usable rows, exact repeats dropped by
-  Spark's streaming deduplication (state keyed by all columns and
-  expired by a watermark on ``received_at``: exact repeats share their
-  received_at, and the feed arrives in received_at order), and a
-  quarantine of unusable rows with their reason.
-* ``stream_destination_stats``: the same deduplicated rows, reduced per
+* ``stream_clean_ratings``: usable rows, each distinct row once, and a
+  quarantine of unusable rows with their reason.  A batch is compared with
+  the stored rows of the times it covers, so rows may arrive in any order.
+* ``stream_destination_stats``: the same distinct rows, reduced per
   batch to per-destination partial sums; the current statistics are the
   sum of the partials.
 * ``stream_hourly_destination_counts``: per destination and hour of
@@ -60,7 +58,6 @@ class StreamSettings:
     output_root: str
     checkpoint_root: str
     max_files_per_trigger: int | None = None
-    watermark_delay: str = "1 hour"
     available_now: bool = True
 
 
@@ -98,21 +95,32 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _deduplicated(stream: DataFrame, settings: StreamSettings) -> DataFrame:
-    return (
-        stream.filter(is_valid_rating())
-        .withWatermark("received_at", settings.watermark_delay)
-        .dropDuplicates(list(FEED_COLUMNS))
-    )
+def _write_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Write the batch's usable rows that no other batch has stored; return them as stored.
+
+    The batch's own folder is left out of the comparison, so a replay writes the same rows.
+    """
+    spark = batch.sparkSession
+    rows = batch.filter(is_valid_rating()).select(*FEED_COLUMNS).dropDuplicates()
+    first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+    if batch_id and first is not None:
+        schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+        stored = _read_batches(spark, path, schema).filter(
+            (F.col("batch_id") != batch_id) & F.col("received_at").between(F.lit(first), F.lit(last))
+        )
+        new, old = rows.alias("new"), stored.alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in FEED_COLUMNS]
+        rows = new.join(old, same, "left_anti")
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{path}/batch_id={batch_id}")
 
 
 def stream_clean_ratings(spark: SparkSession, source: str, settings: StreamSettings, wait: bool = True):
     """Start the clean-table and quarantine queries; return them (finished if `wait`)."""
     stream = read_feed_stream(spark, source, settings)
-    clean = _deduplicated(stream, settings)
     rejected = stream.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
     queries = [
-        _run(clean, "clean", _batch_writer(f"{settings.output_root}/clean"), settings),
+        _run(stream, "clean", lambda rows, n: _write_new_rows(rows, n, f"{settings.output_root}/clean"), settings),
         _run(rejected, "quarantine", _batch_writer(f"{settings.output_root}/quarantine"), settings),
     ]
     if wait:
@@ -136,17 +144,17 @@ _STATS_PARTIAL = "dest_id long, num_ratings long, tenths_sum long, last_received
 def stream_destination_stats(spark: SparkSession, source: str, settings: StreamSettings, wait: bool = True):
     """Start the per-destination statistics query over deduplicated usable rows."""
     stream = read_feed_stream(spark, source, settings)
-    clean = _deduplicated(stream, settings)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("dest_id").agg(
+        rows = _write_new_rows(batch, batch_id, f"{settings.output_root}/dest_stats_rows")
+        partial = rows.groupBy("dest_id").agg(
             F.count(F.lit(1)).alias("num_ratings"),
             F.sum(tenths("rating")).alias("tenths_sum"),
             F.max("received_at").alias("last_received_at"),
         )
         partial.write.mode("overwrite").parquet(f"{settings.output_root}/dest_stats/batch_id={batch_id}")
 
-    q = _run(clean, "dest_stats", write, settings)
+    q = _run(stream, "dest_stats", write, settings)
     if wait:
         q.awaitTermination()
     return q
