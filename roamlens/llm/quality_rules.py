@@ -114,7 +114,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     within = F.lit(True)
     for share in MARGINS:
         within = within & (F.col(share) <= F.col(f"{share}_limit"))
-    limits = usual_limits(shares.where(~F.col("base_failed")))
+    # Stored, so that the join has the documents of a large source to itself and can split them.
+    limits = stored(usual_limits(shares.where(~F.col("base_failed"))), "limits")
     return shares.join(limits, ["lang_key", "source_key"], "left").select(
         "doc_id",
         *MEASURES[:5],
