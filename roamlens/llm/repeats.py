@@ -294,10 +294,11 @@ def remove_repeats(documents: DataFrame, others: list[str] | None = None, with_t
     Documents without an id are left whole; rows that repeat an id must repeat the text,
     count as one document and are each returned.
     """
-    conf = documents.sparkSession.conf
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About one run in 30 bytes.
-    buckets = max(2 * int(conf.get("spark.sql.shuffle.partitions")), math.ceil(size / 30 * RUN.itemsize / BUCKET_BYTES))
+    # About one run in 30 bytes.  Buckets send to each other's documents, so more of them than the
+    # data and the cores need would only cut the same runs into many more rows.
+    buckets = max(4 * cores, math.ceil(size / 30 * RUN.itemsize / BUCKET_BYTES))
 
     runs = stored(find_runs(documents, buckets), "runs")
     unsettled = by_document(runs).where(F.length("unsettled") > 0)
