@@ -16,6 +16,7 @@ from roamlens.functions.exact import mean_of_tenths, ratio_half_up, round_half_u
 from roamlens.functions.ratings import tenths
 from roamlens.functions.vectors import dot
 from roamlens.operators.categories import memberships
+from roamlens.operators.joins import broadcast_if_small
 from roamlens.operators.profile import number_within
 from roamlens.operators.topk import as_lists, top_k_pairs
 
@@ -77,7 +78,7 @@ def recommend_unseen(
 ) -> DataFrame:
     """Per traveler, the k best destinations they have not rated."""
     users = user_factors
-    seen = rated_pairs(feed)
+    seen = feed.select("user_id", "dest_id")
     if user_ids is not None:
         ids = sorted({int(u) for u in user_ids})
         users = users.filter(F.col("user_id").isin(ids))
@@ -129,7 +130,7 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Per traveler, the k best unrated catalogue destinations, with names and exact scores."""
     items = catalogue_items(item_factors, destinations)
-    pairs = top_k_pairs(user_factors, items, k, exclude=rated_pairs(feed))
+    pairs = top_k_pairs(user_factors, items, k, exclude=feed.select("user_id", "dest_id"))
     return pairs.join(destinations.select("dest_id", "name"), "dest_id").select(
         "user_id", "rank", "dest_id", "name", "score"
     )
@@ -138,19 +139,42 @@ def refresh_recommendations(
 def popularity_positions(popularity: DataFrame) -> DataFrame:
     """Position 1..n of each destination by num_ratings descending, then id.
 
-    Position = (destinations with a higher count) + (rank by id among equal
-    counts).  The first term comes from a histogram of count values, which
-    is small; the second from windows partitioned by count value, so no
-    task sees the whole catalogue.
+    Ids are unique, so a range of 2^16 ids holds a bounded number of
+    destinations.  Position = (destinations before this count and id range)
+    + (rank by id inside them).  The first term comes from a histogram,
+    the second from windows over one count and range, so even a long tail
+    of destinations with one rating never meets in one window.
     """
-    hist = popularity.groupBy("num_ratings").agg(F.count(F.lit(1)).alias("_m"))
-    higher = Window.orderBy(F.col("num_ratings").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_above", F.coalesce(F.sum("_m").over(higher), F.lit(0))).drop("_m")
-    same = Window.partitionBy("num_ratings").orderBy("dest_id")
+    ranged = popularity.withColumn("_range", F.shiftright("dest_id", 16))
+    hist = ranged.groupBy("num_ratings", "_range").agg(F.count(F.lit(1)).alias("_m"))
+    before = Window.orderBy(F.col("num_ratings").desc(), "_range").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_above", F.coalesce(F.sum("_m").over(before), F.lit(0))).drop("_m")
+    inside = Window.partitionBy("num_ratings", "_range").orderBy("dest_id")
     return (
-        popularity.join(F.broadcast(hist), "num_ratings")
-        .withColumn("pos", F.col("_above") + F.row_number().over(same))
-        .drop("_above")
+        ranged.withColumn("_at", F.row_number().over(inside))
+        .join(hist, ["num_ratings", "_range"])
+        .withColumn("pos", F.col("_above") + F.col("_at"))
+        .drop("_above", "_at", "_range")
+    )
+
+
+# Leading positions of a shared list, which nearly every traveler needs.
+HEAD_POSITIONS = 1000
+
+
+def match_positions(candidates: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Join wanted list positions (`pos` and other keys) to the lists that hold them.
+
+    All travelers want the first positions, so as join keys these would each
+    gather all travelers in one place.  The heads of the lists are short and are
+    broadcast (if they measure small); only travelers with very many rated
+    destinations want positions further down, and those are joined by key.
+    """
+    head, tail = F.col("pos") <= HEAD_POSITIONS, F.col("pos") > HEAD_POSITIONS
+    return (
+        candidates.where(head)
+        .join(broadcast_if_small(lists.where(head)), keys)
+        .unionByName(candidates.where(tail).join(lists.where(tail), keys))
     )
 
 
@@ -179,7 +203,7 @@ def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k
         F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
     )
     picked = (
-        candidates.join(ordered, "pos")
+        match_positions(candidates, ordered, ["pos"])
         .join(rated, ["user_id", "dest_id"], "left_anti")
     )
     w = Window.partitionBy("user_id").orderBy("pos")
@@ -235,7 +259,7 @@ def personalized_plan(
     history = number_within(
         named, ["user_id"], [F.col("rating").desc(), F.col("dest_id").asc()], "rank"
     ).select("user_id", F.lit("history").alias("section"), "rank", "dest_id", "name", F.col("rating").alias("value"))
-    seen = rated_pairs(feed.filter(F.col("user_id").isin(ids)))
+    seen = feed.filter(F.col("user_id").isin(ids)).select("user_id", "dest_id")
     items = catalogue_items(item_factors, destinations)
     picks = top_k_pairs(
         user_factors.filter(F.col("user_id").isin(ids)), items, k, exclude=seen if exclude_seen else None
@@ -326,7 +350,7 @@ def cold_start_recommendations(
         "user_id", "category",
         F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
     )
-    picked = candidates.join(lists, ["category", "pos"]).join(rated, ["user_id", "dest_id"], "left_anti")
+    picked = match_positions(candidates, lists, ["category", "pos"]).join(rated, ["user_id", "dest_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("pos")
     return (
         picked.withColumn("rank", F.row_number().over(w))

@@ -38,6 +38,10 @@ USER_BLOCK_ROWS = 200_000
 ITEM_CHUNK_ROWS = 50_000
 # Scoring groups per core when the tables are small.
 GROUPS_PER_CORE = 4
+# Excluded pairs per group (upper bound on average; hashing spreads them evenly).
+GROUP_PAIRS = 2_000_000
+# Groups beyond this number share partitions, where they are scored one after another.
+MAX_PARTITIONS = 10_000
 # Largest score matrix (cells) materialized at once inside a group.
 MAX_CELLS = 4_000_000
 
@@ -149,7 +153,8 @@ def top_k_pairs(
 ) -> DataFrame:
     """The k best items per user by dot product (or cosine), best first.
 
-    ``exclude`` holds (user_col, item_col) pairs that may not be returned.
+    ``exclude`` holds (user_col, item_col) pairs that may not be returned;
+    pairs may repeat, and those with a null are ignored.
     Returns ``user_col, rank, item_col, score``; a user gets
     min(k, eligible items) rows.  ``tie_decimals`` rounds scores before
     ranking so that near-equal values tie.
@@ -166,7 +171,13 @@ def top_k_pairs(
     if n_blocks is None:
         # Several groups per core even out the hash placement of groups on partitions.
         groups_wanted = GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(u.count() / USER_BLOCK_ROWS), max(1, groups_wanted // n_chunks))
+        excluded = 0 if exclude is None else exclude.count()
+        n_blocks = max(
+            1,
+            math.ceil(u.count() / USER_BLOCK_ROWS),
+            math.ceil(excluded / (GROUP_PAIRS * n_chunks)),
+            groups_wanted // n_chunks,
+        )
 
     def block_of(col):
         return F.pmod(F.xxhash64(col), F.lit(n_blocks)).cast("int")
@@ -196,9 +207,9 @@ def top_k_pairs(
     right = i.select(all_blocks.alias("_ub"), chunk_of(F.col("_iid")).alias("_ic"), "_iid", "_f")
 
     # Factor rows are few bytes but each group is a dense matrix product:
-    # one partition per group, set explicitly so adaptive execution keeps
-    # the groups apart.
-    groups = n_blocks * n_chunks
+    # one partition per group as far as possible, set explicitly so adaptive
+    # execution keeps the groups apart.
+    groups = min(n_blocks * n_chunks, MAX_PARTITIONS)
     left = left.repartition(groups, "_ub", "_ic")
     right = right.repartition(groups, "_ub", "_ic")
     scored = (

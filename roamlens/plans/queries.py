@@ -349,7 +349,7 @@ def approx_top_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_preferences(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     t = Tables(spark, base_dir)
-    return synth.assign_preferences(t.travelers, synth.category_list(t.destination_categories), seed)
+    return synth.assign_preferences(t.travelers, synth.numbered_categories(t.destination_categories), seed)
 
 
 def sample_traveler_destinations(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:

@@ -65,3 +65,25 @@ def test_run_summary_describes_the_model_behind_the_recommendations(spark, tmp_p
     holdout = run.summary.first()["rmse"]
     train, test = split.train_test(ratings)
     assert holdout < factors.global_mean_baseline(train, test).first()["rmse"]
+
+
+def test_large_dimensions_are_not_broadcast(spark):
+    from roamlens.operators.joins import broadcast_if_small, table_bytes
+
+    rows = spark.createDataFrame([(1, "a" * 1000, [0.5] * 9), (2, None, None)], "id long, name string, v array<double>")
+    size = table_bytes(rows)
+    assert 1000 < size < 1300 and table_bytes(rows.limit(0)) == 0
+    # The hint is visible in the logical plan of the result only when the table fits.
+    hinted = [broadcast_if_small(rows, most)._jdf.queryExecution().logical().toString() for most in (size, size - 1)]
+    assert "broadcast" in hinted[0] and "broadcast" not in hinted[1]
+
+
+def test_any_number_of_categories_can_be_assigned(spark):
+    from roamlens.operators import synth
+
+    labels = spark.range(12_000).selectExpr("id as dest_id", "concat('c', id) as category")
+    travelers = spark.range(500).withColumnRenamed("id", "user_id")
+    rows = synth.assign_preferences(travelers, synth.numbered_categories(labels)).collect()
+    assert len({r["user_id"] for r in rows}) == len(rows) == 500
+    assert all(r["primary_category"] and r["secondary_category"] not in (None, r["primary_category"]) for r in rows)
+    assert len({r["primary_category"] for r in rows}) > 450

@@ -100,3 +100,42 @@ def test_personalized_plan_can_keep_rated_destinations(spark):
     assert got == [(u, rank, i) for u, rank, i, _ in _brute(users, items, 3)]
     history = kept.filter("section = 'history'").count()
     assert history == 5
+
+
+def test_many_rated_pairs_make_more_groups(spark, monkeypatch):
+    """Few travelers with very many rated pairs: groups follow the pairs, and the lists stay exact."""
+    from roamlens.operators import topk
+
+    users, udf = _factors(spark, range(1, 5), "user_id", 10)
+    items, idf = _factors(spark, range(1, 60), "dest_id", 11)
+    rated = {(u, i) for u in range(1, 5) for i in range(1, 60) if (u + i) % 5}
+    seen = spark.createDataFrame(sorted(rated) * 2, "user_id long, dest_id long")
+    monkeypatch.setattr(topk, "GROUPS_PER_CORE", 0)
+
+    def found():
+        rows = top_k_pairs(udf, idf, 4, exclude=seen)
+        return sorted(tuple(r) for r in rows.collect()), rows.rdd.getNumPartitions()
+
+    expected = _brute(users, items, 4, rated)
+    assert found() == (expected, 1)
+    monkeypatch.setattr(topk, "GROUP_PAIRS", 20)
+    got, partitions = found()
+    assert got == expected and partitions == -(-2 * len(rated) // 20)
+    monkeypatch.setattr(topk, "MAX_PARTITIONS", 3)
+    assert found() == (expected, 3)
+
+
+def test_popularity_positions_run_over_id_ranges_and_counts(spark):
+    from roamlens.operators.recommend import popularity_positions
+
+    counts = {i * 30_000: 1 + (i % 7 == 0) for i in range(1, 40)} | {5: 1, 6: 1, 2**33: 1}
+    got = popularity_positions(spark.createDataFrame(list(counts.items()), "dest_id long, num_ratings long"))
+    order = sorted(counts, key=lambda d: (-counts[d], d))
+    assert {r["dest_id"]: r["pos"] for r in got.collect()} == {d: i + 1 for i, d in enumerate(order)}
+
+
+def test_positions_below_the_head_are_matched_too(spark, monkeypatch):
+    from roamlens.operators import recommend
+
+    monkeypatch.setattr(recommend, "HEAD_POSITIONS", 2)
+    test_popular_unseen_matches_brute_force(spark)
