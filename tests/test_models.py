@@ -81,10 +81,10 @@ def test_factor_table_path_agrees_with_mllib(spark, generated):
     model = als.train_als(ratings, rank=3, max_iter=5)
     users, items = als.factor_tables(model)
     mllib = {(r["user_id"], r["dest_id"]): r["prediction"] for r in als.score(model, ratings).collect()}
-    ours = {(r["user_id"], r["dest_id"]): r["prediction"] for r in factors.predict(ratings, users, items, 3).collect()}
+    ours = {(r["user_id"], r["dest_id"]): r["prediction"] for r in factors.predict(ratings, users, items).collect()}
     assert mllib.keys() == ours.keys()
     assert max(abs(mllib[k] - ours[k]) for k in ours) < 1e-4
-    ours_rmse = factors.rmse(factors.predict(ratings, users, items, 3)).first()["rmse"]
+    ours_rmse = factors.rmse(factors.predict(ratings, users, items)).first()["rmse"]
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
     assert abs(ours_rmse - evaluator.evaluate(als.score(model, ratings))) < 1e-4
     top = {}
