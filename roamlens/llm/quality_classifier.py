@@ -155,9 +155,11 @@ def classify_quality(documents: DataFrame, labels: DataFrame, others: list[str]
     """
     model = train(documents, labels)
     names, others = ["text_score", "page_score", "quality_score", "accepted"], others or []
-    rows = documents.select(
-        *["lang", "source", "text"], F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c).alias(f"_{c}") for c in others]
-    )
+    # Texts are large, so a column that is also asked for goes to the task once.
+    sent = ["lang", "source", "text", "doc_id"]
+    sent += [c for c in others if c not in sent]
+    rows = documents.select(*sent[:3], F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c).alias(f"_{c}") for c in sent[4:]])
+    places = [sent.index(c) for c in others]
     schema = documents.select(F.col("doc_id").cast("long").alias("doc_id")).schema
     for name in names:
         schema = schema.add(name, "boolean" if name == "accepted" else "double")
@@ -173,6 +175,6 @@ def classify_quality(documents: DataFrame, labels: DataFrame, others: list[str]
                 else:
                     scores = [pa.array(x) for x in model(*features(batch, row, data, bounds))]
                     scores.append(pa.array(scores[2].to_numpy() >= ACCEPTED_FROM))
-                yield pa.RecordBatch.from_arrays([part.column(3), *scores, *part.columns[4:]], schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(3), *scores, *[part.column(k) for k in places]], schema.names)
 
     return rows.mapInArrow(run, schema)
