@@ -20,7 +20,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 # Bytes scanned at once; a longer text is scanned alone.
-SCAN_BYTES = 1 << 21
+SCAN_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, size=256, dtype=np.uint64)
 
