@@ -317,7 +317,7 @@ def cold_start_recommendations(
 
     A traveler's list is the catalogue destinations of their primary style
     (trimmed, lower-cased; all catalogue destinations when no style is
-    stated) with at least `min_ratings` usable ratings, ordered by exact
+    stated or it has no list) with at least `min_ratings` usable ratings, ordered by exact
     mean rating, then rating count, then smaller id.  Every traveler of a
     category shares that order, so, as for the popularity baseline, a
     traveler needs only the first k + (their rated destinations in it)
@@ -335,9 +335,12 @@ def cold_start_recommendations(
     order = Window.partitionBy("category").orderBy(
         (F.col("_t") / F.col("num_ratings")).desc(), F.col("num_ratings").desc(), F.col("dest_id").asc()
     )
+    listed = lists.select(F.col("category").alias("listed")).distinct()
     lists = lists.withColumn("pos", F.row_number().over(order))
-    cold = travelers.join(user_factors.select("user_id"), "user_id", "left_anti").select(
-        "user_id", F.coalesce(F.lower(F.trim(F.col("primary_style"))), F.lit(ANY_CATEGORY)).alias("category")
+    cold = (
+        travelers.join(user_factors.select("user_id"), "user_id", "left_anti")
+        .join(listed, F.lower(F.trim(F.col("primary_style"))) == F.col("listed"), "left")
+        .select("user_id", F.coalesce("listed", F.lit(ANY_CATEGORY)).alias("category"))
     )
     rated = rated_pairs(feed).join(cold.select("user_id"), "user_id", "left_semi")
     seen_in_list = (

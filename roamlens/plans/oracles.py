@@ -539,7 +539,8 @@ stats AS (
 ),
 lists AS (SELECT m.category, s.* FROM stats s JOIN members m USING (dest_id) UNION ALL SELECT 'any', s.* FROM stats s),
 cold AS (
-  SELECT user_id, coalesce(lower(trim(primary_style)), 'any') AS category FROM travelers
+  SELECT user_id, coalesce(l.category, 'any') AS category FROM travelers
+  LEFT JOIN (SELECT DISTINCT category FROM lists) l ON l.category = lower(trim(primary_style))
   WHERE user_id NOT IN (SELECT user_id FROM traveler_factors)
 ),
 c AS (

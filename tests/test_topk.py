@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from roamlens.operators.recommend import popular_unseen, similar_destinations
+from roamlens.operators.recommend import cold_start_recommendations, popular_unseen, similar_destinations
 from roamlens.operators.topk import select_top_k, top_k_pairs
 
 
@@ -139,3 +139,15 @@ def test_positions_below_the_head_are_matched_too(spark, monkeypatch):
 
     monkeypatch.setattr(recommend, "HEAD_POSITIONS", 2)
     test_popular_unseen_matches_brute_force(spark)
+
+
+def test_cold_travelers_with_an_unknown_style_choose_from_all(spark):
+    ratings = spark.createDataFrame([(u, d, float(d)) for u in range(5) for d in (1, 2, 3)], "user_id long, dest_id long, rating double")
+    catalogue = spark.createDataFrame([(1,), (2,), (3,)], "dest_id long")
+    categories = spark.createDataFrame([(1, "beach"), (2, "beach")], "dest_id long, category string")
+    styles = [(10, " Beach"), (11, " "), (12, "casinos"), (13, None)]
+    travelers = spark.createDataFrame(styles, "user_id long, primary_style string")
+    factors = spark.createDataFrame([], "user_id long, features array<float>")
+    got = cold_start_recommendations(ratings, ratings, catalogue, categories, travelers, factors).orderBy("user_id", "rank").collect()
+    lists = {u: [r["dest_id"] for r in got if r["user_id"] == u] for u, _ in styles}
+    assert lists == {10: [2, 1], 11: [3, 2, 1], 12: [3, 2, 1], 13: [3, 2, 1]}
