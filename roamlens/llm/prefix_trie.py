@@ -4,13 +4,13 @@ Conversations that begin alike can share the memory and compute of their first
 turns.  The trie says which prefixes exist, who shares them and what sharing
 saves.  It may be as deep as the longest conversation, so it isn't built turn by
 turn.  As in a van Emde Boas layout, a trie of height 2^k is cut at half depth
-into an upper trie and the forest below it; each cut prefix gets a name, under
-which its lower trie hangs.  All tries of one height are handled together, so k
-passes name every prefix.  Totals go the other way: the total of each lower
-trie is grafted onto the upper one, again in k passes.
+into an upper trie and the forest below it, and both are cut again in the same
+way.  Each cut prefix gets a name, under which its lower trie hangs.  Totals go
+the other way: the total of each lower trie is grafted onto the upper one.
 
-Every pass works on (conversation, block of turns) rows: a conversation with
-very many turns spreads over many tasks, and no task or row holds all of it.
+Names and totals are merged in any order, so no cut waits for another: the tries
+of all heights are cut in the same three shuffles.  A conversation with very
+many turns spreads over many rows and tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.llm.storage import stored
@@ -62,50 +62,33 @@ def turn_positions(turns: DataFrame, ties: list[str]) -> DataFrame:
     return numbered.withColumn("position", F.col("_at") + F.coalesce("_before", F.lit(0))).drop("_part", "_at", "_before")
 
 
-def _carried(
-    rows: DataFrame, values: list[str], height: int, merge: Callable, plus: Callable, upward: bool
-) -> DataFrame:
-    """Per row (conv_id, position), each value merged over the conversation's rows above it, or with `upward` below it.
+def _carried(turns: DataFrame, values: list[str], merge: Callable, upward: bool) -> DataFrame:
+    """The turns (conv_id, position, height) with each value merged over all turns above, or with `upward` below.
 
-    A trie of height 2^k is cut in half: what the giving half merges to is
-    handed to the other, and both halves are then cut in the same way.
+    A turn lies in one trie of each height up to its conversation's.  There,
+    one half gives what it merges to, and each turn of the other half takes it.
     """
-    gives = 1 if upward else 0
-    halves, rows = [], rows.select("conv_id", F.col("position").alias("block"), *values)
-    for _ in range(height):
-        low = F.col("block").bitwiseAND(1)
-        rows = rows.groupBy("conv_id", F.shiftright("block", 1).alias("block")).agg(
-            F.max(low).alias("both"),
-            *[merge(x).alias(x) for x in values],
-            *[F.coalesce(merge(F.when(low == gives, F.col(x))), F.lit(0)).alias(f"given_{x}") for x in values],
-        )
-        halves.append(rows.select("conv_id", "block", "both", *[f"given_{x}" for x in values]))
-        rows = rows.select("conv_id", "block", *values)
-    known = rows.select("conv_id", "block", *[F.lit(0).cast("long").alias(x) for x in values])
-    for cut in reversed(halves):
-        plain = [F.col(x).alias(x) for x in values]
-        handed = [plus(F.col(x), F.col(f"given_{x}")).alias(x) for x in values]
-        top, bottom = (handed, plain) if upward else (plain, handed)
-        upper = F.struct((F.col("block") * 2).alias("block"), *top)
-        lower = F.struct((F.col("block") * 2 + 1).alias("block"), *bottom)
-        both = F.when(F.col("both") == 1, F.array(upper, lower)).otherwise(F.array(upper))
-        known = known.join(cut, ["conv_id", "block"]).select("conv_id", F.explode(both).alias("half")).select("conv_id", "half.*")
-    return known.withColumnRenamed("block", "position")
-
-
-def _xor(left: Column, right: Column) -> Column:
-    return left.bitwiseXOR(right)
-
-
-def _named_prefixes(turns: DataFrame, height: int) -> DataFrame:
-    """The turns with the name of the prefix that each completes (`node`) and of the one before it (`parent`)."""
-    above = _carried(turns, ["a", "b"], height, F.bit_xor, _xor, upward=False)
-    above = above.withColumnsRenamed({"a": "above_a", "b": "above_b"})
-    return turns.join(above, ["conv_id", "position"]).select(
-        "conv_id", "position", "turn_bytes",
-        F.struct(_xor(F.col("a"), F.col("above_a")).alias("a"), _xor(F.col("b"), F.col("above_b")).alias("b")).alias("node"),
-        F.struct(F.col("above_a").alias("a"), F.col("above_b").alias("b")).alias("parent"),
+    cuts = F.explode(F.when(F.col("height") > 0, F.sequence(F.lit(1), "height")))
+    halves = turns.select("conv_id", "position", cuts.alias("cut"), *values).select(
+        "conv_id", "position", "cut", *values,
+        F.expr("shiftright(position, cut)").alias("trie"),
+        (F.expr("shiftright(position, cut - 1) & 1") == int(upward)).alias("gives"),
     )
+    trie = ["conv_id", "cut", "trie"]
+    given = halves.where("gives").groupBy(trie).agg(*[merge(x).alias(x) for x in values])
+    taken = halves.where("not gives").select("position", *trie).join(given, trie)
+    return taken.groupBy("conv_id", "position").agg(*[merge(x).alias(x) for x in values])
+
+
+def _named_prefixes(turns: DataFrame) -> DataFrame:
+    """The turns with the name of the prefix that each completes (`node`) and of the one before it (`parent`)."""
+    above = _carried(turns, ["a", "b"], F.bit_xor, upward=False)
+    above = above.select("conv_id", "position", F.struct("a", "b").alias("parent"))
+    nothing = F.lit(0).cast("long")
+    parent = F.coalesce("parent", F.struct(nothing.alias("a"), nothing.alias("b")))
+    node = F.struct(*[F.col(x).bitwiseXOR(parent[x]).alias(x) for x in ("a", "b")])
+    named = turns.join(above, ["conv_id", "position"], "left")
+    return named.select("conv_id", "position", "height", "is_end", "turn_bytes", node.alias("node"), parent.alias("parent"))
 
 
 def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
@@ -134,8 +117,10 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
     nothing = F.lit(0).cast("long")
     roots = ids.distinct().select("conv_id", *[nothing.alias(x) for x in ("position", "turn_bytes", "a", "b")])
     turns = turns.union(roots)
-    height = (turns.agg(F.max("position")).first()[0] or 0).bit_length()
-    prefixes = stored(_named_prefixes(turns, height), "prefixes")
+    lasts = turns.groupBy("conv_id").agg(F.max("position").alias("last"))
+    height = F.length(F.bin("last")).alias("height")
+    turns = turns.join(lasts, "conv_id").select(*turns.columns, height, (F.col("position") == F.col("last")).alias("is_end"))
+    prefixes = stored(_named_prefixes(turns), "prefixes")
 
     nodes = prefixes.groupBy("node").agg(
         F.min("conv_id").alias("conv_id"), F.first("position").alias("depth"), F.count("*").alias("n_convs"),
@@ -152,8 +137,8 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
     )
     sums = ["n_leaves", "saved_bytes"]
     shares = prefixes.join(shares, ["conv_id", "position"], "left").fillna(0, sums)
-    shares = stored(shares.select("node", "conv_id", "position", *sums), "shares")
-    below = _carried(shares, sums, height, F.sum, lambda x, y: x + y, upward=True)
+    shares = stored(shares.select("node", "conv_id", "position", "height", *sums), "shares")
+    below = _carried(shares, sums, F.sum, upward=True)
     grafted = shares.select("node", "conv_id", "position").join(below, ["conv_id", "position"])
     totals = shares.select("node", *sums).union(grafted.select("node", *sums))
     totals = totals.groupBy("node").agg(*[F.sum(x).alias(x) for x in sums])
@@ -163,8 +148,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pref
     nodes = nodes.where("depth > 0").join(parents, "parent").unionByName(root).join(totals, "node").select(
         "node", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", *sums
     )
-    lasts = turns.groupBy("conv_id").agg(F.max("position").alias("position"))
-    return PrefixTrie(nodes, prefixes.join(lasts, ["conv_id", "position"]).select("node", "conv_id"))
+    return PrefixTrie(nodes, prefixes.where("is_end").select("node", "conv_id"))
 
 
 def digest_ids(ends: DataFrame) -> DataFrame:
