@@ -31,7 +31,7 @@ _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 # Byte-level vocabularies write the bytes that have no visible Latin-1 character as 256, 257 and so on.
 _HIDDEN = [x for x in range(256) if not (33 <= x <= 126 or 161 <= x <= 172 or x >= 174)]
-_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 # Unlike str.split, the tokenizer's pattern does not see these separators as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -146,7 +146,7 @@ class BytePairCodec:
         if _PLAIN.fullmatch(piece) and not self._cut.search(piece):
             words = _PLAIN_WORDS.findall(piece.lower())
             if not piece.isascii():
-                words = [x.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for x in words]
+                words = [x.encode().decode("latin-1").translate(BYTE_CHARACTERS) for x in words]
             return b"".join(map(self._words.__getitem__, words))
         ids = b""
         for part in self._cut.split(piece):

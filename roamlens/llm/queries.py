@@ -17,6 +17,8 @@ from roamlens.llm import (
     repeats,
     secret_scan,
     shuffle_shards,
+    token_alignment,
+    toxic_spans,
     vector_search,
     warc_archive,
 )
@@ -63,3 +65,14 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, labels = (load_table(spark, base_dir, x) for x in ("documents", "labels"))
     return quality_classifier.classify_quality(documents, labels)
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    documents = load_table(spark, base_dir, "documents")
+    files = bpe.tokenizer_path("byte_bpe_50k.json"), bpe.tokenizer_path("piece_bpe_32k.model")
+    return token_alignment.align_documents(spark, documents, *files).documents
+
+
+def find_toxic_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    documents, labels = (load_table(spark, base_dir, x) for x in ("documents", "labels"))
+    return toxic_spans.judge_toxicity(documents, labels)
