@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.llm import bpe, near_duplicates, packing, quality_classifier, repeats, secret_scan
-from roamlens.llm.storage import stored
 from roamlens.sources.tables import load_table
-from roamlens.sources.workspace import new_work_dir
+from roamlens.sources.workspace import new_work_dir, stored
 
 COLUMNS = ["row_id", "doc_id", "text", "lang", "source", "n_chars"]
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from roamlens.functions.exact import mean_of_tenths, ratio_half_up, round_half_up
 from roamlens.functions.ratings import tenths
-from roamlens.functions.vectors import dot
+from roamlens.functions.vectors import dot, norm
 from roamlens.operators.categories import memberships
+from roamlens.operators.geography import located, near_pairs
 from roamlens.operators.joins import broadcast_if_small
 from roamlens.operators.profile import number_within
 from roamlens.operators.topk import as_lists, top_k_pairs
+from roamlens.sources.workspace import stored
 
 
 def rated_pairs(feed: DataFrame) -> DataFrame:
@@ -178,6 +180,23 @@ def match_positions(candidates: DataFrame, lists: DataFrame, keys: list[str]) ->
     )
 
 
+def first_unseen(travelers: DataFrame, rated: DataFrame, ordered: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """Per traveler, the first k destinations of a list that they have not rated, with their rank.
+
+    `ordered` has dest_id and pos (from 1), and `listed` the same dest_ids.
+    """
+    seen_counts = rated.join(listed.select("dest_id"), "dest_id", "left_semi").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_seen")
+    )
+    candidates = travelers.join(seen_counts, "user_id", "left").select(
+        "user_id",
+        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
+    )
+    picked = match_positions(candidates, ordered, ["pos"]).join(rated, ["user_id", "dest_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("pos")
+    return picked.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
 def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k: int = 5) -> DataFrame:
     """Per traveler with ratings, the k most-rated catalogue destinations they have not rated.
 
@@ -195,23 +214,8 @@ def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k
     ordered = popularity_positions(popularity)
     rated = rated_pairs(feed)
     travelers = valid.select("user_id").distinct()
-    seen_counts = rated.join(popularity.select("dest_id"), "dest_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_seen")
-    )
-    candidates = travelers.join(seen_counts, "user_id", "left").select(
-        "user_id",
-        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
-    )
-    picked = (
-        match_positions(candidates, ordered, ["pos"])
-        .join(rated, ["user_id", "dest_id"], "left_anti")
-    )
-    w = Window.partitionBy("user_id").orderBy("pos")
-    return (
-        picked.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("user_id", F.col("rank").cast("int"), "dest_id", "num_ratings")
-    )
+    picked = first_unseen(travelers, rated, ordered, popularity, k)
+    return picked.select("user_id", "rank", "dest_id", "num_ratings")
 
 
 def similar_destinations(item_factors: DataFrame, k: int = 5, tie_decimals: int = 12) -> DataFrame:
@@ -363,3 +367,83 @@ def cold_start_recommendations(
             mean_of_tenths("_t", "num_ratings").alias("avg_rating"), "num_ratings",
         )
     )
+
+
+def nearby_recommendations(
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    feed: DataFrame,
+    destinations: DataFrame,
+    locations: DataFrame,
+    radius_km: float = 100.0,
+    k: int = 5,
+) -> DataFrame:
+    """Per traveler with a vector, the k best unrated catalogue destinations within the radius of one they have rated.
+
+    near_dest_id is the closest rated destination (ties to the smaller id) and
+    distance_km how far it is.  Work follows the pairs of near destinations and
+    the ratings of their members, not all pairs of destinations.
+    """
+    rated = rated_pairs(feed).join(user_factors.select("user_id"), "user_id", "left_semi")
+    places = located(locations)
+    items = broadcast_if_small(catalogue_items(item_factors, destinations).select("dest_id", F.col("features").alias("_if")))
+    near = near_pairs(places.join(items.select("dest_id"), "dest_id", "left_semi"), places, radius_km)
+    near = broadcast_if_small(stored(near.where("dest_id <> near_dest_id"), "near"))
+    closest = F.min(F.struct("distance_km", "near_dest_id")).alias("_near")
+    candidates = (
+        rated.withColumnRenamed("dest_id", "near_dest_id")
+        .join(near, "near_dest_id")
+        .groupBy("user_id", "dest_id")
+        .agg(closest)
+        .join(rated, ["user_id", "dest_id"], "left_anti")
+    )
+    scored = (
+        candidates.join(items, "dest_id")
+        .join(user_factors.select("user_id", F.col("features").alias("_uf")), "user_id")
+        .select("user_id", "dest_id", dot("_uf", "_if").alias("score"), "_near.*")
+    )
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "dest_id")
+    best = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return best.join(broadcast_if_small(destinations.select("dest_id", "name")), "dest_id").select(
+        "user_id", "rank", "dest_id", "name", "score", "near_dest_id", "distance_km"
+    )
+
+
+def liked_destinations(valid: DataFrame, among: DataFrame, at_least: float = 4.0) -> DataFrame:
+    """Distinct (user_id, dest_id) of usable ratings of at least `at_least`, for destinations in `among`."""
+    liked = valid.where(tenths("rating") >= round(at_least * 10)).select("user_id", "dest_id")
+    return liked.join(broadcast_if_small(among.select("dest_id")), "dest_id", "left_semi").select("user_id", "dest_id").distinct()
+
+
+def explained(
+    recommendations: DataFrame, valid: DataFrame, item_factors: DataFrame, destinations: DataFrame, tie_decimals: int = 12
+) -> DataFrame:
+    """Each recommendation with the liked destination of its traveler that is most similar to it.
+
+    Similarity is the cosine of the factor vectors, compared after rounding;
+    ties go to the smaller id.  All-zero vectors are similar to nothing.  Each
+    recommendation meets only its own traveler's liked destinations.
+    """
+    vectors = catalogue_items(item_factors, destinations).withColumn("_norm", norm("features")).where("_norm > 0")
+    vectors = broadcast_if_small(vectors.select("dest_id", "features", "_norm"))
+    liked = liked_destinations(valid, vectors).withColumnRenamed("dest_id", "because_dest_id")
+    reasons = vectors.select(
+        F.col("dest_id").alias("because_dest_id"), F.col("features").alias("_features"), F.col("_norm").alias("_length")
+    )
+    keys = recommendations.select("user_id", "rank", "dest_id")
+    similarity = dot("features", "_features") / (F.col("_norm") * F.col("_length"))
+    compared = (
+        keys.join(liked, "user_id")
+        .join(vectors, "dest_id")
+        .join(broadcast_if_small(reasons), "because_dest_id")
+        .select("user_id", "rank", "because_dest_id", similarity.alias("similarity"))
+    )
+    order = F.struct(F.round("similarity", tie_decimals), -F.col("because_dest_id"))
+    best = compared.groupBy("user_id", "rank").agg(F.max_by(F.struct("because_dest_id", "similarity"), order).alias("_best"))
+    names = destinations.select(F.col("dest_id").alias("because_dest_id"), F.col("name").alias("because_name"))
+    return (
+        keys.join(best, ["user_id", "rank"], "left")
+        .select("user_id", "rank", "dest_id", "_best.*")
+        .join(broadcast_if_small(names), "because_dest_id", "left")
+        .select("user_id", "rank", "dest_id", "because_dest_id", "because_name", "similarity")
+    )

@@ -551,8 +551,132 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, dest_id, category, {_mean2("t", "
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t / n DESC, n DESC, dest_id) AS rank FROM c)
 WHERE rank <= 5"""
 
+_LOCATED = """located AS (
+  SELECT dest_id, radians(latitude) AS la, radians(longitude) AS lo FROM destination_locations
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)"""
+_KM = """2 * 6371 * asin(sqrt(least(1, sin((a.la - b.la) / 2) ** 2 + cos(a.la) * cos(b.la) * sin((a.lo - b.lo) / 2) ** 2)))"""
+
+MERGE_DUPLICATE_DESTINATIONS_SQL = f"""WITH RECURSIVE {_VALID}, {_LOCATED},
+keyed AS (
+  SELECT dest_id, nfc_normalize(lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g')))) AS name_key, la, lo
+  FROM destinations JOIN located USING (dest_id)
+),
+matches AS (
+  SELECT a.dest_id AS x, b.dest_id AS y FROM keyed a JOIN keyed b USING (name_key) WHERE name_key <> '' AND {_KM} <= 1
+),
+reached AS (
+  SELECT dest_id AS x, dest_id AS y FROM destinations
+  UNION SELECT r.x, m.y FROM reached r JOIN matches m ON r.y = m.x
+),
+places AS (SELECT x AS dest_id, min(y) AS place_id FROM reached GROUP BY x),
+totals AS (
+  SELECT place_id, count(DISTINCT dest_id) AS num_entries, count(v.rating) AS num_ratings,
+         CAST(sum(round(v.rating * 10)) AS BIGINT) AS t
+  FROM places LEFT JOIN valid v USING (dest_id) GROUP BY place_id
+)
+SELECT dest_id, place_id, num_entries, num_ratings,
+       CASE WHEN num_ratings > 0 THEN {_mean2("t", "num_ratings")} END AS avg_rating
+FROM places JOIN totals USING (place_id)"""
+
+RECOMMEND_NEARBY_DESTINATIONS_SQL = f"""WITH {_RATED}, {_LOCATED},
+near AS (
+  SELECT a.dest_id, b.dest_id AS near_dest_id, {_KM} AS distance_km FROM located a JOIN located b ON {_KM} <= 100
+),
+candidates AS (
+  SELECT r.user_id, n.dest_id, min((n.distance_km, n.near_dest_id)) AS best
+  FROM rated r JOIN near n ON r.dest_id = n.near_dest_id GROUP BY ALL
+),
+scored AS (
+  SELECT c.*, t.name, list_dot_product(CAST(u.features AS DOUBLE[]), CAST(d.features AS DOUBLE[])) AS score
+  FROM candidates c JOIN traveler_factors u USING (user_id) JOIN destination_factors d USING (dest_id)
+  JOIN destinations t USING (dest_id) ANTI JOIN rated USING (user_id, dest_id)
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS INTEGER) AS rank, dest_id, name,
+       score, best[2] AS near_dest_id, best[1] AS distance_km
+FROM scored QUALIFY rank <= 5"""
+
+_LIKED = """liked AS (SELECT DISTINCT user_id, dest_id FROM valid JOIN destinations USING (dest_id) WHERE rating >= 3.95)"""
+
+ALSO_LIKED_DESTINATIONS_SQL = f"""WITH {_VALID}, {_LIKED},
+likers AS (SELECT dest_id, count(*) AS n FROM liked GROUP BY dest_id),
+pairs AS (
+  SELECT a.dest_id, b.dest_id AS also_dest_id, count(*) AS num_both
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.dest_id <> b.dest_id GROUP BY ALL HAVING count(*) >= 5
+),
+lifts AS (
+  SELECT p.*, t.name, CAST(num_both * (SELECT count(DISTINCT user_id) FROM liked) AS DOUBLE) / (x.n * y.n) AS lift
+  FROM pairs p JOIN likers x ON x.dest_id = p.dest_id JOIN likers y ON y.dest_id = p.also_dest_id
+  JOIN destinations t ON t.dest_id = p.also_dest_id
+)
+SELECT dest_id, CAST(row_number() OVER (PARTITION BY dest_id ORDER BY round(lift, 12) DESC, num_both DESC, also_dest_id) AS INTEGER) AS rank,
+       also_dest_id, name, num_both, lift
+FROM lifts WHERE lift > 1 QUALIFY rank <= 5"""
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""WITH {_VALID}, {_LIKED},
+served AS ({REFRESH_RECOMMENDATION_TABLE_SQL}),
+v AS (
+  SELECT dest_id, CAST(features AS DOUBLE[]) AS f, sqrt(list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[]))) AS size
+  FROM destination_factors
+),
+compared AS (
+  SELECT s.user_id, s.rank, l.dest_id AS because_dest_id, t.name AS because_name, list_dot_product(a.f, b.f) / (a.size * b.size) AS similarity
+  FROM served s JOIN liked l USING (user_id) JOIN v a ON a.dest_id = s.dest_id JOIN v b ON b.dest_id = l.dest_id
+  JOIN destinations t ON t.dest_id = l.dest_id WHERE a.size > 0 AND b.size > 0
+),
+best AS (
+  SELECT * FROM compared
+  QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY round(similarity, 12) DESC, because_dest_id) = 1
+)
+SELECT user_id, rank, dest_id, because_dest_id, because_name, similarity FROM served LEFT JOIN best USING (user_id, rank)"""
+
+COMPARE_RECOMMENDERS_SQL = f"""WITH {_VALID}, {_SPLIT},
+seen AS (SELECT DISTINCT user_id, dest_id FROM splits WHERE split = 'train'),
+likes AS (
+  SELECT DISTINCT user_id, dest_id FROM splits JOIN traveler_factors USING (user_id) JOIN destination_factors USING (dest_id)
+  WHERE split = 'test' AND rating >= 3.95
+),
+judged AS (SELECT user_id, count(*) AS m FROM likes GROUP BY user_id),
+items AS (
+  SELECT d.dest_id, d.features, count(s.user_id) AS n FROM destination_factors d
+  LEFT JOIN splits s ON s.dest_id = d.dest_id AND s.split = 'train' GROUP BY ALL
+),
+scored AS (
+  SELECT j.user_id, i.dest_id, i.n, list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS score
+  FROM judged j JOIN traveler_factors u USING (user_id) CROSS JOIN items i ANTI JOIN seen USING (user_id, dest_id)
+),
+lists AS (
+  SELECT 'model' AS recommender, user_id, dest_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, dest_id) AS rank FROM scored
+  UNION ALL
+  SELECT 'popular', user_id, dest_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, dest_id) FROM scored
+),
+hits AS (SELECT recommender, user_id, count(*) AS h, sum(1 / log2(rank + 1)) AS gain FROM lists JOIN likes USING (user_id, dest_id) WHERE rank <= 5 GROUP BY ALL),
+each AS (
+  SELECT recommender, user_id, m, coalesce(h, 0) AS h, coalesce(gain, 0) AS gain,
+         list_sum(list_transform(range(1, least(m, 5) + 1), lambda x: 1 / log2(x + 1))) AS best
+  FROM judged CROSS JOIN (VALUES ('model'), ('popular')) r(recommender) LEFT JOIN hits USING (recommender, user_id)
+)
+SELECT r.recommender, count(user_id) AS num_travelers, avg(CAST(h > 0 AS INTEGER)) AS hit_rate, avg(h / 5) AS precision_at_k,
+       avg(h / m) AS recall_at_k, avg(gain / best) AS ndcg_at_k
+FROM (VALUES ('model'), ('popular')) r(recommender) LEFT JOIN each USING (recommender) GROUP BY r.recommender"""
+
+ERASE_TRAVELERS_SQL = r"""WITH theirs AS (
+  SELECT 'ratings' AS table_name, user_id IN (1, 10) AS gone FROM ratings
+  UNION ALL SELECT 'travelers', user_id IN (1, 10) FROM travelers
+  UNION ALL SELECT 'traveler_factors', user_id IN (1, 10) FROM traveler_factors
+  UNION ALL SELECT 'upload_lines', TRY_CAST(regexp_extract(line, '^[^,;0-9]*([0-9]+)', 1) AS HUGEINT) IN (1, 10) FROM upload_lines
+)
+SELECT t.table_name, count(*) FILTER (WHERE gone) AS rows_removed, count(theirs.table_name) - rows_removed AS rows_kept
+FROM (VALUES ('ratings'), ('travelers'), ('upload_lines'), ('traveler_factors')) t(table_name) LEFT JOIN theirs USING (table_name) GROUP BY t.table_name"""
+
 # Query name -> SQL statement of its result.
 ORACLE_SQL = {
+    "merge_duplicate_destinations": MERGE_DUPLICATE_DESTINATIONS_SQL,
+    "recommend_nearby_destinations": RECOMMEND_NEARBY_DESTINATIONS_SQL,
+    "also_liked_destinations": ALSO_LIKED_DESTINATIONS_SQL,
+    "explain_recommendations": EXPLAIN_RECOMMENDATIONS_SQL,
+    "compare_recommenders": COMPARE_RECOMMENDERS_SQL,
+    "erase_travelers": ERASE_TRAVELERS_SQL,
     "cold_start_recommendations": COLD_START_RECOMMENDATIONS_SQL,
     "category_coverage_of_recommendations": CATEGORY_COVERAGE_OF_RECOMMENDATIONS_SQL,
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.operators import (
     categories,
-    feed_reports,
+    co_likes,
     factors,
+    feed_reports,
+    fold_in,
+    geography,
+    list_quality,
     names,
     profile,
     quality,
@@ -25,11 +29,13 @@ from roamlens.operators import (
     tuning,
 )
 from roamlens.operators import als as als_ops
-from roamlens.plans import ingest, merges, recommender
+from roamlens.operators.topk import top_k_pairs
+from roamlens.plans import erasure, ingest, merges, recommender, retrain
 from roamlens.sources import csv_files
-from roamlens.sources.tables import DESTINATIONS, PARAM_GRID, RATINGS, Tables, table_path
+from roamlens.sources.model_store import ModelStore
+from roamlens.sources.tables import DESTINATIONS, PARAM_GRID, RATINGS, Tables, load_table, table_path
 from roamlens.sources.versioned import VersionedTable
-from roamlens.sources.workspace import new_work_dir
+from roamlens.sources.workspace import new_work_dir, stored
 from roamlens.streaming import feed as streams
 
 # Travelers looked up by the per-traveler reports unless others are given.
@@ -424,3 +430,64 @@ def run_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
         param_grid_path=table_path(base_dir, PARAM_GRID),
     )
     return run.recommendations
+
+
+# Places, likes and model upkeep ----------------------------------------------------
+
+def merge_duplicate_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find entries that are one place; write the merged catalogue and the restated ratings."""
+    t = Tables(spark, base_dir)
+    root = new_work_dir(spark, "places")
+    places = stored(geography.place_ids(t.destinations, t.destination_locations), "place-ids")
+    geography.merged_catalogue(places, t.destinations).write.parquet(f"{root}/destinations")
+    geography.restated_ratings(places, t.ratings).write.parquet(f"{root}/ratings")
+    return geography.place_ratings(places, _valid(t))
+
+
+def recommend_nearby_destinations(spark: SparkSession, base_dir: str, radius_km: float = 100.0, k: int = 5) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return recommend.nearby_recommendations(
+        t.traveler_factors, t.destination_factors, t.ratings, t.destinations, t.destination_locations, radius_km, k
+    )
+
+
+def recommend_for_new_travelers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Derive and write vectors for travelers outside the published model, and recommend with them."""
+    t = Tables(spark, base_dir)
+    vectors = stored(fold_in.fold_in(_valid(t), t.traveler_factors, t.destination_factors), "new-traveler-factors")
+    items = recommend.catalogue_items(t.destination_factors, t.destinations)
+    picks = top_k_pairs(vectors, items, k, exclude=t.ratings.select("user_id", "dest_id"), tie_decimals=9)
+    return picks.join(t.destinations.select("dest_id", "name"), "dest_id").select("user_id", "rank", "dest_id", "name", "score")
+
+
+def retrain_and_promote_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    store = ModelStore(spark, f"{new_work_dir(spark, 'models')}/factors")
+    store.save(retrain.PUBLISHED, t.traveler_factors, t.destination_factors)
+    store.serve(retrain.PUBLISHED)
+    return retrain.retrain_and_promote(spark, t.ratings, store)
+
+
+def also_liked_destinations(spark: SparkSession, base_dir: str, k: int = 5, min_both: int = 5) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return co_likes.also_liked(recommend.liked_destinations(_valid(t), t.destinations), t.destinations, k, min_both)
+
+
+def explain_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    t = Tables(spark, base_dir)
+    served = refresh_recommendation_table(spark, base_dir, k)
+    return recommend.explained(served, _valid(t), t.destination_factors, t.destinations)
+
+
+def compare_recommenders(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return list_quality.compare_recommenders(*_split(t), t.traveler_factors, t.destination_factors, k)
+
+
+def erase_travelers(spark: SparkSession, base_dir: str, user_ids=DEFAULT_TRAVELERS) -> DataFrame:
+    """Bring the tables under version control, then remove the travelers from each."""
+    root = new_work_dir(spark, "erasure")
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in erasure.ERASED_FROM}
+    for name, table in tables.items():
+        table.commit(load_table(spark, base_dir, name))
+    return erasure.erase_travelers(spark, tables, user_ids, request="deletion")

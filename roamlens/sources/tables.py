@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 RATINGS = "ratings"
 DESTINATIONS = "destinations"
 DESTINATION_CATEGORIES = "destination_categories"
+DESTINATION_LOCATIONS = "destination_locations"
 TRAVELERS = "travelers"
 UPLOAD_LINES = "upload_lines"
 TRAVELER_FACTORS = "traveler_factors"
@@ -28,6 +29,7 @@ SCHEMAS = {
     RATINGS: "user_id bigint, dest_id bigint, rating double, rated_at timestamp, received_at timestamp, source string",
     DESTINATIONS: "dest_id bigint, name string, country string, added_at timestamp",
     DESTINATION_CATEGORIES: "dest_id bigint, category string",
+    DESTINATION_LOCATIONS: "dest_id bigint, region string, latitude double, longitude double",
     TRAVELERS: "user_id bigint, home_country string, joined_at timestamp, primary_style string, secondary_style string",
     UPLOAD_LINES: "file_name string, line_no int, line string",
     TRAVELER_FACTORS: "user_id bigint, features array<float>",
@@ -71,6 +73,10 @@ class Tables:
     def destination_categories(self) -> DataFrame:
         return self._load(DESTINATION_CATEGORIES)
 
+    @property
+    def destination_locations(self) -> DataFrame:
+        return self._load(DESTINATION_LOCATIONS)
+
     @property
     def travelers(self) -> DataFrame:
         return self._load(TRAVELERS)

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "ratings", "destinations", "destination_categories", "travelers", "upload_lines",
+    "ratings", "destinations", "destination_categories", "destination_locations", "travelers", "upload_lines",
     "traveler_factors", "destination_factors", "tuning_runs", "param_grid",
 )
 
