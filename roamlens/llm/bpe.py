@@ -24,8 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Pieces, and words, that a task process remembers before it starts anew (about 200 bytes each).
+# Pieces, and words, that a task process remembers before it starts anew, and the longest of them in
+# characters.  They take about 200 bytes each and at most 600.
 REMEMBERED = 500_000
+REMEMBERED_LENGTH = 60
+# Letters, digits, signs and contractions, by which a tokenizer file's rules are tried.
+_TRIAL = "It's 2027: DÉJÀ-vu, we'll SEE\n\t<x> naïve  日本!"
 # Printable ASCII and Latin-1 letters: lower-casing and splitting these needs no Unicode tables.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -114,24 +118,29 @@ class Remembered(dict):
         self.encode = encode
 
     def __missing__(self, string: str) -> bytes:
-        ids = self[string] = self.encode(string)
+        ids = self.encode(string)
+        if len(string) <= REMEMBERED_LENGTH:
+            self[string] = ids
         return ids
 
 
 class BytePairCodec:
     """Encodes and decodes by a tokenizer description in the `tokenizers` JSON format.
 
-    The description's own normalizer and word splitter are used; the merging
-    and the decoding are done here.
+    The merging and the decoding are done here; with `library_merges` the
+    tokenizers library merges words, to the same ids in less time.  Plain words
+    are split here too, for vocabularies with word ends in lower case.  A
+    description with other rules is refused.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, library_merges: bool = False):
         from tokenizers import Tokenizer
 
         spec = json.loads(description)
         model = spec["model"]
         self.tokenizer = Tokenizer.from_str(description)
-        self.merge = WordMerger(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
+        merge = self.tokenizer.model.tokenize
+        self.merge = (lambda word: [x.id for x in merge(word)]) if library_merges else WordMerger(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         names = model["vocab"] | self.special
         self.strings = [""] * (max(names.values()) + 1)
@@ -141,6 +150,8 @@ class BytePairCodec:
         self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._words = Remembered(lambda word: array("I", self.merge(word)).tobytes())
         self._pieces = Remembered(self._encode_piece)
+        if not model.get("end_of_word_suffix") or self.encode(_TRIAL) != array("I", self.tokenizer.encode(_TRIAL, add_special_tokens=False).ids).tobytes():
+            raise ValueError("only tokenizers with word ends, lower case and no white space in tokens can be used")
 
     def _encode_piece(self, piece: str) -> bytes:
         if _PLAIN.fullmatch(piece) and not self._cut.search(piece):
@@ -171,8 +182,8 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=2)
-def codec(description: str) -> BytePairCodec:
-    return BytePairCodec(description)
+def codec(description: str, library_merges: bool = False) -> BytePairCodec:
+    return BytePairCodec(description, library_merges)
 
 
 def encode_and_decode(spark: SparkSession, documents: DataFrame, tokenizer_file: str, texts: bool = False) -> DataFrame:

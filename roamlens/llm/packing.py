@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamlens.llm.bpe import codec
-from roamlens.llm.storage import stored
 from roamlens.llm.text_arrays import mix
+from roamlens.sources.workspace import stored
 
 LENGTH = 2048
 END_ID = 1
@@ -76,7 +76,7 @@ def encoded(spark: SparkSession, documents: DataFrame, tokenizer_file: str) -> D
         shared = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
+        own = codec(shared.value, library_merges=True)
         points = token_points(len(own.strings))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
