@@ -8,12 +8,13 @@ and joins the ledger back to all documents that hold the blob.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm.storage import stored
+from roamlens.sources.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,28 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# Matches whose positions are worked out together.
+BLOCK = 256
 SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of at most BLOCK items; an empty one is one empty block."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.slice(items, first, BLOCK))
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """Start and end, in code points, of a rule's matches from left to right.
 
     Splitting at the matches gives the text between them; running lengths of
-    the gaps and matches are the positions.
+    the gaps and matches are the positions.  They run within blocks first, so
+    that a text with very many matches doesn't copy a long list for each.
     """
     none = F.array().cast(SPANS)
     found = F.arrays_zip(
@@ -55,16 +70,24 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("part"),
     )
 
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+
     def add(state: Column, match: Column) -> Column:
         start = state["at"] + F.length(match["gap"])
         end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         counts = F.coalesce(F.length(match["part"]) >= rule.length, F.lit(False))
-        spans = F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(counts, F.concat(state["spans"], F.array(span(start, end)))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"])).cast(SPANS)
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    walked = F.aggregate(found, start, add, lambda state: state["spans"])
+    blocks = F.transform(_let(found, _in_blocks), lambda block: F.aggregate(block, start, add))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+    walked = F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["spans"]))
     return F.when(text.rlike(rule.pattern), walked).otherwise(none)
 
 
@@ -90,8 +113,10 @@ def scan_unseen(blobs: DataFrame, paths: DataFrame, ledger: DataFrame, rules=RUL
     first = paths.groupBy("blob").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = paths.join(first, "blob").where("doc_id > first").select("doc_id", "blob")
     spans = F.concat(*[spans_of(F.col("text"), rule, at) for at, rule in enumerate(rules)])
+    left_out = known.union(copies).toDF("left_id", "left_blob")
+    same = (F.col("blob") == F.col("left_blob")) & F.col("doc_id").eqNullSafe(F.col("left_id"))
     found = (
-        blobs.join(known.union(copies), ["doc_id", "blob"], "left_anti")
+        blobs.join(left_out, same, "left_anti")
         .select("blob", F.lit(version).alias("version"), F.array_sort(spans).alias("spans"))
     )
     return found.dropDuplicates(["blob", "version"])  # rows that repeat a doc_id
@@ -133,11 +158,23 @@ def scan_documents(
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span, and every group of overlapping spans, replaced by a mark; spans are sorted by start."""
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.aggregate(spans, start, add, end)
+    def cover(state: Column, block: Column) -> Column:
+        """The text up to the last end in a block, with its marks."""
+        last = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def add(inner: Column, span: Column, part: Column) -> Column:
+            gap = F.substring(part, inner["at"] - state["at"] + 1, span["start"] - inner["at"])
+            out = F.when(span["start"] >= inner["at"], F.concat(inner["out"], gap, F.lit(mark))).otherwise(inner["out"])
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), out.alias("out"))
+
+        start = F.struct(state["at"].alias("at"), F.lit("").alias("out"))
+        part = F.substring(text, state["at"] + 1, last - state["at"])
+        covered = _let(part, lambda part: F.aggregate(block, start, lambda inner, span: add(inner, span, part)))
+        return _let(covered, lambda x: F.struct(x["at"].alias("at"), F.concat(state["out"], F.array(x["out"])).alias("out")))
+
+    def end(state: Column) -> Column:
+        return F.array_join(F.concat(state["out"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), "")
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(text.isNotNull(), F.aggregate(_in_blocks(spans), start, cover, end))
