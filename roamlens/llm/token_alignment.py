@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.llm.bpe import BYTE_CHARACTERS
-from roamlens.llm.storage import stored
 from roamlens.llm.text_arrays import scans
+from roamlens.sources.workspace import stored
 
 # Bytes of text aligned at once; a longer text is aligned alone, in about 400 bytes of memory per byte.
 ALIGNED_BYTES = 1 << 20
@@ -94,17 +95,20 @@ class Aligner:
             [bytes([int(x[3:5], 16)]) if self.second.is_byte(n) else x.replace("▁", " ").encode() for n, x in zip(numbers, names)], ";"
         )
 
-    def encode(self, texts: list[str]) -> tuple[list, list]:
-        """Ids by both tokenizers; none where they don't spell out the text."""
-        firsts = [x.ids for x in self.first.encode_batch([" " + x if x else "" for x in texts], add_special_tokens=False)]
-        seconds = self.second.encode(texts, num_threads=1)
-        expected = np.frombuffer("".join(" " + x for x in texts if x).encode(), np.uint8)
-        if not all(np.array_equal(v.joined(_flat(ids)[0]), expected) for v, ids in ((self.a, firsts), (self.b, seconds))):
-            for at, text in enumerate(texts):
-                plain = np.frombuffer(b" " + text.encode() if text else b"", np.uint8)
-                if not all(np.array_equal(v.joined(_flat(ids[at : at + 1])[0]), plain) for v, ids in ((self.a, firsts), (self.b, seconds))):
-                    firsts[at] = seconds[at] = []
-        return firsts, seconds
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each tokenizer's ids and their bounds (see `_flat`); none for texts that they don't spell out."""
+        spaced = [" " + x if x else "" for x in texts]
+        lists = [x.ids for x in self.first.encode_batch_fast(spaced, add_special_tokens=False)], self.second.encode(texts, num_threads=1)
+        sides = [_flat(x) for x in lists]
+        spelled = [v.joined(ids) for v, (ids, _) in zip((self.a, self.b), sides)]
+        expected = np.frombuffer("".join(spaced).encode(), np.uint8)
+        if all(np.array_equal(x, expected) for x in spelled):
+            return sides
+        for at, text in enumerate(spaced):
+            plain = np.frombuffer(text.encode(), np.uint8)
+            if not all(np.array_equal(v.joined(np.array(x[at], np.int32)), plain) for v, x in zip((self.a, self.b), lists)):
+                lists[0][at] = lists[1][at] = []
+        return [_flat(x) for x in lists]
 
 
 @lru_cache(maxsize=1)
@@ -115,15 +119,14 @@ def _aligner(byte_level: str, pieces: bytes) -> Aligner:
 def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
     """All ids in one array, and the n + 1 bounds of the lists in it."""
     bounds = np.cumsum([0, *map(len, lists)])
-    return np.fromiter((x for ids in lists for x in ids), np.int32, bounds[-1]), bounds
+    return np.fromiter(chain.from_iterable(lists), np.int32, bounds[-1]), bounds
 
 
-def _side(name: str, lists: list, vocabulary: Vocabulary) -> tuple[pa.Table, np.ndarray]:
+def _side(name: str, ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> pa.Table:
     """One row per token: its end in the texts as laid end to end, its text's place and its id."""
-    ids, bounds = _flat(lists)
     column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
     ends = pc.cumulative_sum(pa.array(vocabulary.sizes[ids]))
-    return pa.table({"end": ends, f"row_{name}": pc.list_parent_indices(column), name: pc.list_flatten(column)}), bounds
+    return pa.table({"end": ends, f"row_{name}": pc.list_parent_indices(column), name: pc.list_flatten(column)})
 
 
 def align(aligner: Aligner, texts: list[str]) -> tuple[pa.Table, np.ndarray, np.ndarray, list[bytes]]:
@@ -134,9 +137,8 @@ def align(aligner: Aligner, texts: list[str]) -> tuple[pa.Table, np.ndarray, np.
     Between two neighbouring token ends lie bytes of one token of each kind,
     so every such stretch is one link.  `closes` marks those that end a group.
     """
-    lists_a, lists_b = aligner.encode(texts)
-    side_a, bounds_a = _side("a", lists_a, aligner.a)
-    side_b, bounds_b = _side("b", lists_b, aligner.b)
+    (ids_a, bounds_a), (ids_b, bounds_b) = aligner.encode(texts)
+    side_a, side_b = _side("a", ids_a, bounds_a, aligner.a), _side("b", ids_b, bounds_b, aligner.b)
     met = side_a.join(side_b, "end", join_type="full outer", use_threads=False).sort_by("end")
     closes = pc.and_(pc.is_valid(met["a"]), pc.is_valid(met["b"]))
     links = pa.table({
