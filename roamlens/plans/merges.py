@@ -1,10 +1,12 @@
 """Merging the rating feed into keyed tables, one received day at a time.
 
 A run merges all pending days (or the first ``max_days`` of them) in one
-shuffle and records them in the table's commit log.  The newest recorded
-day may still have been growing, so it is merged again, in place of what
-was merged of it before; older days are not read again.  A rerun changes
-nothing, and a stopped job resumes at the first unmerged day.
+shuffle and records them in the table's commit log, with the number of feed
+rows that each had.  A day is pending when that number differs from the feed's,
+so rows that arrive behind newer days are merged too.  To find them, a run
+reads the arrival times of the whole feed, and other columns of pending days
+only.  A rerun without new rows writes nothing, and a stopped job resumes at
+the first unmerged day.
 
 A run writes only a reduced segment of its own days (merge on read), so
 its cost follows the new data rather than the table; readers combine
@@ -15,17 +17,21 @@ them a run folds them all into one (compaction).
   winning (later rated_at, a null rated_at being oldest; then later
   received_at; then higher rating), so late rows never overwrite newer
   ones and batch boundaries do not matter.
-* ``incremental_destination_stats``: per destination, counts, exact sums
-  of tenths and the latest received_at are added up day by day.
+* ``incremental_destination_stats``: counts, exact sums of tenths and the
+  latest received_at per destination and day; a day that is merged again
+  replaces what was stored of it, and readers add the days up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.functions.exact import mean_of_tenths
 from roamlens.functions.ratings import is_valid_rating, tenths
+from roamlens.operators.joins import broadcast_if_small
 from roamlens.operators.quality import FEED_COLUMNS
 from roamlens.sources.versioned import VersionedTable
 
@@ -44,25 +50,34 @@ def day_start(day: int):
     return F.timestamp_micros(F.lit(day * MICROS_PER_DAY))
 
 
-def newest_day(table: VersionedTable) -> int | None:
+def merged_days(table: VersionedTable) -> dict[int, int]:
+    """The feed rows that each merged day had when it was merged last."""
     head = table.head()
-    return max((int(d) for d in head.applied), default=None) if head else None
+    merged: dict[int, int] = {}
+    for _, day, count in sorted(tuple(map(int, x.split(":"))) for x in (head.applied if head else ())):
+        merged[day] = count
+    return merged
+
 
+def pending_days(feed: DataFrame, merged: dict[int, int], max_days: int | None = None) -> dict[int, int]:
+    """Days whose number of feed rows has changed, oldest first, with that number; at most `max_days` of them."""
+    counts = feed.groupBy(received_day().alias("_day")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    days = sorted((r["_day"], r["_n"]) for r in counts if merged.get(r["_day"]) != r["_n"])
+    return dict(days[:max_days])
 
-def pending_days(feed: DataFrame, newest: int | None, max_days: int | None = None) -> list[int]:
-    """Days to merge, oldest first: the newest recorded one, if the feed has it, and up to max_days new ones."""
-    rows = feed.filter(is_valid_rating())
-    if newest is not None:
-        rows = rows.filter(F.col("received_at") >= day_start(newest))
-    days = sorted(r["_day"] for r in rows.select(received_day().alias("_day")).distinct().collect())
-    again = [d for d in days if d == newest]
-    return again + [d for d in days if d != newest][:max_days]
 
+def rows_of_days(feed: DataFrame, days: Iterable[int]) -> DataFrame:
+    """Usable rows of the days; their range of times reaches the scan."""
+    days, received = sorted(days), F.col("received_at")
+    rows = feed.filter((received >= day_start(days[0])) & (received < day_start(days[-1] + 1)))
+    if len(days) <= days[-1] - days[0]:
+        rows = rows.filter(received_day().isin(days))
+    return rows.filter(is_valid_rating())
 
-def rows_of_days(feed: DataFrame, days: list[int]) -> DataFrame:
-    """Usable rows from the first to the last of the days."""
-    received = F.col("received_at")
-    return feed.filter((received >= day_start(days[0])) & (received < day_start(days[-1] + 1))).filter(is_valid_rating())
+
+def _keys(table: VersionedTable, days: dict[int, int]) -> list[str]:
+    head = table.head()
+    return [f"{0 if head is None else head.version + 1}:{day}:{count}" for day, count in days.items()]
 
 
 def _latest_key():
@@ -93,7 +108,7 @@ def upsert_ratings(
 ) -> DataFrame:
     """Merge pending days of the feed into the current-ratings table; return the table."""
     table = VersionedTable(spark, table_root)
-    days = pending_days(feed, newest_day(table), max_days)
+    days = pending_days(feed, merged_days(table), max_days)
     if days:
         incoming = latest_per_pair(rows_of_days(feed, days).select(*FEED_COLUMNS))
         _commit_segment(table, incoming, days, max_segments, latest_per_pair)
@@ -108,13 +123,13 @@ def _commit_segment(table: VersionedTable, incoming: DataFrame, days, max_segmen
     if head is not None and len(head.live) >= max_segments:
         # Compaction: fold every live segment and the new days into one.
         current = table.read()
-        table.commit(reduce(current.unionByName(incoming)), applied=days, replace=True)
+        table.commit(reduce(current.unionByName(incoming)), applied=_keys(table, days), replace=True)
     else:
-        table.commit(incoming, applied=days, replace=False)
+        table.commit(incoming, applied=_keys(table, days), replace=False)
 
 
-def _day_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dest_id").agg(
+def _day_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_ratings"),
         F.sum(tenths("rating")).alias("tenths_sum"),
         F.max("received_at").alias("last_received_at"),
@@ -130,28 +145,24 @@ def _sum_totals(rows: DataFrame) -> DataFrame:
 
 
 def _merged_totals(table: VersionedTable) -> DataFrame | None:
-    """Stored totals that count: those of finished days, and of the newest day by the last segment."""
-    head = table.head()
-    return None if head is None else table.read().filter(~F.col("newest") | (F.col("segment") == head.version))
+    """Stored totals that count: those of each day by the last segment that has it."""
+    rows = table.read()
+    if rows is None:
+        return None
+    last = rows.groupBy("day").agg(F.max("segment").alias("segment"))
+    return rows.join(broadcast_if_small(last), ["day", "segment"], "left_semi")
 
 
-def _merge_totals(table: VersionedTable, feed: DataFrame, days: list[int], newest: int | None, max_segments: int) -> None:
+def _merge_totals(table: VersionedTable, feed: DataFrame, days: dict[int, int], max_segments: int) -> None:
     head = table.head()
-    segment = 0 if head is None else head.version + 1
-
-    def tagged(totals: DataFrame, is_newest: bool) -> DataFrame:
-        return totals.withColumn("newest", F.lit(is_newest)).withColumn("segment", F.lit(segment).cast("long"))
-
-    incoming = tagged(_day_totals(rows_of_days(feed, days[-1:])), True)
-    if days[:-1]:
-        incoming = incoming.unionByName(tagged(_day_totals(rows_of_days(feed, days[:-1])), False))
+    segment = F.lit(0 if head is None else head.version + 1).cast("long").alias("segment")
+    columns = ["dest_id", "day", "num_ratings", "tenths_sum", "last_received_at", segment]
+    incoming = _day_totals(rows_of_days(feed, days).withColumn("day", received_day()), "dest_id", "day").select(*columns)
     fold = head is not None and len(head.live) >= max_segments
-    if head is not None and (fold or newest not in days):
-        # A newest day that the feed no longer has is finished, and its totals stay.
+    if fold:
         kept = _merged_totals(table)
-        kept = kept.filter(~F.col("newest")) if newest in days else kept if fold else kept.filter("newest")
-        incoming = incoming.unionByName(tagged(_sum_totals(kept), False))
-    table.commit(incoming, applied=days, replace=fold)
+        incoming = incoming.unionByName(kept.filter(~F.col("day").isin(list(days))).select(*columns))
+    table.commit(incoming, applied=_keys(table, days), replace=fold)
 
 
 def incremental_destination_stats(
@@ -163,10 +174,9 @@ def incremental_destination_stats(
 ) -> DataFrame:
     """Add pending days' per-destination totals into the stored table; return the statistics."""
     table = VersionedTable(spark, table_root)
-    newest = newest_day(table)
-    days = pending_days(feed, newest, max_days)
+    days = pending_days(feed, merged_days(table), max_days)
     if days:
-        _merge_totals(table, feed, days, newest, max_segments)
+        _merge_totals(table, feed, days, max_segments)
     out = _merged_totals(table)
     if out is None:
         return spark.createDataFrame(
@@ -183,7 +193,7 @@ def incremental_destination_stats(
 
 def recompute_destination_stats(feed: DataFrame) -> DataFrame:
     """The same statistics from scratch, for checking the incremental table."""
-    t = _day_totals(feed.filter(is_valid_rating()))
+    t = _day_totals(feed.filter(is_valid_rating()), "dest_id")
     return t.select(
         "dest_id", "num_ratings", (F.col("tenths_sum") / 10.0).alias("rating_sum"),
         mean_of_tenths("tenths_sum", "num_ratings").alias("avg_rating"), "last_received_at",

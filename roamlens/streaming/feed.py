@@ -102,11 +102,12 @@ def _write_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     rows = batch.filter(is_valid_rating()).select(*FEED_COLUMNS).dropDuplicates()
-    first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+    # As numbers: a local time that the clock change repeats would lose which of the two it was.
+    first, last = rows.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
     if batch_id and first is not None:
         schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
         stored = _read_batches(spark, path, schema).filter(
-            (F.col("batch_id") != batch_id) & F.col("received_at").between(F.lit(first), F.lit(last))
+            (F.col("batch_id") != batch_id) & F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         )
         new, old = rows.alias("new"), stored.alias("old")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in FEED_COLUMNS]

@@ -1,6 +1,7 @@
 """Data that arrives in pieces, and results that a job writes beside its main one."""
 
 import os
+import time
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from roamlens.operators import factors, feed_reports
 from roamlens.plans import merges, queries, recommender
 from roamlens.sources import csv_files
 from roamlens.sources.uploads import parse_upload_lines
+from roamlens.sources.versioned import VersionedTable
 from roamlens.streaming import feed as streams
 
 
@@ -35,6 +37,36 @@ def test_rows_of_a_day_that_grows_after_its_merge(spark, scratch):
     assert {r["dest_id"]: r["num_ratings"] for r in stats.collect()} == {10: 5, 11: 2}
 
 
+def test_rows_that_arrive_behind_a_newer_day(spark, scratch):
+    rows = [row(1, 10, 3.0, 3), row(2, 10, 4.0, 9), row(3, 10, 5.0, 2), row(4, 11, 2.0, 3, 5), row(5, 11, 9.0, 1), row(6, 10, 1.0, 9)]
+    for count in (*range(1, len(rows) + 1), len(rows)):
+        feed = frame(spark, rows[:count])
+        current = merges.upsert_ratings(spark, feed, f"{scratch}/current", max_segments=2)
+        stats = merges.incremental_destination_stats(spark, feed, f"{scratch}/stats", max_segments=2)
+        assert sorted(current.collect()) == sorted(merges.latest_per_pair(feed.where("rating <= 5")).collect())
+        assert sorted(stats.collect()) == sorted(merges.recompute_destination_stats(feed).collect())
+        versions = [VersionedTable(spark, f"{scratch}/{x}").head().version for x in ("current", "stats")]
+        assert versions == [count - 1] * 2  # a run without new rows writes nothing
+
+
+def test_repeats_in_the_hour_that_a_clock_change_repeats(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        micros = 1_762_063_200_000_000 + 15 * 60 * 10**6  # 2025-11-02 06:15 UTC is 1:15 for the second time
+        one = spark.createDataFrame([(1, 10, 3.0, micros)], "user_id long, dest_id long, rating double, at long").selectExpr(
+            "user_id", "dest_id", "rating", "timestamp_micros(at) AS rated_at", "timestamp_micros(at) AS received_at", "'web' AS source"
+        )
+        settings = streams.StreamSettings(f"{scratch}/out", f"{scratch}/progress")
+        for _ in range(2):
+            one.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            streams.stream_clean_ratings(spark, f"{scratch}/in", settings)
+        assert streams.clean_table(spark, settings).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 @pytest.mark.parametrize("files", [1, 2, 4])
 def test_streamed_rows_may_arrive_in_any_order(spark, scratch, files):
     rows = [row(1, 10, 3.0, 20), row(2, 10, 4.0, 21), row(3, 10, 5.0, 2), row(1, 10, 3.0, 20), row(4, 11, 2.5, 22)]
