@@ -33,6 +33,8 @@ from roamlens.sources.workspace import stored
 
 # Bytes of text aligned at once; a longer text is aligned alone, in about 400 bytes of memory per byte.
 ALIGNED_BYTES = 1 << 20
+# How byte-level vocabularies of this kind split a text into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Id pairs, those of most documents, whose counts every task gets (about 50 bytes each).
 SHARED_PAIRS = 500_000
 
@@ -77,17 +79,22 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True  # their strings in a text are plain text
-        self.second = SentencePieceProcessor(model_proto=pieces)
-        names = json.loads(byte_level)["model"]["vocab"]
+        spec = json.loads(byte_level)
+        vocabulary, special = spec["model"]["vocab"], {x["content"] for x in spec["added_tokens"]}
+        merged = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in spec["model"]["merges"]]
+        if any(x >= y for x, y in zip(merged, merged[1:])):
+            raise ValueError("the ids of a byte-level vocabulary must be in the order of its merges")
         byte_of = {chr(BYTE_CHARACTERS.get(x, x)): x for x in range(256)}
-        tokens = [b""] * self.first.get_vocab_size()
-        for name, number in names.items():
-            if all(x in byte_of for x in name):
+        tokens = [b""] * (max(vocabulary.values()) + 1)
+        for name, number in vocabulary.items():
+            if name not in special:
                 tokens[number] = bytes(map(byte_of.__getitem__, name))
+        # Special tokens are left out: their strings in a text are plain text.
+        ranks = {x: number for number, x in enumerate(tokens) if x}
+        self.first = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=pieces)
         self.a = Vocabulary(tokens, "|")
         numbers = range(self.second.get_piece_size())
         names = map(self.second.id_to_piece, numbers)
@@ -98,7 +105,7 @@ class Aligner:
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each tokenizer's ids and their bounds (see `_flat`); none for texts that they don't spell out."""
         spaced = [" " + x if x else "" for x in texts]
-        lists = [x.ids for x in self.first.encode_batch_fast(spaced, add_special_tokens=False)], self.second.encode(texts, num_threads=1)
+        lists = [self.first.encode_ordinary(x) for x in spaced], self.second.encode(texts, num_threads=1)
         sides = [_flat(x) for x in lists]
         spelled = [v.joined(ids) for v, (ids, _) in zip((self.a, self.b), sides)]
         expected = np.frombuffer("".join(spaced).encode(), np.uint8)
