@@ -670,9 +670,47 @@ SELECT t.table_name, count(*) FILTER (WHERE gone) AS rows_removed, count(theirs.
 FROM (VALUES ('ratings'), ('travelers'), ('upload_lines'), ('traveler_factors')) t(table_name) LEFT JOIN theirs USING (table_name) GROUP BY t.table_name"""
 
 # Query name -> SQL statement of its result.
+RATING_VERSIONS_SQL = f"""WITH {_VALID},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, dest_id
+      ORDER BY rated_at IS NOT NULL, rated_at, received_at, rating) AS place
+  FROM valid),
+latest AS (
+  SELECT user_id, dest_id, received_at, max(max(place)) OVER (PARTITION BY user_id, dest_id ORDER BY received_at) AS place
+  FROM ordered GROUP BY user_id, dest_id, received_at),
+states AS (
+  SELECT l.user_id, l.dest_id, l.received_at AS valid_from, o.rating, o.rated_at,
+         row_number() OVER w AS state, lag(o.rating) OVER w AS old_rating, lag(o.rated_at) OVER w AS old_rated_at
+  FROM latest l JOIN ordered o USING (user_id, dest_id, place)
+  WINDOW w AS (PARTITION BY l.user_id, l.dest_id ORDER BY l.received_at))
+SELECT user_id, dest_id, valid_from, lead(valid_from) OVER (PARTITION BY user_id, dest_id ORDER BY valid_from) AS valid_to,
+       rating, rated_at
+FROM states WHERE state = 1 OR rating <> old_rating OR rated_at IS DISTINCT FROM old_rated_at"""
+
+BUILD_TRAINING_FEATURES_SQL = f"""WITH {_VALID},
+r AS (
+  SELECT *, row_number() OVER () AS row_id, greatest(rated_at, received_at) AS known, CAST(round(rating * 10) AS BIGINT) AS t
+  FROM (SELECT DISTINCT user_id, dest_id, rating, rated_at, received_at, source FROM valid WHERE rated_at IS NOT NULL)),
+c AS (SELECT dest_id, list(DISTINCT lower(trim(category))) AS labels FROM destination_categories GROUP BY dest_id),
+traveler AS (
+  SELECT x.row_id, count(*) AS n, sum(y.t) AS t,
+         count(*) FILTER (list_has_any(a.labels, b.labels)) AS taste_n, sum(y.t) FILTER (list_has_any(a.labels, b.labels)) AS taste_t
+  FROM r x JOIN r y ON x.user_id = y.user_id AND y.known < x.rated_at
+  LEFT JOIN c a ON a.dest_id = x.dest_id LEFT JOIN c b ON b.dest_id = y.dest_id GROUP BY x.row_id),
+dest AS (
+  SELECT x.row_id, count(*) AS n, sum(y.t) AS t
+  FROM r x JOIN r y ON x.dest_id = y.dest_id AND y.known < x.rated_at GROUP BY x.row_id)
+SELECT user_id, dest_id, rating, rated_at,
+       coalesce(u.n, 0) AS traveler_num, u.t / (10.0 * u.n) AS traveler_avg,
+       coalesce(d.n, 0) AS dest_num, d.t / (10.0 * d.n) AS dest_avg,
+       coalesce(taste_n, 0) AS taste_num, CASE WHEN taste_n > 0 THEN taste_t / (10.0 * taste_n) END AS taste_avg
+FROM r LEFT JOIN traveler u USING (row_id) LEFT JOIN dest d USING (row_id)"""
+
 ORACLE_SQL = {
     "merge_duplicate_destinations": MERGE_DUPLICATE_DESTINATIONS_SQL,
     "recommend_nearby_destinations": RECOMMEND_NEARBY_DESTINATIONS_SQL,
+    "rating_versions": RATING_VERSIONS_SQL,
+    "build_training_features": BUILD_TRAINING_FEATURES_SQL,
     "also_liked_destinations": ALSO_LIKED_DESTINATIONS_SQL,
     "explain_recommendations": EXPLAIN_RECOMMENDATIONS_SQL,
     "compare_recommenders": COMPARE_RECOMMENDERS_SQL,

@@ -15,9 +15,11 @@ from roamlens.operators import (
     categories,
     co_likes,
     factors,
+    fair_scores,
     feed_reports,
     fold_in,
     geography,
+    history,
     list_quality,
     names,
     profile,
@@ -314,6 +316,11 @@ def incremental_destination_stats(spark: SparkSession, base_dir: str) -> DataFra
     return merges.incremental_destination_stats(spark, Tables(spark, base_dir).ratings, root)
 
 
+def rating_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of all past states of the current ratings; any of them can be restored from it."""
+    return stored(history.rating_versions(Tables(spark, base_dir).ratings), "rating-versions")
+
+
 def _stream_settings(spark: SparkSession, label: str) -> streams.StreamSettings:
     root = new_work_dir(spark, label)
     return streams.StreamSettings(output_root=f"{root}/out", checkpoint_root=f"{root}/checkpoints")
@@ -468,6 +475,19 @@ def retrain_and_promote_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrain.retrain_and_promote(spark, t.ratings, store)
 
 
+def build_training_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the training table of rating predictors: ratings beside what was known before each."""
+    t = Tables(spark, base_dir)
+    return stored(history.training_features(t.ratings, t.destination_categories), "training-features")
+
+
+def fair_destination_scores(spark: SparkSession, base_dir: str, reg_param: float = 0.1) -> DataFrame:
+    """Score destinations as if the same travelers had rated them all; write the travelers' deviations."""
+    scores, travelers = fair_scores.fair_scores(_valid(Tables(spark, base_dir)), reg_param)
+    travelers.write.parquet(f"{new_work_dir(spark, 'fair-scores')}/travelers")
+    return scores
+
+
 def also_liked_destinations(spark: SparkSession, base_dir: str, k: int = 5, min_both: int = 5) -> DataFrame:
     t = Tables(spark, base_dir)
     return co_likes.also_liked(recommend.liked_destinations(_valid(t), t.destinations), t.destinations, k, min_both)

@@ -21,6 +21,7 @@ ODD_TABLE_JOBS = [
     "validate_ratings", "quarantine_ratings", "dedupe_exact_ratings", "orphan_ratings", "dataset_counts",
     "destination_rating_stats", "traveler_history", "upsert_ratings", "incremental_destination_stats",
     "recommend_unseen", "popular_unseen_recommendations", "split_summary", "category_rating_stats",
+    "rating_versions", "build_training_features",
 ]
 
 
