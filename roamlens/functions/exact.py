@@ -47,11 +47,10 @@ def mean_of_tenths(tenths_sum: str | Column, count: str | Column, decimals: int
 
 
 def round_half_up(value: str | Column, decimals: int) -> Column:
-    """Half-up rounding of a double by way of its exact decimal expansion.
+    """Half-up rounding of a double as it is written in decimal.
 
-    Every finite double is an exact binary fraction; casting it to a wide
-    decimal keeps enough digits that the tie test is decided on the true
-    value for the magnitudes used here (scores and similarities).
+    Spark casts a double by its shortest decimal form, so 2.675 rounds to
+    2.68 although the nearest binary fraction lies just below the tie.
     """
     v = _c(value)
     exact = v.cast("decimal(38,18)")

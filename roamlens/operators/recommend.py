@@ -307,6 +307,23 @@ def category_coverage(pairs: DataFrame, destination_categories: DataFrame) -> Da
 ANY_CATEGORY = "any"
 
 
+def best_rated_positions(lists: DataFrame) -> DataFrame:
+    """Adds `pos`, the place of each destination in its category's list.
+
+    The best exact mean comes first, then more ratings, then the smaller id.
+    Destinations are ordered among those whose mean agrees in the first digits;
+    how many lie above comes from counts, so no task sorts a whole list.
+    """
+    mean = F.col("_t") / F.col("num_ratings")
+    lists = lists.withColumn("_level", F.floor(mean * 100))
+    above = Window.partitionBy("category").orderBy(F.col("_level").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = lists.groupBy("category", "_level").agg(F.count(F.lit(1)).alias("_m"))
+    levels = levels.select("category", "_level", F.coalesce(F.sum("_m").over(above), F.lit(0)).alias("_above"))
+    inside = Window.partitionBy("category", "_level").orderBy(mean.desc(), F.col("num_ratings").desc(), "dest_id")
+    ranked = lists.withColumn("_at", F.row_number().over(inside)).join(levels, ["category", "_level"])
+    return ranked.withColumn("pos", F.col("_above") + F.col("_at")).drop("_level", "_above", "_at")
+
+
 def cold_start_recommendations(
     valid: DataFrame,
     feed: DataFrame,
@@ -333,14 +350,12 @@ def cold_start_recommendations(
         .agg(F.count(F.lit(1)).alias("num_ratings"), F.sum(tenths("rating")).alias("_t"))
         .filter(F.col("num_ratings") >= F.lit(min_ratings))
     )
+    stats = stored(stats, "destination-means")
     lists = stats.join(memberships(destination_categories), "dest_id").unionByName(
         stats.withColumn("category", F.lit(ANY_CATEGORY))
     )
-    order = Window.partitionBy("category").orderBy(
-        (F.col("_t") / F.col("num_ratings")).desc(), F.col("num_ratings").desc(), F.col("dest_id").asc()
-    )
     listed = lists.select(F.col("category").alias("listed")).distinct()
-    lists = lists.withColumn("pos", F.row_number().over(order))
+    lists = stored(best_rated_positions(lists), "best-rated")
     cold = (
         travelers.join(user_factors.select("user_id"), "user_id", "left_anti")
         .join(listed, F.lower(F.trim(F.col("primary_style"))) == F.col("listed"), "left")

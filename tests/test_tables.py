@@ -143,6 +143,20 @@ def test_reingesting_uploads_adds_nothing(spark, scratch):
     assert (first.accepted.count(), first.rejected.count()) == (2, 1)
     again = ingest_uploads(spark, lines, store, quarantine)
     assert (again.accepted.count(), again.rejected.count()) == (2, 1)
+    # Another file, with a name that folders could not hold as it is, beside a grown old one.
+    more = [("b/ü=1.csv", 1, "7,8,4.0"), ("a.csv", 3, "1,2,3.5"), ("a.csv", 5, "1,3,2.0")]
+    grown = ingest_uploads(spark, spark.createDataFrame(more, lines.schema), store, quarantine)
+    keys = sorted((r.file_name, r.line_no) for r in grown.accepted.collect())
+    assert keys == [("a.csv", 2), ("a.csv", 3), ("a.csv", 5), ("b/ü=1.csv", 1)]
+    assert grown.rejected.count() == 1
+
+
+def test_uploads_without_rejected_lines(spark, scratch):
+    from roamlens.plans.ingest import ingest_uploads
+
+    lines = spark.createDataFrame([("a.csv", 1, "1,2,3.5")], "file_name string, line_no int, line string")
+    result = ingest_uploads(spark, lines, os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
+    assert (result.accepted.count(), result.rejected.count()) == (1, 0)
 
 
 def test_stream_stopped_midway_resumes_to_the_same_tables(spark, scratch):
