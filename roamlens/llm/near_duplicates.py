@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.llm.text_arrays import SpanHasher, mix, scans, word_spans, word_windows
@@ -207,25 +207,50 @@ def groups_of(members: DataFrame) -> DataFrame:
     return once.select("key", "pivot", F.ceil(F.col("shingles") / GROUP_SHINGLES).cast("int").alias("blocks"))
 
 
-def dealt(members: DataFrame, groups: DataFrame, pairs: bool) -> DataFrame:
+def cut(shingles: Column) -> Column:
+    """Number of blocks for so many shingles."""
+    return F.greatest(F.lit(1), F.ceil(shingles / GROUP_SHINGLES)).cast("int")
+
+
+def dealt(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the groups, one key per block.
 
     A large group is cut into blocks, each with the group's smallest member
-    added, which joins most copies.  With `pairs` every two blocks of such a
-    group meet, for those that are still apart.
+    added, which joins most copies.
     """
     block = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks")).cast("int")
-    rows = members.join(groups, "key").withColumn("block", block)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    if pairs:
-        rows = rows.where("blocks > 1").withColumn("other", F.explode(every)).where("other <> block")
-        meeting = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
-        return rows.select(meeting.alias("key"), "doc_id")
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array("block"))
-    rows = rows.withColumn("block", F.explode(blocks))
+    blocks = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(block))
+    rows = members.join(groups, "key").withColumn("block", F.explode(blocks))
     return rows.select(F.xxhash64("key", "block").alias("key"), "doc_id")
 
 
+def meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """What is still apart in groups of several blocks, one key per meeting.
+
+    The largest component of a group stays in its blocks, since its members are
+    connected.  The others are strays: each block of theirs visits each block
+    of that component and each other block of strays.  So a million copies with
+    a few strays are sent once, not once per block.
+    """
+    rows = members.join(groups.where("blocks > 1").select("key"), "key")
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max_by(F.struct("component", "size"), F.struct("n", "component")).alias("home")
+    sizes = parts.groupBy("key").agg(largest, F.sum("size").alias("size")).select(
+        "key", F.col("home.component").alias("home"), cut(F.col("home.size")).alias("blocks"), cut(F.col("size") - F.col("home.size")).alias("strays")
+    )
+    rows = rows.join(sizes, "key").withColumn("at_home", F.col("component") == F.col("home"))
+    own, other = F.when(F.col("at_home"), F.col("blocks")).otherwise(F.col("strays")), F.col("other")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(2)), own).cast("int"))
+    visited = F.when(F.col("at_home"), F.col("strays")).otherwise(F.col("blocks"))
+    across = rows.withColumn("other", F.explode(F.sequence(F.lit(0), visited - 1)))
+    home, stray = (F.when(F.col("at_home") == side, F.col("block")).otherwise(other) for side in (True, False))
+    across = across.select(F.xxhash64("key", F.lit(0), home, stray).alias("key"), "doc_id")
+    among = rows.where("not at_home").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strays") - 1)))
+    among = among.where("strays = 1 or other <> block")
+    return across.union(among.select(F.xxhash64("key", F.lit(1), F.least("block", "other"), F.greatest("block", "other")).alias("key"), "doc_id"))
+
+
 def link_near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -263,7 +288,8 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
             groups = stored(groups_of(rows), "groups")
             if pairs and groups.where("blocks > 1").isEmpty():
                 continue
-            found = stored(links_within(dealt(rows, groups, pairs), sets), "found")
+            met = meetings(rows, groups) if pairs else dealt(rows, groups)
+            found = stored(links_within(met, sets), "found")
             links = found if links is None else links.union(found)
             known = components(links)
     return (
