@@ -35,8 +35,8 @@ PAGE = (1 << 12, 1 << 16, 64, 64, 64, 64)
 FIRST = np.cumsum((0, *TEXT, *PAGE))
 # Occurrences without a leaning that are added to each cell, so that rare features weigh little.
 NEUTRAL = 2.0
-# Parts in which the counts of all tasks are added up.
-PARTS = 16
+# Parts in which the counts of all tasks are added up, and branches that add up some tasks each before.
+PARTS, BRANCHES = 16, 256
 ACCEPTED_FROM = 0.5
 
 Features = list[tuple[np.ndarray, np.ndarray]]
@@ -173,11 +173,15 @@ def count_cells(documents: DataFrame, labels: Labels, model: Model | None = None
         total = np.zeros(cells, np.int64)
         for part in table["counts"]:
             total += np.frombuffer(codec.decompress(part.as_buffer(), cells * 8), np.int64)
-        return pa.table([table["part"][:1], pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+        packed = pa.Codec("zstd", 1).compress(total.tobytes(), asbytes=True)
+        return pa.table([table["part"][:1], table["cells"][:1], pa.array([packed], pa.binary())], ["part", "cells", "counts"])
 
     rows = documents.select("lang", "source", "text", F.col("doc_id").cast("long"))
-    rows = rows.mapInArrow(run, "part int, cells int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
-    found = b"".join(r["counts"] for r in sorted(rows.collect()))
+    sums = "part int, cells int, counts binary"
+    branch = (F.spark_partition_id() % BRANCHES).alias("branch")
+    rows = rows.mapInArrow(run, sums).select("*", branch).groupBy("part", "branch").applyInArrow(add, sums)
+    rows = sorted(rows.groupBy("part").applyInArrow(add, sums).collect())
+    found = b"".join(pa.Codec("zstd").decompress(r["counts"], r["cells"] * 8, asbytes=True) for r in rows)
     return np.frombuffer(found, np.int64).reshape(2, -1) if found else np.zeros((2, FIRST[-1]), np.int64)
 
 
