@@ -4,13 +4,16 @@ Tasks get Arrow batches; the texts of a batch lie in one byte buffer, which
 NumPy scans without making a Python string per text.  White space means the
 six ASCII characters space, tab, line feed, vertical tab, form feed and
 carriage return; every other run of characters is a word.  Hashes are 64-bit
-fingerprints: a polynomial over the bytes, mixed at the end.
+fingerprints: a polynomial over the bytes, mixed at the end.  Modulo 2^64 some
+regular strings of 1,024 bytes and more have equal polynomials, so long spans
+get a digest instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 # Bytes scanned at once; a longer text is scanned alone.
 SCAN_BYTES = 1 << 19
+# Spans of more bytes than this are digested.
+LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, size=256, dtype=np.uint64)
 
@@ -89,12 +94,17 @@ class SpanHasher:
     """Fingerprints of any byte spans of one buffer, from running sums."""
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         self.forward, self.back = _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self.forward[: len(data)], dtype=np.uint64, out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        found = mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        for k in np.flatnonzero(ends - starts > LONG_SPAN):
+            digest = blake2b(np.ascontiguousarray(self.data[starts[k] : ends[k]]), digest_size=8).digest()
+            found[k] = int.from_bytes(digest, "little")
+        return found
 
 
 def word_windows(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
