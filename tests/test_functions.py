@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from roamlens.functions.draws import draw_u32
 from roamlens.functions.exact import mean_of_tenths, ratio_half_up
+from roamlens.functions.fast_draws import IdDraws
 from roamlens.functions.grading import rmse_grade
 from roamlens.functions.ratings import is_valid_rating, reject_reason
 
@@ -81,3 +83,14 @@ def test_ratio_half_up_matches_exact_fractions(spark):
         return (-units if num < 0 else units) / 10**places
 
     assert got == [half_up(n, d) for n, d in pairs]
+
+
+def test_draws_of_a_whole_catalogue_equal_single_draws():
+    import hashlib
+
+    ids = np.array([-12, 0, 7, 42, 999, 1000, 123456789, 2**62])
+    catalogue = IdDraws(ids)
+    # Prefixes end at each place in a word; the last is too long for one block.
+    for prefix in ("42:pick:7:", "42:pick:12:", "42:pick:123:", "42:pick:1234:", "1" * 60 + ":pick:7:"):
+        expected = [int(hashlib.md5(f"{prefix}{i}".encode()).hexdigest()[:8], 16) for i in ids]
+        assert catalogue.draws(prefix.encode()).tolist() == expected
