@@ -35,7 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Traveler rows per block and destination rows per chunk (upper bounds).
 USER_BLOCK_ROWS = 200_000
-ITEM_CHUNK_ROWS = 50_000
+ITEM_CHUNK_ROWS = 300_000
+# Items per box and users scored together (upper bounds).
+BOX_ROWS = 64
+USERS_AT_ONCE = 256
 # Scoring groups per core when the tables are small.
 GROUPS_PER_CORE = 4
 # Excluded pairs per group (upper bound on average; hashing spreads them evenly).
@@ -84,55 +87,122 @@ def select_top_k(key: np.ndarray, k: int):
     return rows[keep], cols[keep], rank[keep]
 
 
+def neighbourhoods(vecs: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in groups of at most `size` near vectors, halved again and again where they are widest."""
+    parts, done = [np.arange(len(vecs))], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= size:
+            done.append(part)
+            continue
+        inside = vecs[part]
+        half = len(part) // 2
+        order = np.argpartition(inside[:, np.argmax(np.ptp(inside, axis=0))], half)
+        parts += [part[order[:half]], part[order[half:]]]
+    return done
+
+
+class Catalogue:
+    """Item vectors in boxes, so that the best items of near users are found without scoring all.
+
+    No item scores above the best corner of its box.  Boxes whose bound lies
+    below a score that enough items are known to reach are left out.
+    """
+
+    def __init__(self, vecs: np.ndarray):
+        self.vecs = vecs
+        boxes = neighbourhoods(vecs, BOX_ROWS)
+        self.order = np.concatenate(boxes)
+        self.sizes = np.array([len(box) for box in boxes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        low, high = (f.reduceat(vecs[self.order], self.starts, axis=0) for f in (np.minimum, np.maximum))
+        self.corners = np.hstack([high, low]).T.copy()
+        self.largest = np.abs(vecs).max(axis=0)
+
+    def _rows(self, boxes: np.ndarray) -> np.ndarray:
+        inside = np.zeros(len(self.sizes), dtype=bool)
+        inside[boxes] = True
+        return np.sort(self.order[np.repeat(inside, self.sizes)])
+
+    def worth_scoring(self, users: np.ndarray, wanted: int, slack: float) -> np.ndarray:
+        """Rows, ascending, that hold the `wanted` best items of each user and all within `slack` of them."""
+        if wanted * 2 >= len(self.vecs) or len(self.sizes) == 1:
+            return np.arange(len(self.vecs))
+        bounds = np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ self.corners
+        # The boxes that promise most to someone, and enough further ones.
+        promising = np.argsort(-bounds.max(axis=0), kind="stable")
+        enough = 1 + np.searchsorted(np.cumsum(self.sizes[promising]), 2 * wanted)
+        first = self._rows(np.union1d(promising[:enough], np.argmax(bounds, axis=1)))
+        reached = np.empty(len(users))
+        step = max(1, MAX_CELLS // len(first))
+        for start in range(0, len(users), step):
+            scores = users[start : start + step] @ self.vecs[first].T
+            reached[start : start + step] = np.partition(scores, len(first) - wanted, axis=1)[:, len(first) - wanted]
+        # Sums of products differ in their last digits with the order of adding.
+        reached -= slack + 1e-9 * (np.abs(users) @ self.largest)
+        return self._rows(np.flatnonzero((bounds >= reached[:, None]).any(axis=0)))
+
+
+def _finite(ids: pd.Series, features: pd.Series):
+    """Ids and vectors of the rows whose vectors are finite; others have no score."""
+    vectors = _stack(features.to_numpy())
+    finite = np.isfinite(vectors).all(axis=1)
+    return ids.to_numpy(dtype=np.int64)[finite], vectors[finite]
+
+
 def _group_top_k(k: int, cosine: bool, tie_decimals: int | None):
+    slack = 0.0 if tie_decimals is None else 2 * 10.0**-tie_decimals
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({c: [] for c in ["_uid", "_rank", "_iid", "_score", "_key"]})
         vec_rows = left[left["_f"].notna()]
         seen_rows = left[left["_seen"].notna()]
+        if vec_rows.empty or right.empty or k <= 0:
+            return empty
+        uids, users = _finite(vec_rows["_uid"], vec_rows["_f"])
         items = right.sort_values("_iid", kind="stable")
-        if vec_rows.empty or items.empty:
-            return pd.DataFrame({c: [] for c in ["_uid", "_rank", "_iid", "_score", "_key"]})
-        uids = vec_rows["_uid"].to_numpy(dtype=np.int64)
-        users = _stack(vec_rows["_f"].to_numpy())
-        iids = items["_iid"].to_numpy(dtype=np.int64)
-        vecs = _stack(items["_f"].to_numpy())
+        iids, vecs = _finite(items["_iid"], items["_f"])
+        unorm, inorm = np.ones(len(users)), np.ones(len(vecs))
         if cosine:
-            unorm = np.sqrt((users * users).sum(axis=1))
-            inorm = np.sqrt((vecs * vecs).sum(axis=1))
-
-        seen_r = seen_c = None
-        if not seen_rows.empty:
-            user_index = pd.Index(uids)
-            r = user_index.get_indexer(seen_rows["_uid"].to_numpy(dtype=np.int64))
-            s_ids = seen_rows["_seen"].to_numpy(dtype=np.int64)
-            c = np.searchsorted(iids, s_ids)
-            c_clip = np.minimum(c, len(iids) - 1)
-            ok = (r >= 0) & (c < len(iids)) & (iids[c_clip] == s_ids)
-            seen_r, seen_c = r[ok], c[ok]
+            unorm, inorm = np.sqrt((users * users).sum(axis=1)), np.sqrt((vecs * vecs).sum(axis=1))
+            uids, users, unorm = uids[unorm > 0], users[unorm > 0], unorm[unorm > 0]
+            iids, vecs, inorm = iids[inorm > 0], vecs[inorm > 0], inorm[inorm > 0]
+        if len(uids) == 0 or len(iids) == 0:
+            return empty
+        catalogue = Catalogue(vecs / inorm[:, None])
+
+        # Near users are scored together, but apart from those with many more excluded items.
+        r = pd.Index(uids).get_indexer(seen_rows["_uid"].to_numpy(dtype=np.int64))
+        c = pd.Index(iids).get_indexer(seen_rows["_seen"].to_numpy(dtype=np.int64))
+        r, c = r[(r >= 0) & (c >= 0)], c[(r >= 0) & (c >= 0)]
+        wanted = np.minimum(k + np.bincount(r, minlength=len(uids)), len(iids))
+        level = np.log2(np.maximum(wanted, BOX_ROWS)).astype(int)
+        batches = []
+        for some in (np.flatnonzero(level == x) for x in np.unique(level)):
+            batches += [some[near] for near in neighbourhoods(users[some] / unorm[some, None], USERS_AT_ONCE)]
+        by_user = np.argsort(r, kind="stable")
+        r, c = r[by_user], c[by_user]
 
         out = []
-        step = max(1, MAX_CELLS // max(1, len(iids)))
-        for start in range(0, len(uids), step):
-            stop = min(len(uids), start + step)
-            scores = users[start:stop] @ vecs.T
-            if cosine:
-                scores = scores / (unorm[start:stop, None] * inorm[None, :])
-            key = np.round(scores, tie_decimals) if tie_decimals is not None else scores.copy()
-            if seen_r is not None:
-                sel = (seen_r >= start) & (seen_r < stop)
-                key[seen_r[sel] - start, seen_c[sel]] = -np.inf
-            rr, cc, rank = select_top_k(key, k)
-            out.append(
-                pd.DataFrame(
-                    {
-                        "_uid": uids[start:stop][rr],
-                        "_rank": rank.astype(np.int32),
-                        "_iid": iids[cc],
-                        "_score": scores[rr, cc],
-                        "_key": key[rr, cc],
-                    }
-                )
-            )
-        return pd.concat(out, ignore_index=True)
+        for batch in batches:
+            cols = catalogue.worth_scoring(users[batch] / unorm[batch, None], wanted[batch].max(), slack)
+            step = max(1, MAX_CELLS // len(cols))
+            for start in range(0, len(batch), step):
+                some = batch[start : start + step]
+                scores = users[some] @ vecs[cols].T
+                if cosine:
+                    scores /= unorm[some, None] * inorm[None, cols]
+                key = np.round(scores, tie_decimals) if tie_decimals is not None else scores.copy()
+                first, last = np.searchsorted(r, some), np.searchsorted(r, some, side="right")
+                row = np.repeat(np.arange(len(some)), last - first)
+                at = np.arange(len(row)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
+                col = np.minimum(np.searchsorted(cols, c[at]), len(cols) - 1)
+                there = cols[col] == c[at]
+                key[row[there], col[there]] = -np.inf
+                rr, cc, rank = select_top_k(key, k)
+                out.append((uids[some][rr], rank, iids[cols[cc]], scores[rr, cc], key[rr, cc]))
+        found = dict(zip(empty.columns, map(np.concatenate, zip(*out))))
+        return pd.DataFrame(found).astype({"_rank": np.int32})
 
     return run
 

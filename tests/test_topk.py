@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from roamlens.operators import topk
 from roamlens.operators.recommend import cold_start_recommendations, popular_unseen, similar_destinations
 from roamlens.operators.topk import select_top_k, top_k_pairs
 
@@ -41,6 +42,31 @@ def test_top_k_matches_brute_force(spark):
         assert got == expected
 
 
+def test_lists_are_exact_where_few_destinations_are_scored():
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(700, 4)), rng.normal(size=(5000, 4)).round(1)
+    items[::7] = items[3]  # many equal vectors
+    items[11] = np.nan
+    seen = np.unique(np.r_[rng.integers(0, 700 * 5000, 3000), np.arange(4990)], axis=0)  # the first user rated nearly all
+    left = pd.DataFrame({"_uid": np.r_[np.arange(700), seen // 5000], "_f": [*users, *[None] * len(seen)]})
+    left["_seen"] = np.r_[np.full(700, np.nan), seen % 5000]
+    right = pd.DataFrame({"_iid": np.arange(5000), "_f": list(items)})
+    lengths = np.linalg.norm(users, axis=1)[:, None] * np.linalg.norm(items, axis=1)
+    with np.errstate(invalid="ignore"):
+        cosines = users @ items.T / lengths
+    for cosine, scores in ((False, users @ items.T), (True, cosines)):
+        key = np.nan_to_num(np.round(scores, 9), nan=-np.inf)
+        key[seen // 5000, seen % 5000] = -np.inf
+        best = np.argsort(-key, axis=1, kind="stable")[:, :6]
+        got = topk._group_top_k(6, cosine, 9)(left, right).sort_values(["_uid", "_rank"])
+        assert got["_iid"].tolist() == best.ravel().tolist()
+
+    near = users[topk.neighbourhoods(users, 50)[0]]
+    assert len(topk.Catalogue(np.delete(items, 11, axis=0)).worth_scoring(near, 6, 0.0)) < 2500
+
+
 def test_exclusions_are_exact_and_lists_shrink(spark):
     users, udf = _factors(spark, range(1, 11), "user_id", 3)
     items, idf = _factors(spark, range(1, 8), "dest_id", 4)
@@ -104,8 +130,6 @@ def test_personalized_plan_can_keep_rated_destinations(spark):
 
 def test_many_rated_pairs_make_more_groups(spark, monkeypatch):
     """Few travelers with very many rated pairs: groups follow the pairs, and the lists stay exact."""
-    from roamlens.operators import topk
-
     users, udf = _factors(spark, range(1, 5), "user_id", 10)
     items, idf = _factors(spark, range(1, 60), "dest_id", 11)
     rated = {(u, i) for u in range(1, 5) for i in range(1, 60) if (u + i) % 5}
