@@ -132,3 +132,17 @@ def test_unseen_recommendations_from_a_fresh_model(spark):
     for r in sorted(recs, key=lambda r: (r["user_id"], r["rank"])):
         by_user.setdefault(r["user_id"], []).append(r["predicted_rating"])
     assert by_user and all(len(v) <= 5 and all(a >= b for a, b in zip(v, v[1:])) for v in by_user.values())
+
+
+def test_fewer_destination_blocks_train_the_same_model(spark):
+    from pyspark.ml.recommendation import ALS
+
+    rows = [(u, d, 1.0 + (u * d) % 9 / 2) for u in range(40) for d in range(30) if (u + d) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, dest_id long, rating double")
+    estimator = als._estimator(4, 0.1, 10, 42, 6)
+    assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == (6, 2)
+    plain = ALS(rank=4, regParam=0.1, maxIter=10, seed=42, userCol="user_id", itemCol="dest_id", ratingCol="rating", numUserBlocks=6, numItemBlocks=6)
+    expected = {r["id"]: r["features"] for r in plain.fit(als.training_rows(ratings)).itemFactors.collect()}
+    got = {r["id"]: r["features"] for r in als.train_als(ratings, 4, 0.1, 10, blocks=6).itemFactors.collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(x - y) < 1e-3 for i in got for x, y in zip(got[i], expected[i]))
