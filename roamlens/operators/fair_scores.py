@@ -15,6 +15,7 @@ the last two states take far fewer turns than plain repetition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,19 @@ from roamlens.operators.joins import broadcast_if_small
 from roamlens.sources.workspace import stored
 
 
+def kept_by_traveler(pairs: DataFrame) -> DataFrame:
+    """The rows, persisted by traveler and in order, so that sums and joins by traveler shuffle nothing."""
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(partitions, "user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fair_scores(valid: DataFrame, reg_param: float = 0.1, tolerance: float = 1e-5) -> tuple[DataFrame, DataFrame]:
     """Scores per destination, and each traveler's deviation (user_id, num_ratings, deviation).
 
     Destinations have num_ratings, avg_rating (their plain mean) and
     fair_rating, which is m + b to within `tolerance` and not clipped to the
     scale.  Repeated ratings count each time.  Ratings are first summed per
-    traveler and destination; each turn shuffles only these sums.
+    traveler and destination, and each turn shuffles only sums per destination.
     """
     if reg_param <= 0:
         raise ValueError("reg_param must be positive: without it the deviations are not unique")
@@ -39,7 +46,9 @@ def fair_scores(valid: DataFrame, reg_param: float = 0.1, tolerance: float = 1e-
     count, total = pairs.agg(F.sum("n"), F.sum("t")).first()
     mean = total / (10 * count) if count else 0.0
 
-    def best(key: str, other: str, known: DataFrame) -> DataFrame:
+    kept = kept_by_traveler(pairs)
+
+    def best(key: str, other: str, known: DataFrame, pairs: DataFrame = kept) -> DataFrame:
         """Deviations of one side, given those of the other."""
         rest = F.col("t") / 10 - F.col("n") * (F.col("deviation") + mean)
         sums = pairs.join(known.select(other, "deviation"), other).groupBy(key)
@@ -51,7 +60,7 @@ def fair_scores(valid: DataFrame, reg_param: float = 0.1, tolerance: float = 1e-
     state = stored(scores.select("dest_id", "avg_rating", F.lit(0.0).alias("deviation"), F.lit(0.0).alias("before")), "deviations")
     weight = 1.0
     while True:
-        travelers = best("user_id", "dest_id", broadcast_if_small(state))
+        travelers = best("user_id", "dest_id", broadcast_if_small(state.select("dest_id", "deviation")))
         found = best("dest_id", "user_id", travelers).withColumnRenamed("deviation", "found")
         change = F.col("found") - F.col("deviation")
         ahead = weight * (step * change + F.col("deviation") - F.col("before")) + F.col("before")
@@ -60,6 +69,7 @@ def fair_scores(valid: DataFrame, reg_param: float = 0.1, tolerance: float = 1e-
             break
         state = turn.select("dest_id", "avg_rating", F.col("ahead").alias("deviation"), F.col("deviation").alias("before"))
         weight = 1 / (1 - spread**2 / 2) if weight == 1.0 else 1 / (1 - spread**2 * weight / 4)
+    kept.unpersist()
     fair = turn.select("dest_id", "num_ratings", "avg_rating", (F.col("found") + mean).alias("fair_rating"))
     final = turn.select("dest_id", F.col("found").alias("deviation"))
-    return fair, best("user_id", "dest_id", broadcast_if_small(final))
+    return fair, best("user_id", "dest_id", broadcast_if_small(final), pairs)

@@ -98,3 +98,18 @@ def test_fair_scores_solve_the_least_squares_problem(spark):
     assert scores[99].avg_rating == 1.0
     found = {r.user_id: r.deviation for r in travelers.collect()}
     np.testing.assert_allclose([found[u] for u in users], best[:len(users)], atol=1e-5)
+
+
+def test_sums_and_joins_by_traveler_do_not_shuffle_the_kept_pairs(spark, capsys):
+    from roamlens.operators.fair_scores import kept_by_traveler
+
+    pairs = spark.createDataFrame([(u, d, 1) for u in range(20) for d in range(5)], "user_id long, dest_id long, n long")
+    kept = kept_by_traveler(pairs)
+    sums = kept.groupBy("user_id").agg({"n": "sum"}).hint("merge")
+    joined = kept.join(sums, "user_id")
+    assert joined.count() == 100
+    capsys.readouterr()
+    joined.explain()
+    above = [line for line in capsys.readouterr().out.split("\n") if "Exchange" in line]
+    assert all("REPARTITION_BY_NUM" in line for line in above)  # only the one that was made when they were kept
+    kept.unpersist()
