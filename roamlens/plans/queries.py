@@ -463,7 +463,8 @@ def recommend_for_new_travelers(spark: SparkSession, base_dir: str, k: int = 5)
     t = Tables(spark, base_dir)
     vectors = stored(fold_in.fold_in(_valid(t), t.traveler_factors, t.destination_factors), "new-traveler-factors")
     items = recommend.catalogue_items(t.destination_factors, t.destinations)
-    picks = top_k_pairs(vectors, items, k, exclude=t.ratings.select("user_id", "dest_id"), tie_decimals=9)
+    rated = t.ratings.select("user_id", "dest_id").join(vectors.select("user_id"), "user_id", "left_semi")
+    picks = top_k_pairs(vectors, items, k, exclude=rated, tie_decimals=9)
     return picks.join(t.destinations.select("dest_id", "name"), "dest_id").select("user_id", "rank", "dest_id", "name", "score")
 
 

@@ -113,3 +113,22 @@ def test_a_stopped_deletion_goes_on_where_it_was(spark, scratch):
     assert [tuple(r) for r in erasure.erase_travelers(spark, stopped, [10, 555], "a").collect()] == report
     again = erasure.erase_travelers(spark, stopped, [10, 555], "b").collect()
     assert [tuple(r) for r in again] == [("ratings", 0, 2), ("upload_lines", 0, 5)]
+
+
+def test_only_ratings_of_new_travelers_are_excluded_from_their_lists(spark, monkeypatch):
+    from conftest import data_dir
+    from roamlens.plans import queries
+
+    excluded = []
+
+    def noted(*args, exclude, **options):
+        excluded.append(exclude)
+        return top_k_pairs(*args, exclude=exclude, **options)
+
+    top_k_pairs = queries.top_k_pairs
+    monkeypatch.setattr(queries, "top_k_pairs", noted)
+    base = data_dir("sf0.001")
+    lists = queries.recommend_for_new_travelers(spark, base)
+    known = queries.Tables(spark, base).traveler_factors.select("user_id")
+    assert lists.count() > 0
+    assert excluded[0].count() > 0 and excluded[0].join(known, "user_id", "left_semi").count() == 0
