@@ -60,32 +60,31 @@ def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
-def select_top_k(key: np.ndarray, k: int):
+def select_top_k(scores: np.ndarray, k: int, floors: np.ndarray | None = None, tie_decimals: int | None = None):
     """Row-wise top k of a score matrix whose columns are in ascending id order.
 
     Excluded cells hold -inf.  Returns (row, column, rank) arrays with
-    ranks 1..k per row; equal keys keep column order (smaller id first).
+    ranks 1..k per row; equal scores (after rounding, if asked for) keep column
+    order (smaller id first).  `floors` holds a score per row that its k best
+    reach, if known; otherwise it is searched for.
     """
-    m, n = key.shape
+    m, n = scores.shape
     if m == 0 or n == 0 or k <= 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, empty
-    kk = min(k, n)
-    if kk < n:
-        threshold = np.partition(key, n - kk, axis=1)[:, n - kk]
-        mask = key >= threshold[:, None]
+    if floors is None:
+        keys = scores if tie_decimals is None else np.round(scores, tie_decimals)
+        kk = min(k, n)
+        mask = keys >= np.partition(keys, n - kk, axis=1)[:, n - kk, None]
     else:
-        mask = np.ones(key.shape, dtype=bool)
-    mask &= np.isfinite(key)
-    rows, cols = np.nonzero(mask)
-    if rows.size == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    order = np.lexsort((cols, -key[rows, cols], rows))
+        mask = scores >= floors[:, None]
+    rows, cols = np.divmod(np.flatnonzero(mask), n)
+    found = scores[rows, cols]
+    rows, cols, found = (x[np.isfinite(found)] for x in (rows, cols, found))
+    order = np.lexsort((cols, -found if tie_decimals is None else -np.round(found, tie_decimals), rows))
     rows, cols = rows[order], cols[order]
-    starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
-    lengths = np.diff(np.r_[starts, rows.size])
-    rank = np.arange(rows.size) - np.repeat(starts, lengths) + 1
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    rank = np.arange(rows.size) - np.repeat(starts, np.diff(starts, append=rows.size)) + 1
     keep = rank <= k
     return rows[keep], cols[keep], rank[keep]
 
@@ -105,45 +104,83 @@ def neighbourhoods(vecs: np.ndarray, size: int) -> list[np.ndarray]:
     return done
 
 
+def leave_out(scores: np.ndarray, cols: np.ndarray, rows: np.ndarray, items: np.ndarray) -> None:
+    """Set the cells of excluded (row, item) pairs to -inf in scores of the items `cols`, which ascend."""
+    at = np.minimum(np.searchsorted(cols, items), len(cols) - 1)
+    there = cols[at] == items
+    scores[rows[there], at[there]] = -np.inf
+
+
 class Catalogue:
     """Item vectors in boxes, so that the best items of near users are found without scoring all.
 
-    No item scores above the best corner of its box.  Boxes whose bound lies
-    below a score that enough items are known to reach are left out.
+    No item scores above the best corner of its box.  Among vectors of length 1,
+    a score is 1 - distance^2 / 2, so none scores above the nearest point of a
+    ball around its box, which tells much more.  Boxes whose bound lies below a
+    score that enough items are known to reach are left out.
     """
 
-    def __init__(self, vecs: np.ndarray):
+    def __init__(self, vecs: np.ndarray, unit: bool = False):
         self.vecs = vecs
         boxes = neighbourhoods(vecs, BOX_ROWS)
         self.order = np.concatenate(boxes)
         self.sizes = np.array([len(box) for box in boxes])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        low, high = (f.reduceat(vecs[self.order], self.starts, axis=0) for f in (np.minimum, np.maximum))
+        inside = vecs[self.order]
+        low, high = (f.reduceat(inside, self.starts, axis=0) for f in (np.minimum, np.maximum))
         self.corners = np.hstack([high, low]).T.copy()
         self.largest = np.abs(vecs).max(axis=0)
+        self.centres = (low + high) / 2 if unit else None
+        if unit:
+            off = ((inside - np.repeat(self.centres, self.sizes, axis=0)) ** 2).sum(axis=1)
+            self.radii = np.sqrt(np.maximum.reduceat(off, self.starts))
 
     def _rows(self, boxes: np.ndarray) -> np.ndarray:
         inside = np.zeros(len(self.sizes), dtype=bool)
         inside[boxes] = True
         return np.sort(self.order[np.repeat(inside, self.sizes)])
 
-    def worth_scoring(self, users: np.ndarray, wanted: int, slack: float) -> np.ndarray:
-        """Rows, ascending, that hold the `wanted` best items of each user and all within `slack` of them."""
-        if wanted * 2 >= len(self.vecs) or len(self.sizes) == 1:
-            return np.arange(len(self.vecs))
-        bounds = np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ self.corners
-        # The boxes that promise most to someone, and enough further ones.
-        promising = np.argsort(-bounds.max(axis=0), kind="stable")
-        enough = 1 + np.searchsorted(np.cumsum(self.sizes[promising]), 2 * wanted)
-        first = self._rows(np.union1d(promising[:enough], np.argmax(bounds, axis=1)))
-        reached = np.empty(len(users))
+    def _bounds(self, users: np.ndarray) -> np.ndarray:
+        """A score per user and box that no item of the box exceeds."""
+        if self.centres is None:
+            return np.hstack([np.maximum(users, 0), np.minimum(users, 0)]) @ self.corners
+        away = users @ (-2 * self.centres.T)
+        away += (users**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1)
+        np.sqrt(np.maximum(away, 0, out=away), out=away)
+        away -= self.radii
+        np.maximum(away, 0, out=away)
+        return 1 - away * away / 2
+
+    def worth_scoring(
+        self, users: np.ndarray, k: int, slack: float, excluded: tuple | None = None, floors: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Rows, ascending, that hold the k best items of each user and all within `slack` of them.
+
+        `excluded` holds user and item numbers of pairs that don't count, ascending by
+        user.  `floors`, if given, is filled with a score per user that the k best reach.
+        """
+        left_out, items = excluded or (np.zeros(0, dtype=int), np.zeros(0, dtype=int))
+        wanted = k + np.bincount(left_out, minlength=1).max()
+        everything = wanted * 2 >= len(self.vecs) or len(self.sizes) == 1
+        if everything:
+            first = np.arange(len(self.vecs))
+        else:
+            bounds = self._bounds(users)
+            # The boxes that promise most to someone, and enough further ones.
+            promising = np.argsort(-bounds.max(axis=0), kind="stable")
+            enough = 1 + np.searchsorted(np.cumsum(self.sizes[promising]), 2 * wanted)
+            first = self._rows(np.union1d(promising[:enough], np.argmax(bounds, axis=1)))
+        reached = np.empty(len(users)) if floors is None else floors
         step = max(1, MAX_CELLS // len(first))
+        last = max(len(first) - k, 0)
         for start in range(0, len(users), step):
             scores = users[start : start + step] @ self.vecs[first].T
-            reached[start : start + step] = np.partition(scores, len(first) - wanted, axis=1)[:, len(first) - wanted]
+            here = slice(*np.searchsorted(left_out, [start, start + step]))
+            leave_out(scores, first, left_out[here] - start, items[here])
+            reached[start : start + step] = np.partition(scores, last, axis=1)[:, last]
         # Sums of products differ in their last digits with the order of adding.
         reached -= slack + 1e-9 * (np.abs(users) @ self.largest)
-        return self._rows(np.flatnonzero((bounds >= reached[:, None]).any(axis=0)))
+        return first if everything else self._rows(np.flatnonzero((bounds >= reached[:, None]).any(axis=0)))
 
 
 def _finite(ids: pd.Series, features: pd.Series):
@@ -172,14 +209,13 @@ def _group_top_k(k: int, cosine: bool, tie_decimals: int | None):
             iids, vecs, inorm = iids[inorm > 0], vecs[inorm > 0], inorm[inorm > 0]
         if len(uids) == 0 or len(iids) == 0:
             return empty
-        catalogue = Catalogue(vecs / inorm[:, None])
+        catalogue = Catalogue(vecs / inorm[:, None], unit=cosine)
 
         # Near users are scored together, but apart from those with many more excluded items.
         r = pd.Index(uids).get_indexer(seen_rows["_uid"].to_numpy(dtype=np.int64))
         c = pd.Index(iids).get_indexer(seen_rows["_seen"].to_numpy(dtype=np.int64))
         r, c = r[(r >= 0) & (c >= 0)], c[(r >= 0) & (c >= 0)]
-        wanted = np.minimum(k + np.bincount(r, minlength=len(uids)), len(iids))
-        level = np.log2(np.maximum(wanted, BOX_ROWS)).astype(int)
+        level = np.log2(np.maximum(k + np.bincount(r, minlength=len(uids)), BOX_ROWS)).astype(int)
         batches = []
         for some in (np.flatnonzero(level == x) for x in np.unique(level)):
             batches += [some[near] for near in neighbourhoods(users[some] / unorm[some, None], USERS_AT_ONCE)]
@@ -188,22 +224,23 @@ def _group_top_k(k: int, cosine: bool, tie_decimals: int | None):
 
         out = []
         for batch in batches:
-            cols = catalogue.worth_scoring(users[batch] / unorm[batch, None], wanted[batch].max(), slack)
+            first, last = np.searchsorted(r, batch), np.searchsorted(r, batch, side="right")
+            row = np.repeat(np.arange(len(batch)), last - first)
+            item = c[np.arange(len(row)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)]
+            floors = np.empty(len(batch))
+            cols = catalogue.worth_scoring(users[batch] / unorm[batch, None], k, slack, (row, item), floors)
             step = max(1, MAX_CELLS // len(cols))
             for start in range(0, len(batch), step):
                 some = batch[start : start + step]
                 scores = users[some] @ vecs[cols].T
                 if cosine:
                     scores /= unorm[some, None] * inorm[None, cols]
-                key = np.round(scores, tie_decimals) if tie_decimals is not None else scores.copy()
-                first, last = np.searchsorted(r, some), np.searchsorted(r, some, side="right")
-                row = np.repeat(np.arange(len(some)), last - first)
-                at = np.arange(len(row)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
-                col = np.minimum(np.searchsorted(cols, c[at]), len(cols) - 1)
-                there = cols[col] == c[at]
-                key[row[there], col[there]] = -np.inf
-                rr, cc, rank = select_top_k(key, k)
-                out.append((uids[some][rr], rank, iids[cols[cc]], scores[rr, cc], key[rr, cc]))
+                here = slice(*np.searchsorted(row, [start, start + step]))
+                leave_out(scores, cols, row[here] - start, item[here])
+                rr, cc, rank = select_top_k(scores, k, floors[start : start + step], tie_decimals)
+                score = scores[rr, cc]
+                key = score if tie_decimals is None else np.round(score, tie_decimals)
+                out.append((uids[some][rr], rank, iids[cols[cc]], score, key))
         found = dict(zip(empty.columns, map(np.concatenate, zip(*out))))
         return pd.DataFrame(found).astype({"_rank": np.int32})
 

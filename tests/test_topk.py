@@ -67,6 +67,18 @@ def test_lists_are_exact_where_few_destinations_are_scored():
     assert len(topk.Catalogue(np.delete(items, 11, axis=0)).worth_scoring(near, 6, 0.0)) < 2500
 
 
+def test_few_directions_are_compared_for_near_ones():
+    rng = np.random.default_rng(6)
+    directions = rng.uniform(size=(20_000, 4))
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    near = directions[topk.neighbourhoods(directions, 50)[0]]
+    rows = topk.Catalogue(directions, unit=True).worth_scoring(near, 6, 1e-12)
+    assert len(rows) < 3000
+    best = np.argpartition(-(near @ directions.T), 6, axis=1)[:, :6]
+    assert np.isin(best, rows).all()
+    assert len(topk.Catalogue(directions).worth_scoring(near, 6, 1e-12)) > 2 * len(rows)
+
+
 def test_exclusions_are_exact_and_lists_shrink(spark):
     users, udf = _factors(spark, range(1, 11), "user_id", 3)
     items, idf = _factors(spark, range(1, 8), "dest_id", 4)
