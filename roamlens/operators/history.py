@@ -13,7 +13,7 @@ from roamlens.operators.joins import broadcast_if_small
 from roamlens.operators.quality import FEED_COLUMNS
 from roamlens.sources.workspace import stored
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_WEEK = 7 * 24 * 3_600_000_000
 # A destination takes part in one sum per combination of its categories.
 MAX_CATEGORIES = 12
 
@@ -73,18 +73,18 @@ def earlier_sums(events: DataFrame, keys: list[str], carried: list[str]) -> Data
     """For each asking event, the count and tenths of the telling events of its keys with an earlier `at`.
 
     Events have `at` in microseconds, `asks`, and n and t, which are 0 where
-    they ask.  Sums run within a key's hours; each hour starts with the total
-    of the hours before it.  So the events of a hot key are spread over many
-    tasks, and only its hourly totals meet in one.
+    they ask.  Sums run within a key's weeks; each week starts with the total
+    of the weeks before it.  So the events of a hot key are spread over many
+    tasks, and only its weekly totals meet in one.
     """
-    events = events.withColumn("hour", F.floor(F.col("at") / MICROS_PER_HOUR))
-    hours = events.groupBy(*keys, "hour").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-    past = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    opening = hours.select(*keys, "hour", F.sum("n").over(past).alias("n"), F.sum("t").over(past).alias("t")).where("n > 0")
+    events = events.withColumn("week", F.floor(F.col("at") / MICROS_PER_WEEK))
+    weeks = events.groupBy(*keys, "week").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    past = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    opening = weeks.select(*keys, "week", F.sum("n").over(past).alias("n"), F.sum("t").over(past).alias("t")).where("n > 0")
     rows = events.unionByName(opening.withColumn("asks", F.lit(False)), allowMissingColumns=True)
     # The opening total has no time and comes first; at equal times, asking comes before telling.
     order = [F.col("at").asc_nulls_first(), F.col("asks").desc()]
-    running = Window.partitionBy(*keys, "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*keys, "week").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = rows.select(*keys, *carried, "asks", F.sum("n").over(running).alias("n"), F.sum("t").over(running).alias("t"))
     return sums.where("asks").drop("asks")
 
@@ -98,6 +98,9 @@ def training_features(feed: DataFrame, destination_categories: DataFrame) -> Dat
     category.  For the last, sums over combinations of categories are added
     and subtracted in turn (inclusion and exclusion), so that a rating that
     shares several categories counts once and ratings need not meet in pairs.
+
+    Each rating moves twice: to its destination, and with what was found there
+    to its traveler, where it is copied for each combination.
     """
     rows = feed.select(*FEED_COLUMNS).filter(is_valid_rating() & F.col("rated_at").isNotNull()).dropDuplicates()
     combinations = broadcast_if_small(stored(category_combinations(destination_categories), "combinations"))
@@ -105,37 +108,36 @@ def training_features(feed: DataFrame, destination_categories: DataFrame) -> Dat
     rows = stored(
         rows.select("user_id", "dest_id", "rating", "rated_at", F.greatest(given, received).alias("known")), "distinct-ratings"
     )
-    row = ["user_id", "dest_id", "rating", "rated_at"]
-    asking = rows.groupBy(*row).agg(F.count("*").alias("copies"))
-    asking = asking.select(*row, "copies", given.alias("at"), F.lit(True).alias("asks"), F.lit(0).alias("n"), F.lit(0).alias("t"))
-    telling = rows.groupBy("user_id", "dest_id", "known").agg(F.count("*").alias("n"), F.sum(tenths("rating")).alias("t"))
-    telling = telling.withColumnRenamed("known", "at").withColumn("asks", F.lit(False))
-    events = asking.unionByName(telling, allowMissingColumns=True).join(combinations, "dest_id", "left")
-
-    none = F.array().cast("array<string>")
-    scope = "struct<of: string, id: bigint, labels: array<string>>"
-    traveler = F.struct(F.lit("traveler"), "user_id", none).cast(scope)
-    dest = F.struct(F.lit("dest"), "dest_id", none).cast(scope)
-    tastes = F.transform(
-        F.coalesce("combinations", F.array().cast("array<array<string>>")),
-        lambda labels: F.struct(F.lit("taste"), F.col("user_id"), labels).cast(scope),
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    asks = F.struct(given.alias("at"), F.lit(True).alias("asks"), none.alias("n"), none.alias("t"))
+    tells = F.struct(F.col("known").alias("at"), F.lit(False).alias("asks"), one.alias("n"), tenths("rating").cast("long").alias("t"))
+
+    row = ["user_id", "rating", "rated_at", "known"]
+    events = rows.select("dest_id", *row, asks.alias("event")).unionByName(
+        rows.select("dest_id", tells.alias("event")), allowMissingColumns=True
     )
-    events = events.withColumn("scope", F.explode(F.concat(F.array(traveler, dest), tastes)))
-    events = events.select("scope.*", *row, "copies", "at", "asks", "n", "t")
-    sums = earlier_sums(events, ["of", "id", "labels"], [*row, "copies"])
+    found = earlier_sums(events.select("dest_id", *row, "event.*"), ["dest_id"], row)
+    found = found.withColumnsRenamed({"n": "dest_n", "t": "dest_t"})
+
+    # The ratings of a traveler stay together from here on.  No labels stand for all their ratings.
+    own = found.repartition("user_id").join(combinations, "dest_id", "left")
+    every = F.array(F.array().cast("array<string>"))
+    own = own.withColumn("labels", F.explode(F.concat(every, F.coalesce("combinations", F.array().cast("array<array<string>>")))))
+    row = ["user_id", "dest_id", "rating", "rated_at", "dest_n", "dest_t"]
+    own = own.select(*row, "labels", F.explode(F.array(asks, tells)).alias("event")).select(*row, "labels", "event.*")
+    before = Window.partitionBy("user_id", "labels").orderBy("at", F.col("asks").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    sums = own.select(*row, "labels", "asks", F.sum("n").over(before).alias("n"), F.sum("t").over(before).alias("t")).where("asks")
 
+    # Rows that differ in arrival or channel only have the same features, and are each given.
+    whole = F.size("labels") == 0
     sign = F.when(F.size("labels") % 2 == 0, -1).otherwise(1)
-    parts = {"traveler": F.lit(1), "dest": F.lit(1), "taste": sign}
-    totals = [
-        F.coalesce(F.sum(F.when(F.col("of") == of, F.col(c) * by)), F.lit(0)).alias(f"{of}_{c}")
-        for of, by in parts.items()
-        for c in ("n", "t")
-    ]
-    summed = sums.groupBy(*row, "copies").agg(*totals)
+    summed = sums.groupBy(*row).agg(
+        F.count(F.when(whole, 1)).alias("copies"),
+        *[F.sum(F.when(whole, F.col(c)).otherwise(0)).alias(f"traveler_{c}") for c in ("n", "t")],
+        *[F.sum(F.when(whole, 0).otherwise(F.col(c) * sign)).alias(f"taste_{c}") for c in ("n", "t")],
+    )
     columns = []
-    for of in parts:
-        number = F.col(f"{of}_n")
-        columns.append(number.cast("long").alias(f"{of}_num"))
-        columns.append(F.when(number > 0, F.col(f"{of}_t") / (number * 10)).alias(f"{of}_avg"))
-    # Rows that differ in arrival or channel only have the same features, and are each given.
-    return summed.select(*row, *columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    for of in ("traveler", "dest", "taste"):
+        n, t = (F.col(f"{of}_{c}") if of == "dest" else F.expr(f"{of}_{c} div copies") for c in ("n", "t"))
+        columns += [n.alias(f"{of}_num"), F.when(n > 0, t / (n * 10)).alias(f"{of}_avg")]
+    return summed.select(*row[:4], *columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")

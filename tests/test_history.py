@@ -70,6 +70,15 @@ def test_features_know_only_what_came_before(spark):
     assert sorted(got) == sorted(want)
 
 
+def test_ratings_are_not_shuffled_per_category_combination(spark, capsys):
+    feed = spark.createDataFrame(feed_rows(3, 50, 5, 6), FEED)
+    features = training_features(feed, spark.createDataFrame([(1, "sea"), (1, "art")], "dest_id long, category string"))
+    capsys.readouterr()
+    features.explain()
+    moved = [line for line in capsys.readouterr().out.split("\n") if "Exchange hashpartitioning" in line]
+    assert moved and not any("labels" in line for line in moved)
+
+
 def test_history_of_an_empty_feed(spark):
     feed = spark.createDataFrame([], FEED)
     assert rating_versions(feed).isEmpty()
