@@ -49,7 +49,7 @@ def compare_recommenders(
     model = top_k_pairs(user_factors.join(judged, "user_id", "left_semi"), item_factors, k, exclude=seen)
     counts = train.groupBy("dest_id").agg(F.count("*").alias("num_ratings"))
     popularity = items.join(counts, "dest_id", "left").fillna(0, ["num_ratings"])
-    popular = first_unseen(judged, seen, popularity_positions(popularity), items, k)
+    popular = first_unseen(judged, seen, popularity_positions(popularity), k)
     measured = [
         list_quality(lists, liked, k).select(F.lit(name).alias("recommender"), "*")
         for name, lists in (("model", model), ("popular", popular))

@@ -180,41 +180,37 @@ def match_positions(candidates: DataFrame, lists: DataFrame, keys: list[str]) ->
     )
 
 
-def first_unseen(travelers: DataFrame, rated: DataFrame, ordered: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+def first_unseen(travelers: DataFrame, rated: DataFrame, ordered: DataFrame, k: int) -> DataFrame:
     """Per traveler, the first k destinations of a list that they have not rated, with their rank.
 
-    `ordered` has dest_id and pos (from 1), and `listed` the same dest_ids.
+    `ordered` has dest_id and pos (from 1).  A traveler's rated positions are
+    gathered in one row, which tells the free ones among the first k + (rated);
+    only these are looked up.  Rated pairs may repeat.
     """
-    seen_counts = rated.join(listed.select("dest_id"), "dest_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_seen")
-    )
-    candidates = travelers.join(seen_counts, "user_id", "left").select(
-        "user_id",
-        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_seen"), F.lit(0)))).alias("pos"),
-    )
-    picked = match_positions(candidates, ordered, ["pos"]).join(rated, ["user_id", "dest_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("pos")
-    return picked.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    ordered = stored(ordered, "ordered")
+    places = broadcast_if_small(ordered.select("dest_id", "pos"))
+    seen = rated.join(places, "dest_id").groupBy("user_id").agg(F.collect_set("pos").alias("_seen"))
+    taken = F.coalesce("_seen", F.array().cast("array<long>"))
+    first = F.sequence(F.lit(1).cast("long"), F.size(taken) + F.lit(k).cast("long"))
+    free = F.slice(F.array_except(first, taken), 1, k)
+    wanted = travelers.join(seen, "user_id", "left").select("user_id", F.posexplode(free).alias("_at", "pos"))
+    return match_positions(wanted, ordered, ["pos"]).withColumn("rank", F.col("_at") + 1).drop("_at")
 
 
 def popular_unseen(valid: DataFrame, feed: DataFrame, destinations: DataFrame, k: int = 5) -> DataFrame:
     """Per traveler with ratings, the k most-rated catalogue destinations they have not rated.
 
     The popularity order is the same for everyone, so a traveler's answer
-    lies among the first k + (their rated destinations) of it.  Each
-    traveler gets exactly that many candidate positions, which are then
-    matched to the ordered catalogue, filtered against the rated pairs
-    and cut to k: work is linear in travelers and rated pairs.
+    lies among the first k + (their rated destinations) of it: work is
+    linear in travelers and rated pairs.
     """
     popularity = (
         valid.groupBy("dest_id")
         .agg(F.count(F.lit(1)).alias("num_ratings"))
         .join(destinations.select("dest_id"), "dest_id", "left_semi")
     )
-    ordered = popularity_positions(popularity)
-    rated = rated_pairs(feed)
     travelers = valid.select("user_id").distinct()
-    picked = first_unseen(travelers, rated, ordered, popularity, k)
+    picked = first_unseen(travelers, feed.select("user_id", "dest_id"), popularity_positions(popularity), k)
     return picked.select("user_id", "rank", "dest_id", "num_ratings")
 
 

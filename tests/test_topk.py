@@ -187,3 +187,16 @@ def test_cold_travelers_with_an_unknown_style_choose_from_all(spark):
     got = cold_start_recommendations(ratings, ratings, catalogue, categories, travelers, factors).orderBy("user_id", "rank").collect()
     lists = {u: [r["dest_id"] for r in got if r["user_id"] == u] for u, _ in styles}
     assert lists == {10: [2, 1], 11: [3, 2, 1], 12: [3, 2, 1], 13: [3, 2, 1]}
+
+
+def test_popular_unseen_looks_up_only_free_positions(spark):
+    """A traveler with many rated destinations brings k rows to the lookup, not one for each of these."""
+    from roamlens.operators.recommend import first_unseen
+
+    ordered = spark.range(1, 301).selectExpr("id AS dest_id", "id AS pos")
+    rated = spark.range(1, 201).selectExpr("1L AS user_id", "id AS dest_id")
+    picked = first_unseen(spark.createDataFrame([(1,), (2,)], "user_id long"), rated.union(rated), ordered, 2)
+    assert sorted(tuple(r) for r in picked.select("user_id", "rank", "dest_id").collect()) == [
+        (1, 1, 201), (1, 2, 202), (2, 1, 1), (2, 2, 2)
+    ]
+    assert "LeftAnti" not in picked._jdf.queryExecution().optimizedPlan().toString()
