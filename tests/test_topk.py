@@ -200,3 +200,15 @@ def test_popular_unseen_looks_up_only_free_positions(spark):
         (1, 1, 201), (1, 2, 202), (2, 1, 1), (2, 2, 2)
     ]
     assert "LeftAnti" not in picked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_traveler_style_sums_ratings_per_category_at_once(spark):
+    from roamlens.operators.categories import inferred_traveler_style
+
+    ratings = spark.createDataFrame([(1, 1, 4.0), (1, 1, 5.0), (1, 2, 4.0), (2, 9, 3.0)], "user_id long, dest_id long, rating double")
+    members = spark.createDataFrame([(1, " Beach"), (1, "beach"), (2, "culture")], "dest_id long, category string")
+    travelers = spark.createDataFrame([(1, "BEACH ")], "user_id long, primary_style string")
+    styles = inferred_traveler_style(ratings, members, travelers)
+    assert [tuple(r) for r in styles.collect()] == [(1, "beach", 4.5, 2, True)]
+    sums = [line for line in styles._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [user_id" in line]
+    assert len(sums) == 1
