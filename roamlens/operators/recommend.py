@@ -278,6 +278,8 @@ def category_coverage(pairs: DataFrame, destination_categories: DataFrame) -> Da
     A destination in two categories counts in both; entries of destinations
     in no category count only in the total.
     """
+    # The lists are read twice, but making them is the main work.
+    pairs = stored(pairs.select("user_id", "dest_id"), "listed")
     members = memberships(destination_categories)
     per_cat = pairs.join(members, "dest_id").groupBy("category").agg(
         F.count(F.lit(1)).alias("num_entries"), F.count_distinct("user_id").alias("num_travelers")

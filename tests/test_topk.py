@@ -212,3 +212,14 @@ def test_traveler_style_sums_ratings_per_category_at_once(spark):
     assert [tuple(r) for r in styles.collect()] == [(1, "beach", 4.5, 2, True)]
     sums = [line for line in styles._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [user_id" in line]
     assert len(sums) == 1
+
+
+def test_category_coverage_makes_the_lists_once(spark):
+    from roamlens.operators.recommend import category_coverage, recommend_all
+
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "user_id long, features array<float>")
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "dest_id long, features array<float>")
+    members = spark.createDataFrame([(1, "beach")], "dest_id long, category string")
+    covered = category_coverage(recommend_all(users, items, 2), members)
+    assert [tuple(map(str, r)) for r in covered.collect()] == [("beach", "2", "0.5", "2")]
+    assert "FlatMapCoGroupsInPandas" not in covered._jdf.queryExecution().optimizedPlan().toString()
