@@ -146,3 +146,13 @@ def test_fewer_destination_blocks_train_the_same_model(spark):
     got = {r["id"]: r["features"] for r in als.train_als(ratings, 4, 0.1, 10, blocks=6).itemFactors.collect()}
     assert got.keys() == expected.keys()
     assert all(abs(x - y) < 1e-3 for i in got for x, y in zip(got[i], expected[i]))
+
+
+def test_destination_blocks_follow_the_ratings(spark):
+    def blocks(num_ratings, given=None):
+        return als._estimator(10, 0.1, 10, 42, given or 48, num_ratings).getNumItemBlocks()
+
+    assert blocks(1_000) == blocks(2 * als.ITEM_BLOCK_RATINGS) == 2
+    assert blocks(5 * als.ITEM_BLOCK_RATINGS) == 5
+    assert blocks(100 * als.ITEM_BLOCK_RATINGS) == 16
+    assert blocks(1_000, given=3) == 1
