@@ -57,9 +57,11 @@ def retrain_and_promote(
         num_train, num_holdout = train.count(), holdout.count()
         store.save(RETRAINED, *als.factor_tables(als.train_als(train, seed=seed, blocks=blocks, **als.DEFAULT_CONFIG)))
         present, new = store.load(store.served()), store.load(RETRAINED)
-        rows = stored(factors.drop_cold_start(factors.drop_cold_start(holdout, *new), *present), "scored")
-        published_rmse, num_scored = factors.rmse(factors.predict(rows, *present)).first()
-        retrained_rmse, _ = factors.rmse(factors.predict(rows, *new)).first()
+        # Both predictions are made while the rows lie by traveler; rows that one model can't score drop out.
+        rows = factors.predict(holdout, *new).withColumnRenamed("prediction", "retrained")
+        rows = stored(factors.predict(rows, *present).select("rating", "prediction", "retrained"), "scored")
+        published_rmse, num_scored = factors.rmse(rows).first()
+        retrained_rmse, _ = factors.rmse(rows, prediction="retrained").first()
     promoted = retrained_rmse is not None and retrained_rmse < published_rmse
     if promoted:
         store.serve(RETRAINED)
