@@ -413,10 +413,15 @@ def nearby_recommendations(
     )
 
 
-def liked_destinations(valid: DataFrame, among: DataFrame, at_least: float = 4.0) -> DataFrame:
-    """Distinct (user_id, dest_id) of usable ratings of at least `at_least`, for destinations in `among`."""
+def likes(valid: DataFrame, among: DataFrame, at_least: float = 4.0) -> DataFrame:
+    """(user_id, dest_id) of usable ratings of at least `at_least`, for destinations in `among`; pairs may repeat."""
     liked = valid.where(tenths("rating") >= round(at_least * 10)).select("user_id", "dest_id")
-    return liked.join(broadcast_if_small(among.select("dest_id")), "dest_id", "left_semi").select("user_id", "dest_id").distinct()
+    return liked.join(broadcast_if_small(among.select("dest_id")), "dest_id", "left_semi").select("user_id", "dest_id")
+
+
+def liked_destinations(valid: DataFrame, among: DataFrame, at_least: float = 4.0) -> DataFrame:
+    """Distinct `likes`."""
+    return likes(valid, among, at_least).distinct()
 
 
 def explained(
@@ -425,29 +430,28 @@ def explained(
     """Each recommendation with the liked destination of its traveler that is most similar to it.
 
     Similarity is the cosine of the factor vectors, compared after rounding;
-    ties go to the smaller id.  All-zero vectors are similar to nothing.  Each
-    recommendation meets only its own traveler's liked destinations.
+    ties go to the smaller id.  All-zero vectors are similar to nothing.  The
+    vectors a traveler likes are gathered in one row, which each of their
+    recommendations searches, so no row is made for a compared pair.
     """
     vectors = catalogue_items(item_factors, destinations).withColumn("_norm", norm("features")).where("_norm > 0")
-    vectors = broadcast_if_small(vectors.select("dest_id", "features", "_norm"))
-    liked = liked_destinations(valid, vectors).withColumnRenamed("dest_id", "because_dest_id")
-    reasons = vectors.select(
-        F.col("dest_id").alias("because_dest_id"), F.col("features").alias("_features"), F.col("_norm").alias("_length")
-    )
-    keys = recommendations.select("user_id", "rank", "dest_id")
-    similarity = dot("features", "_features") / (F.col("_norm") * F.col("_length"))
-    compared = (
-        keys.join(liked, "user_id")
-        .join(vectors, "dest_id")
-        .join(broadcast_if_small(reasons), "because_dest_id")
-        .select("user_id", "rank", "because_dest_id", similarity.alias("similarity"))
-    )
-    order = F.struct(F.round("similarity", tie_decimals), -F.col("because_dest_id"))
-    best = compared.groupBy("user_id", "rank").agg(F.max_by(F.struct("because_dest_id", "similarity"), order).alias("_best"))
+    vectors = broadcast_if_small(vectors.select("dest_id", "features", "_norm").dropDuplicates(["dest_id"]))
+    liked = likes(valid, vectors).repartition("user_id").join(vectors, "dest_id")
+    liked = liked.groupBy("user_id").agg(F.collect_list(F.struct("dest_id", "features", "_norm")).alias("_liked"))
+
+    def compared(reason):
+        similarity = dot("features", reason["features"]) / (F.col("_norm") * reason["_norm"])
+        return F.struct(
+            F.round(similarity, tie_decimals).alias("order"), (-reason["dest_id"]).alias("id"), similarity.alias("similarity")
+        )
+
     names = destinations.select(F.col("dest_id").alias("because_dest_id"), F.col("name").alias("because_name"))
     return (
-        keys.join(best, ["user_id", "rank"], "left")
-        .select("user_id", "rank", "dest_id", "_best.*")
+        recommendations.select("user_id", "rank", "dest_id")
+        .join(liked, "user_id", "left")
+        .join(vectors, "dest_id", "left")
+        .withColumn("_best", F.when(F.col("_norm").isNotNull(), F.array_max(F.transform("_liked", compared))))
+        .select("user_id", "rank", "dest_id", (-F.col("_best.id")).alias("because_dest_id"), F.col("_best.similarity"))
         .join(broadcast_if_small(names), "because_dest_id", "left")
         .select("user_id", "rank", "dest_id", "because_dest_id", "because_name", "similarity")
     )

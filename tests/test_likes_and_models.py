@@ -132,3 +132,22 @@ def test_only_ratings_of_new_travelers_are_excluded_from_their_lists(spark, monk
     known = queries.Tables(spark, base).traveler_factors.select("user_id")
     assert lists.count() > 0
     assert excluded[0].count() > 0 and excluded[0].join(known, "user_id", "left_semi").count() == 0
+
+
+def test_reasons_are_sought_in_one_row_per_traveler(spark, capsys):
+    from roamlens.operators.recommend import explained
+
+    vectors = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [2.0, 0.1], 4: [3.0, 0.0], 5: [0.0, 0.0]}
+    items = spark.createDataFrame(list(vectors.items()), "dest_id long, features array<float>")
+    names = spark.createDataFrame([(d, f"n{d}") for d in vectors], "dest_id long, name string")
+    # Traveler 7 likes 2, 3 (twice) and 4; 8 likes only a place without direction.
+    valid = spark.createDataFrame([(7, 2, 4.0), (7, 3, 5.0), (7, 3, 4.5), (7, 4, 4.0), (8, 5, 5.0), (8, 1, 3.9)], RATED)
+    served = spark.createDataFrame([(7, 1, 1), (7, 2, 5), (8, 1, 2), (9, 1, 1)], "user_id long, rank int, dest_id long")
+    found = explained(served, valid, items, names)
+    assert sorted(map(tuple, found.collect())) == [
+        (7, 1, 1, 4, "n4", 1.0), (7, 2, 5, None, None, None), (8, 1, 2, None, None, None), (9, 1, 1, None, None, None),
+    ]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" in plan and "max_by" not in plan
